@@ -236,19 +236,27 @@ def approval_duration(ex: Extracts) -> DataFrame:
 
 def payment_reconciliation(ex: Extracts, tolerance: float = 0.01) -> DataFrame:
     """Orders whose payments differ from item prices plus freight by more than
-    ``tolerance``."""
+    ``tolerance``.  Amounts carry two decimals, so the test is made on exact
+    decimal sums; a difference of exactly one cent is within tolerance."""
+    cents = "decimal(20,2)"
     order_ids = ex.raw("shop_orders").select("order_id").distinct()
-    items = ex.raw("order_lines").distinct().groupBy("order_id").agg(
-        F.sum(F.coalesce("price", F.lit(0.0)) + F.coalesce("shipping_cost", F.lit(0.0))).alias("items_total")
+    lines = ex.raw("order_lines").distinct()
+    items = lines.groupBy("order_id").agg(
+        F.sum(F.coalesce("price", F.lit(0.0)) + F.coalesce("shipping_cost", F.lit(0.0))).alias("items_total"),
+        F.sum(F.coalesce(F.col("price").try_cast(cents), F.lit(0))
+              + F.coalesce(F.col("shipping_cost").try_cast(cents), F.lit(0))).alias("items_exact"),
+    )
+    paid = ex.payments.distinct().groupBy("order_id").agg(
+        F.sum("payment_value").alias("paid_total"),
+        F.sum(F.col("payment_value").try_cast(cents)).alias("paid_exact"),
     )
-    paid = ex.payments.distinct().groupBy("order_id").agg(F.sum("payment_value").alias("paid_total"))
-    totals = order_ids.join(items, "order_id", "left").join(paid, "order_id", "left").select(
+    totals = order_ids.join(items, "order_id", "left").join(paid, "order_id", "left")
+    gap = F.abs(F.coalesce("items_exact", F.lit(0)) - F.coalesce("paid_exact", F.lit(0)))
+    return totals.filter(gap > tolerance).select(
         "order_id",
         F.coalesce("items_total", F.lit(0.0)).alias("items_total"),
         F.coalesce("paid_total", F.lit(0.0)).alias("paid_total"),
-    )
-    return totals.filter(F.abs(F.col("items_total") - F.col("paid_total")) > tolerance).withColumn(
-        "difference", F.col("paid_total") - F.col("items_total")
+        (F.coalesce("paid_total", F.lit(0.0)) - F.coalesce("items_total", F.lit(0.0))).alias("difference"),
     )
 
 
