@@ -178,25 +178,28 @@ def timestamp_parse_audit(ex: Extracts) -> DataFrame:
     return _union(parts)
 
 
-MILESTONE_RULES = {
-    "approved_before_order": F.col("order_approved_date") < F.col("order_date"),
-    "pickup_before_approved": F.col("pickup_date") < F.col("order_approved_date"),
-    "delivered_before_pickup": F.col("delivered_date") < F.col("pickup_date"),
-    "delivered_without_date": (F.col("order_status") == "delivered") & F.col("delivered_date").isNull(),
-    "date_without_delivery": F.col("delivered_date").isNotNull() & ~F.col("order_status").eqNullSafe("delivered"),
-}
+def milestone_rules() -> dict[str, F.Column]:
+    """Rule name -> condition on a staged order row."""
+    return {
+        "approved_before_order": F.col("order_approved_date") < F.col("order_date"),
+        "pickup_before_approved": F.col("pickup_date") < F.col("order_approved_date"),
+        "delivered_before_pickup": F.col("delivered_date") < F.col("pickup_date"),
+        "delivered_without_date": (F.col("order_status") == "delivered") & F.col("delivered_date").isNull(),
+        "date_without_delivery": F.col("delivered_date").isNotNull() & ~F.col("order_status").eqNullSafe("delivered"),
+    }
 
 
 def milestone_order_audit(ex: Extracts) -> DataFrame:
     """Per rule, distinct orders whose milestones contradict each other or
     their status; a comparison with a missing side does not count."""
     orders = ex.orders.distinct()
+    rules = milestone_rules()
     stats = orders.agg(*[
         F.count_distinct(F.when(F.coalesce(cond, F.lit(False)), F.col("order_id"))).alias(name)
-        for name, cond in MILESTONE_RULES.items()
+        for name, cond in rules.items()
     ])
     rows = F.explode(F.array(*[
-        F.struct(F.lit(name).alias("rule"), F.col(name).cast("long").alias("orders")) for name in MILESTONE_RULES
+        F.struct(F.lit(name).alias("rule"), F.col(name).cast("long").alias("orders")) for name in rules
     ])).alias("r")
     return stats.select(rows).select("r.rule", "r.orders")
 
