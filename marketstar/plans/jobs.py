@@ -365,3 +365,23 @@ def approx_delivery_days_quantiles(spark: SparkSession, source: str) -> DataFram
 
 def approx_top_products(spark: SparkSession, source: str) -> DataFrame:
     return A.approx_top_products(_ex(spark, source))
+
+
+# -- streaming ------------------------------------------------------------------
+
+def streaming_hourly_orders(spark: SparkSession, source: str) -> DataFrame:
+    from marketstar.streaming.reports import streaming_hourly_orders as run
+
+    return run(spark, source)
+
+
+def streaming_late_deliveries(spark: SparkSession, source: str) -> DataFrame:
+    from marketstar.streaming.reports import streaming_late_deliveries as run
+
+    return run(spark, source)
+
+
+def streaming_payment_totals(spark: SparkSession, source: str) -> DataFrame:
+    from marketstar.streaming.reports import streaming_payment_totals as run
+
+    return run(spark, source)

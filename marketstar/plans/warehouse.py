@@ -61,8 +61,8 @@ class Warehouse:
         return getattr(self, name)
 
     @classmethod
-    def from_store(cls, store: WarehouseStore) -> "Warehouse":
-        commit = store.latest()
+    def from_store(cls, store: WarehouseStore, commit=None) -> "Warehouse":
+        commit = commit or store.latest()
         if commit is None:
             raise LookupError(f"no warehouse has been loaded at {store.root}")
         return cls(**{name: store.read(name, commit) for name in LOAD_ORDER})
@@ -126,24 +126,26 @@ def load_warehouse(
         report = append_load(spark, source, store, fmt=fmt, pairing=pairing)
         return report.select("table_name", F.col("rows_after").alias("row_count"))
     ws = WarehouseStore(spark, store or default_store(spark))
-    ex = Extracts(spark, source, fmt)
-    fingerprint = _source_fingerprint(spark, ex)
-    run_id = _run_id("overwrite", fingerprint, pairing, ws.root)
-    latest = ws.latest()
-    if latest is not None and latest.run_id == run_id:
-        done = latest
-    else:
-        done = ws.find_run(run_id)
-        if done is None:
-            done = _write_run(spark, ws, ex, run_id, fingerprint, pairing)
-        else:
-            # The same load finished before but later commits replaced it: its
-            # table versions are immutable, so publishing them again suffices.
-            done = ws.commit(run_id, fingerprint, "overwrite", done.tables)
+    done = _load(spark, ws, Extracts(spark, source, fmt), pairing)
     rows = [(t, done.tables[t].row_count) for t in LOAD_ORDER]
     return spark.createDataFrame(rows, "table_name string, row_count bigint")
 
 
+def _load(spark: SparkSession, ws: WarehouseStore, ex: Extracts, pairing: str = "item"):
+    """Run (or finish, or re-publish) the overwrite load of ``ex``; returns its commit."""
+    fingerprint = _source_fingerprint(spark, ex)
+    run_id = _run_id("overwrite", fingerprint, pairing, ws.root)
+    commits = ws.commits()
+    if commits and commits[-1].run_id == run_id:
+        return commits[-1]
+    done = [c for c in commits if c.run_id == run_id]
+    if done:
+        # The same load finished before but later commits replaced it: its
+        # table versions are immutable, so publishing them again suffices.
+        return ws.commit(run_id, fingerprint, "overwrite", done[-1].tables)
+    return _write_run(spark, ws, ex, run_id, fingerprint, pairing)
+
+
 def _write_run(spark, ws: WarehouseStore, ex: Extracts, run_id: str, fingerprint: str, pairing: str):
     written = ws.journal(run_id)
     if len(written) < len(LOAD_ORDER):
@@ -264,8 +266,7 @@ def ensure_warehouse(spark: SparkSession, source: str, store: str | None = None,
     """The warehouse loaded from ``source``; a load of the same input files that
     is already published is reused, not repeated."""
     ws = WarehouseStore(spark, store or _store_for(spark, source))
-    load_warehouse(spark, source, ws.root, "overwrite", fmt)
-    return Warehouse.from_store(ws)
+    return Warehouse.from_store(ws, _load(spark, ws, Extracts(spark, source, fmt)))
 
 
 def _store_for(spark: SparkSession, source: str) -> str:

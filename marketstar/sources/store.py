@@ -72,23 +72,25 @@ class WarehouseStore:
         except AnalysisException:
             return None
 
+    def commits(self) -> list[Commit]:
+        """Every complete commit, oldest first (one small read of the commit files)."""
+        rows = self._read_json(f"{self.root}/commits", _COMMIT_SCHEMA)
+        if rows is None:
+            return []
+        by_seq: dict[int, list] = {}
+        for r in rows.collect():
+            by_seq.setdefault(r.seq, []).append(r)
+        return [self._commit(by_seq[k]) for k in sorted(by_seq)]
+
     def latest(self) -> Commit | None:
         """The newest complete commit, or None for an empty store."""
-        commits = self._read_json(f"{self.root}/commits", _COMMIT_SCHEMA)
-        if commits is None:
-            return None
-        newest = commits.agg(F.max("seq")).first()[0]
-        if newest is None:
-            return None
-        return self._commit(commits.filter(F.col("seq") == newest).collect())
+        commits = self.commits()
+        return commits[-1] if commits else None
 
     def find_run(self, run_id: str) -> Commit | None:
-        """The commit a run published, if it completed."""
-        commits = self._read_json(f"{self.root}/commits", _COMMIT_SCHEMA)
-        if commits is None:
-            return None
-        rows = commits.filter(F.col("run_id") == run_id).collect()
-        return self._commit(rows) if rows else None
+        """The newest commit a run published, if it completed."""
+        done = [c for c in self.commits() if c.run_id == run_id]
+        return done[-1] if done else None
 
     @staticmethod
     def _commit(rows) -> Commit:
