@@ -385,3 +385,23 @@ def streaming_payment_totals(spark: SparkSession, source: str) -> DataFrame:
     from marketstar.streaming.reports import streaming_payment_totals as run
 
     return run(spark, source)
+
+
+# -- learned reports ----------------------------------------------------------------
+
+def customer_value_clusters(spark: SparkSession, source: str) -> DataFrame:
+    from marketstar.plans.models import customer_value_clusters as run
+
+    return run(_ex(spark, source))
+
+
+def low_score_risk(spark: SparkSession, source: str) -> DataFrame:
+    from marketstar.plans.models import low_score_risk as run
+
+    return run(_ex(spark, source))
+
+
+def delivery_days_forecast(spark: SparkSession, source: str) -> DataFrame:
+    from marketstar.plans.models import delivery_days_forecast as run
+
+    return run(_ex(spark, source))
