@@ -280,10 +280,14 @@ def approx_delivery_days_quantiles(ex: Extracts, accuracy: int = 10000) -> DataF
     users = ex.users.select("user_name", "customer_state").distinct()
     days = F.datediff(F.to_date("delivered_date"), F.to_date("order_date"))
     rows = orders.join(users, "user_name").select("customer_state", "order_id", days.alias("days")).distinct()
-    q = F.percentile_approx("days", [0.5, 0.9], accuracy)
-    return rows.groupBy("customer_state").agg(
-        F.count_distinct("order_id").alias("delivered_orders"), q.alias("q")
-    ).select(
+    # The exact distinct count and the quantile summaries are separate
+    # aggregates: combined, Spark would expand every row once per distinct
+    # aggregate and carry the summaries through both copies.
+    counts = rows.groupBy("customer_state").agg(F.count_distinct("order_id").alias("delivered_orders"))
+    quantiles = rows.groupBy("customer_state").agg(
+        F.percentile_approx("days", [0.5, 0.9], accuracy).alias("q")
+    ).withColumnRenamed("customer_state", "__state")
+    return counts.join(quantiles, counts.customer_state.eqNullSafe(quantiles.__state)).select(
         "customer_state", "delivered_orders",
         F.col("q")[0].cast("int").alias("p50_days"), F.col("q")[1].cast("int").alias("p90_days"),
     )

@@ -16,6 +16,7 @@ run.
 from __future__ import annotations
 
 import hashlib
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -68,15 +69,14 @@ class Warehouse:
         return cls(**{name: store.read(name, commit) for name in LOAD_ORDER})
 
 
-def build_dimensions(spark: SparkSession, ex: Extracts) -> dict[str, DataFrame]:
-    """The six dimensions of a fresh load (keys from 1)."""
+def _dimension_builders(spark: SparkSession, ex: Extracts) -> dict:
     return {
-        "dim_date": dims.dim_date(spark),
-        "dim_time": dims.dim_time(spark),
-        "dim_feedback": dims.dim_feedback(guard_text_length(ex.feedback)),
-        "dim_seller": dims.dim_seller(guard_text_length(ex.sellers)),
-        "dim_product": dims.dim_product(guard_text_length(ex.products)),
-        "dim_order_payment": dims.dim_order_payment(
+        "dim_date": lambda: dims.dim_date(spark),
+        "dim_time": lambda: dims.dim_time(spark),
+        "dim_feedback": lambda: dims.dim_feedback(guard_text_length(ex.feedback)),
+        "dim_seller": lambda: dims.dim_seller(guard_text_length(ex.sellers)),
+        "dim_product": lambda: dims.dim_product(guard_text_length(ex.products)),
+        "dim_order_payment": lambda: dims.dim_order_payment(
             guard_text_length(ex.orders.select("order_id", "order_status", "user_name")),
             guard_text_length(ex.users),
             guard_text_length(ex.payments),
@@ -84,6 +84,23 @@ def build_dimensions(spark: SparkSession, ex: Extracts) -> dict[str, DataFrame]:
     }
 
 
+def _in_parallel(tasks: dict) -> dict:
+    """Run independent Spark jobs from several threads so that small stages of
+    different tables share the cluster instead of queueing behind each other."""
+    if not tasks:
+        return {}
+    with ThreadPoolExecutor(max_workers=min(len(tasks), 6)) as pool:
+        futures = {name: pool.submit(task) for name, task in tasks.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
+def build_dimensions(spark: SparkSession, ex: Extracts, only: list[str] | None = None) -> dict[str, DataFrame]:
+    """The six dimensions of a fresh load (keys from 1), built concurrently;
+    keyed dimensions are materialised by their surrogate-key step."""
+    builders = _dimension_builders(spark, ex)
+    return _in_parallel({t: b for t, b in builders.items() if only is None or t in only})
+
+
 def build_warehouse(spark: SparkSession, ex: Extracts, pairing: str = "item") -> Warehouse:
     """Build every table of a fresh load without writing anything."""
     d = build_dimensions(spark, ex)
@@ -151,22 +168,27 @@ def _write_run(spark, ws: WarehouseStore, ex: Extracts, run_id: str, fingerprint
     if len(written) < len(LOAD_ORDER):
         # Dimensions already written by an interrupted attempt are read back, so
         # the fact looks keys up in exactly the rows that will be published.
-        built = build_dimensions(spark, ex) if any(t not in written for t in LOAD_ORDER[:-1]) else {}
+        missing = [t for t in LOAD_ORDER[:-1] if t not in written]
+        built = build_dimensions(spark, ex, missing)
         tables = {
             t: spark.read.parquet(written[t][0]) if t in written else built[t]
             for t in LOAD_ORDER[:-1]
         }
-        fact = None
         if "fact_orders" not in written:
-            fact = fact_orders(ex.orders, ex.lines, ex.feedback, tables["dim_feedback"], tables["dim_seller"],
-                               tables["dim_product"], tables["dim_order_payment"], pairing)
-        for t in LOAD_ORDER:
-            if t in written:
-                continue
-            df = fact if t == "fact_orders" else tables[t]
-            path, n = ws.write_table(_conformed(df, t), t)
+            tables["fact_orders"] = fact_orders(
+                ex.orders, ex.lines, ex.feedback, tables["dim_feedback"], tables["dim_seller"],
+                tables["dim_product"], tables["dim_order_payment"], pairing)
+
+        def write(t: str):
+            path, n = ws.write_table(_conformed(tables[t], t), t)
             ws.record(run_id, t, path, n)
-            written[t] = (path, n)
+            return path, n
+
+        # Every table is built before the first write starts.  Dimensions are
+        # written concurrently, and the fact only once all of them are written.
+        written.update(_in_parallel({t: (lambda t=t: write(t)) for t in LOAD_ORDER[:-1] if t not in written}))
+        if "fact_orders" not in written:
+            written["fact_orders"] = write("fact_orders")
     entries = {t: TableEntry([written[t][0]], written[t][1], written[t][1]) for t in LOAD_ORDER}
     return ws.commit(run_id, fingerprint, "overwrite", entries)
 
