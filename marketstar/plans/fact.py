@@ -133,9 +133,9 @@ def _fan_out(line_level: DataFrame, fb_keys: DataFrame, dim_order_payment: DataF
     return line_level.join(fb_keys, "order_id", "left").join(_order_keys(dim_order_payment), "order_id", "left")
 
 
-def fill_fact(rows: DataFrame) -> DataFrame:
+def fill_fact(rows: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """The 21 fact columns: missing values (NULL, NaN, infinity) become 0 and
-    money is truncated toward zero."""
+    money is truncated toward zero.  ``keep`` names extra columns to carry."""
     money = {c: F.coalesce(truncate_to_int(zero_if_missing(c)), F.lit(0)) for c in ("price", "shipping_cost")}
     out = []
     for c in FACT_COLUMNS:
@@ -148,7 +148,7 @@ def fill_fact(rows: DataFrame) -> DataFrame:
             out.append(F.coalesce(F.col(src), F.lit(0)).cast("long").alias(c))
         else:
             out.append(F.coalesce(F.col(c), F.lit(0)).cast("int").alias(c))
-    return rows.select(*out)
+    return rows.select(*out, *keep)
 
 
 def finish_fact(rows: DataFrame, start: int = 1) -> DataFrame:

@@ -405,3 +405,9 @@ def delivery_days_forecast(spark: SparkSession, source: str) -> DataFrame:
     from marketstar.plans.models import delivery_days_forecast as run
 
     return run(_ex(spark, source))
+
+
+def streaming_fact_append(spark: SparkSession, source: str) -> DataFrame:
+    from marketstar.streaming.fact import streaming_fact_append as run
+
+    return run(spark, source)
