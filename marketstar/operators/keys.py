@@ -6,7 +6,8 @@ by value).  Rows that tie are identical, so the keyed table does not depend on
 input order or partitioning.
 
 A global ``row_number`` would run in one task.  Instead the rows are
-range-partitioned and sorted on all columns, each row takes its index within
+range-partitioned and sorted on all columns (plus a random last key that
+spreads runs of identical rows), each row takes its index within
 its partition (``monotonically_increasing_id`` packs partition id and index),
 and the sorted rows are checkpointed so that the partition sizes counted next
 describe exactly the rows being numbered.  Each partition's offset is the sum
@@ -24,6 +25,8 @@ from pyspark.sql import functions as F
 from marketstar.session import ensure_checkpoint_dir
 
 _ROW = "__row_id"
+_SALT = "__salt"
+_SEED = 42
 _PART = "__part"
 _OFFSET = "__offset"
 _INDEX_BITS = 33  # monotonically_increasing_id keeps the in-partition index in the low 33 bits
@@ -48,8 +51,12 @@ def surrogate_keys(
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
     cols = list(df.columns)
-    ordered = df.orderBy(*key_order(df, order_by)).withColumn(_ROW, F.monotonically_increasing_id())
-    staged = ordered.checkpoint(eager=True)
+    # Identical rows share every sort key, so a range partition could not
+    # split a large group of copies; a seeded random last key spreads them over
+    # partitions.  Copies are interchangeable, so the keyed table is the same.
+    salted = df.withColumn(_SALT, F.rand(_SEED))
+    ordered = salted.orderBy(*key_order(df, order_by), F.col(_SALT)).drop(_SALT)
+    staged = ordered.withColumn(_ROW, F.monotonically_increasing_id()).checkpoint(eager=True)
 
     part = F.shiftright(F.col(_ROW), _INDEX_BITS)
     sizes = staged.groupBy(part.alias(_PART)).agg(F.count(F.lit(1)).alias("__n"))

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketstar.functions import date_key, time_key, truncate_to_int, zero_if_missing
-from marketstar.operators.keys import surrogate_keys
+from marketstar.operators.keys import lookup_keys, surrogate_keys
 from marketstar.sources.schemas import DATE_KEY_COLUMNS, FACT_COLUMNS, MILESTONE_KEYS, TIME_KEY_COLUMNS
 
 LINE_FIELDS = ["order_item_id", "price", "shipping_cost"]
@@ -81,12 +81,9 @@ def order_line_rows(
     Orders without lines keep one row whose line fields and milestone keys are
     NULL.  Lines of orders absent from ``orders`` drop out.  Not de-duplicated.
     """
-    keyed = (
-        lines.select("order_id", "product_id", "seller_id", "pickup_limit_date", *LINE_FIELDS)
-        .join(dim_product.select("product_id", F.col("product_id_sk").alias("product_fk")), "product_id", "left")
-        .join(dim_seller.select("seller_id", F.col("seller_id_sk").alias("seller_fk")), "seller_id", "left")
-        .withColumn("__line", F.lit(True))
-    )
+    keyed = lines.select("order_id", "product_id", "seller_id", "pickup_limit_date", *LINE_FIELDS)
+    keyed = lookup_keys(keyed, dim_product, "product_id", "product_id_sk", "product_fk")
+    keyed = lookup_keys(keyed, dim_seller, "seller_id", "seller_id_sk", "seller_fk").withColumn("__line", F.lit(True))
     o = orders.select("order_id", "order_date", "order_approved_date", "pickup_date",
                       "delivered_date", "estimated_time_delivery")
     joined = o.join(keyed, "order_id", "left")

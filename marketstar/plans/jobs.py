@@ -411,3 +411,28 @@ def streaming_fact_append(spark: SparkSession, source: str) -> DataFrame:
     from marketstar.streaming.fact import streaming_fact_append as run
 
     return run(spark, source)
+
+
+# -- building blocks as reports ------------------------------------------------------
+
+def late_filter(spark: SparkSession, source: str) -> DataFrame:
+    """Fact rows delivered after the estimated day (the rows late reports count)."""
+    return _w(spark, source).fact_orders.filter(Q.late())
+
+
+def star_join(spark: SparkSession, source: str) -> DataFrame:
+    """Fact rows with their seller and order-dimension rows (the star join behind routes)."""
+    w = _w(spark, source)
+    joined = Q.orders_joined(w).join(w.dim_seller, w.fact_orders.seller_fk == w.dim_seller.seller_id_sk, "inner")
+    return joined.select("factid", "order_id", "seller_id", "seller_city", "seller_state", "customer_id",
+                         "customer_city", "customer_state")
+
+
+def key_map_scan(spark: SparkSession, source: str) -> DataFrame:
+    """(natural key, surrogate key) pairs of the product dimension, as key lookups read them."""
+    return _w(spark, source).dim_product.select("product_id", "product_id_sk")
+
+
+def table_scan(spark: SparkSession, source: str) -> DataFrame:
+    """A whole warehouse table read from the store (the order dimension)."""
+    return _w(spark, source).dim_order_payment

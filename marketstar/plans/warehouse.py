@@ -31,6 +31,7 @@ from marketstar.sources.schemas import LOAD_ORDER, MAX_TEXT_LENGTH, PRIMARY_KEYS
 from marketstar.sources.store import TableEntry, WarehouseStore, fingerprint_files
 
 MODES = ("overwrite", "append")
+KEYED_TABLES = ["dim_feedback", "dim_seller", "dim_product", "dim_order_payment", "fact_orders"]
 
 
 def guard_text_length(df: DataFrame, limit: int = MAX_TEXT_LENGTH) -> DataFrame:
@@ -109,6 +110,19 @@ def build_warehouse(spark: SparkSession, ex: Extracts, pairing: str = "item") ->
     return Warehouse(fact_orders=fact, **d)
 
 
+def create_star_schema(spark: SparkSession, store: str) -> WarehouseStore:
+    """Publish the seven warehouse tables, typed and empty, as the store's
+    first commit (a store that already has a commit is left as it is)."""
+    ws = WarehouseStore(spark, store)
+    if ws.latest() is None:
+        entries = {}
+        for t in LOAD_ORDER:
+            path, n = ws.write_table(spark.createDataFrame([], WAREHOUSE[t]), t)
+            entries[t] = TableEntry([path], n, n)
+        ws.commit(_run_id("create", ws.root), "", "create", entries)
+    return ws
+
+
 def _run_id(*parts: object) -> str:
     return hashlib.sha256("|".join(map(str, parts)).encode()).hexdigest()[:32]
 
@@ -165,7 +179,7 @@ def _load(spark: SparkSession, ws: WarehouseStore, ex: Extracts, pairing: str =
 
 def _write_run(spark, ws: WarehouseStore, ex: Extracts, run_id: str, fingerprint: str, pairing: str):
     written = ws.journal(run_id)
-    if len(written) < len(LOAD_ORDER):
+    if any(t not in written for t in LOAD_ORDER):
         # Dimensions already written by an interrupted attempt are read back, so
         # the fact looks keys up in exactly the rows that will be published.
         missing = [t for t in LOAD_ORDER[:-1] if t not in written]
@@ -189,10 +203,41 @@ def _write_run(spark, ws: WarehouseStore, ex: Extracts, run_id: str, fingerprint
         written.update(_in_parallel({t: (lambda t=t: write(t)) for t in LOAD_ORDER[:-1] if t not in written}))
         if "fact_orders" not in written:
             written["fact_orders"] = write("fact_orders")
-    entries = {t: TableEntry([written[t][0]], written[t][1], written[t][1]) for t in LOAD_ORDER}
+    if any(t not in written for t in AUDIT_TABLES):
+        # The load's audits run on the tables as written and are published
+        # with them, in the same commit.
+        loaded = Warehouse(**{t: spark.read.parquet(written[t][0]) for t in LOAD_ORDER})
+        audits = load_audits(ex, loaded)
+
+        def write_audit(t: str):
+            path, n = ws.write_table(audits[t], t)
+            ws.record(run_id, t, path, n)
+            return path, n
+
+        written.update(_in_parallel({t: (lambda t=t: write_audit(t)) for t in AUDIT_TABLES if t not in written}))
+    entries = {
+        t: TableEntry([written[t][0]], written[t][1], written[t][1], written[t][1] if t in PRIMARY_KEYS else 0)
+        for t in LOAD_ORDER + AUDIT_TABLES
+    }
     return ws.commit(run_id, fingerprint, "overwrite", entries)
 
 
+AUDIT_TABLES = ["audit_order_dim_duplicates", "audit_fact_duplicates", "audit_primary_keys", "audit_foreign_keys"]
+
+
+def load_audits(ex: Extracts, w: Warehouse) -> dict[str, DataFrame]:
+    """The audits every load publishes with the warehouse: repeats removed from
+    the order dimension and the fact, and the primary and foreign key rules."""
+    from marketstar.plans import audits
+
+    return {
+        "audit_order_dim_duplicates": audits.order_dim_duplicate_audit(ex),
+        "audit_fact_duplicates": audits.fact_duplicate_audit(ex, w, "item"),
+        "audit_primary_keys": audits.primary_key_check(w),
+        "audit_foreign_keys": audits.foreign_key_check(w),
+    }
+
+
 def _new_rows(built: DataFrame, existing: DataFrame, key: str) -> DataFrame:
     """Built rows with no equal row (NULL equal to NULL) among the existing
     rows, comparing every column but the surrogate key."""
@@ -251,11 +296,14 @@ def append_load(
         }
         from marketstar.operators.keys import surrogate_keys
 
+        # Key maxima: recorded in the commit, or read from the key column of
+        # stores written before maxima were recorded.
+        maxima = {t: base.tables[t].max_key or _max_key(existing[t], PRIMARY_KEYS[t]) for t in KEYED_TABLES}
         for t, build in builders.items():
             key = PRIMARY_KEYS[t]
             if t not in written:
                 fresh = _new_rows(build(), existing[t], key)
-                keyed = surrogate_keys(fresh, key, _max_key(existing[t], key) + 1)
+                keyed = surrogate_keys(fresh, key, maxima[t] + 1)
                 path, n = ws.write_table(_conformed(keyed, t), t)
                 ws.record(run_id, t, path, n)
                 written[t] = (path, n)
@@ -265,7 +313,7 @@ def append_load(
                              merged["dim_product"], merged["dim_order_payment"], pairing)
             unkeyed = fill_fact(rows)
             fresh = _new_rows(unkeyed, existing["fact_orders"], "factid")
-            keyed = surrogate_keys(fresh, "factid", _max_key(existing["fact_orders"], "factid") + 1)
+            keyed = surrogate_keys(fresh, "factid", maxima["fact_orders"] + 1)
             path, n = ws.write_table(_conformed(keyed, "fact_orders"), "fact_orders")
             ws.record(run_id, "fact_orders", path, n)
             written["fact_orders"] = (path, n)
@@ -273,9 +321,10 @@ def append_load(
         for t in LOAD_ORDER:
             prev = base.tables[t]
             if t in written:
-                entries[t] = TableEntry(prev.paths + [written[t][0]], prev.row_count + written[t][1], written[t][1])
+                entries[t] = TableEntry(prev.paths + [written[t][0]], prev.row_count + written[t][1], written[t][1],
+                                        maxima[t] + written[t][1])
             else:
-                entries[t] = TableEntry(prev.paths, prev.row_count, 0)
+                entries[t] = TableEntry(prev.paths, prev.row_count, 0, prev.max_key)
         done = ws.commit(run_id, fingerprint, "append", entries)
     rows = [
         (t, done.tables[t].row_count - done.tables[t].rows_added, done.tables[t].rows_added, done.tables[t].row_count)

@@ -14,12 +14,16 @@ from pyspark.sql import SparkSession
 
 # Settings recommended for the jobs: adaptive execution re-plans joins at run
 # time (broadcast only when the measured side is small), splits skewed join
-# partitions and coalesces small shuffle partitions.
+# partitions and coalesces small shuffle partitions; streaming state (the
+# order ids already counted) lives in RocksDB on each executor's disk rather
+# than in its heap, since it grows with the number of orders.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 

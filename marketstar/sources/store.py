@@ -35,6 +35,7 @@ _COMMIT_SCHEMA = T.StructType([
     T.StructField("paths", T.ArrayType(T.StringType())),
     T.StructField("row_count", T.LongType()),
     T.StructField("rows_added", T.LongType()),
+    T.StructField("max_key", T.LongType()),
 ])
 _JOURNAL_SCHEMA = T.StructType([
     T.StructField("table_name", T.StringType()),
@@ -48,6 +49,7 @@ class TableEntry:
     paths: list[str]
     row_count: int
     rows_added: int = 0
+    max_key: int = 0
 
 
 @dataclass
@@ -97,7 +99,7 @@ class WarehouseStore:
         head = rows[0]
         c = Commit(head.seq, head.run_id, head.fingerprint, head.mode)
         for r in rows:
-            c.tables[r.table_name] = TableEntry(list(r.paths or []), r.row_count, r.rows_added or 0)
+            c.tables[r.table_name] = TableEntry(list(r.paths or []), r.row_count, r.rows_added or 0, r.max_key or 0)
         return c
 
     def read(self, table: str, commit: Commit | None = None) -> DataFrame:
@@ -137,7 +139,7 @@ class WarehouseStore:
         prev = self.latest()
         seq = (prev.seq if prev else 0) + 1
         rows = [
-            (seq, run_id, fingerprint, mode, name, e.paths, e.row_count, e.rows_added)
+            (seq, run_id, fingerprint, mode, name, e.paths, e.row_count, e.rows_added, e.max_key)
             for name, e in tables.items()
         ]
         self._write_one(rows, _COMMIT_SCHEMA, f"{self.root}/commits/{seq:012d}-{run_id[:12]}")

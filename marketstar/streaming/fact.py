@@ -154,15 +154,17 @@ class StreamingFact:
 
     def _rebuild(self, batch_id, run_id, base, counts, new, added, orders, lines, feedback, users, payments,
                  affected) -> None:
+        max_keys = {t: (base.tables[t].max_key if base and t in base.tables else 0) for t in KEYS}
+
         def next_key(name: str) -> int:
-            df = self._table(base, name)
-            if df is None:
-                return 1
-            return int(df.agg(F.coalesce(F.max(KEYS[name]), F.lit(0))).first()[0]) + 1
+            return max_keys[name] + 1
 
         def keep(name: str, df: DataFrame) -> DataFrame:
-            path, _ = self.ws.write_table(df, name)
+            # Keys run next_key .. next_key + n - 1, so the new maximum follows
+            # from the row count the write reports.
+            path, n = self.ws.write_table(df, name)
             added[name] = [path]
+            max_keys[name] += n
             return self.spark.read.parquet(path)
 
         sources = {"dim_feedback": new["order_feedback"].select("feedback_id", "feedback_score"),
@@ -194,7 +196,7 @@ class StreamingFact:
         tables = {}
         for name in STATE_TABLES:
             prev = base.tables[name].paths if base and name in base.tables else []
-            tables[name] = TableEntry(prev + added.get(name, []), 0, 0)
+            tables[name] = TableEntry(prev + added.get(name, []), 0, 0, max_keys.get(name, 0))
         self.ws.commit(run_id, "", "stream", tables)
 
 

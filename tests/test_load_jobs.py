@@ -125,3 +125,26 @@ def test_append_continues_keys_and_skips_present_rows(spark, scratch):
 
     again = {r.table_name: r.rows_added for r in WH.append_load(spark, later, store).collect()}
     assert all(v == 0 for v in again.values())
+
+
+def test_create_star_schema_gives_typed_empty_tables(spark, scratch):
+    from marketstar.sources.schemas import WAREHOUSE
+
+    ws = WH.create_star_schema(spark, str(scratch / f"store-{uuid.uuid4().hex[:8]}"))
+    for t in LOAD_ORDER:
+        df = ws.read(t)
+        assert df.count() == 0
+        assert [(f.name, f.dataType) for f in df.schema] == [(f.name, f.dataType) for f in WAREHOUSE[t]]
+
+
+def test_load_publishes_its_audits(spark, scratch):
+    src = folder(scratch, spark=spark)
+    store = str(scratch / f"store-{uuid.uuid4().hex[:8]}")
+    WH.load_warehouse(spark, src, store)
+    ws = WarehouseStore(spark, store)
+    assert [tuple(r) for r in ws.read("audit_order_dim_duplicates").collect()] == [(9, 3, 6)]
+    fact = ws.read("audit_fact_duplicates").first()
+    assert fact.rows_after == 10 and fact.rows_before == fact.duplicates + fact.rows_after
+    assert all(r.violations == 0 for r in ws.read("audit_primary_keys").collect())
+    fk = {r.fk_column: (r.missing, r.orphans) for r in ws.read("audit_foreign_keys").collect()}
+    assert fk["product_fk"] == (1, 0) and len(fk) == 18

@@ -57,3 +57,18 @@ def test_start_continues_keys(spark):
 def test_empty_input(spark):
     df = spark.createDataFrame([], "k string")
     assert surrogate_keys(df, "sk").count() == 0
+
+
+def test_a_large_group_of_copies_is_split(spark):
+    # One made-up row repeated many times next to a few distinct rows.
+    rows = [("hot", 1)] * 3000 + [(f"k{i}", i) for i in range(40)]
+    df = spark.createDataFrame(rows, "k string, n int").repartition(8)
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        out = surrogate_keys(df, "sk")
+        per_task = out.groupBy(F.spark_partition_id().alias("p")).count().collect()
+        assert max(r["count"] for r in per_task) < 3000
+        keys = sorted(r.sk for r in out.filter(F.col("k") == "hot").collect())
+        assert keys == list(range(keys[0], keys[0] + 3000))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
