@@ -55,29 +55,33 @@ def foreign_key_check(
 
     ``links`` holds (fact column, dimension table name, dimension, key column).
     The fact columns are unpivoted and counted per distinct value first
-    (map-side combined), so the lookup joins distinct values, not fact rows.
+    (map-side combined), so the lookup joins distinct values, not fact rows;
+    each dimension's keys enter the lookup once, however many columns refer
+    to it.
     """
+    spark = fact.sparkSession
     stacked = fact.select(F.explode(F.array(*[
-        F.struct(F.lit(fk).alias("fk_column"), F.col(fk).cast("long").alias("value"))
-        for fk, _, _, _ in links
-    ])).alias("s")).select("s.fk_column", "s.value")
-    counts = stacked.groupBy("fk_column", "value").agg(F.count(F.lit(1)).alias("n"))
-
+        F.struct(F.lit(fk).alias("fk_column"), F.lit(table).alias("dim_table"),
+                 F.col(fk).cast("long").alias("value"))
+        for fk, table, _, _ in links
+    ])).alias("s")).select("s.fk_column", "s.dim_table", "s.value")
+    counts = stacked.groupBy("fk_column", "dim_table", "value").agg(F.count(F.lit(1)).alias("n"))
+
+    dims: dict[str, DataFrame] = {}
+    for _, table, dim, key in links:
+        dims.setdefault(table, dim.select(F.lit(table).alias("dim_table"), F.col(key).cast("long").alias("value")))
     keys = None
-    for fk, table, dim, key in links:
-        k = dim.select(F.lit(fk).alias("fk_column"), F.col(key).cast("long").alias("value")).distinct()
+    for k in dims.values():
         keys = k if keys is None else keys.unionByName(k)
-    found = keys.withColumn("found", F.lit(True))
-    joined = counts.join(found, ["fk_column", "value"], "left")
+    found = keys.distinct().withColumn("found", F.lit(True))
+    joined = counts.join(found, ["dim_table", "value"], "left")
     unmatched = F.col("found").isNull()
     zero = F.col("value").isNull() | (F.col("value") == 0)
     per_column = joined.groupBy("fk_column").agg(
         F.coalesce(F.sum(F.when(unmatched & zero, F.col("n"))), F.lit(0)).cast("long").alias("missing"),
         F.coalesce(F.sum(F.when(unmatched & ~zero, F.col("n"))), F.lit(0)).cast("long").alias("orphans"),
     )
-    names = fact.sparkSession.createDataFrame(
-        [(fk, table) for fk, table, _, _ in links], "fk_column string, dim_table string"
-    )
+    names = spark.createDataFrame([(fk, table) for fk, table, _, _ in links], "fk_column string, dim_table string")
     return names.join(per_column, "fk_column", "left").select(
         "fk_column", "dim_table",
         F.coalesce("missing", F.lit(0)).cast("long").alias("missing"),

@@ -305,3 +305,27 @@ def approx_top_products(ex: Extracts, share: float = 0.01) -> DataFrame:
     n = lines.count()
     counts = lines.groupBy("product_id").agg(F.count(F.lit(1)).alias("est_lines"))
     return counts.filter(F.col("est_lines") >= F.lit(n * share))
+
+
+def freight_share_by_route(ex: Extracts) -> DataFrame:
+    """Per (seller state, customer state): distinct lines, item value, freight
+    and freight as a share of item value, from distinct raw lines.  Lines of
+    unknown orders, accounts or sellers fall under a NULL state.  Sellers and
+    accounts listed in several states contribute to each."""
+    lines = ex.raw("order_lines").distinct()
+    sellers = ex.sellers.select("seller_id", "seller_state").distinct()
+    buyers = ex.orders.select("order_id", "user_name").distinct()
+    states = ex.users.select("user_name", "customer_state").distinct()
+    routes = (
+        lines.join(sellers, "seller_id", "left")
+        .join(buyers, "order_id", "left")
+        .join(states, "user_name", "left")
+        .groupBy("seller_state", "customer_state")
+        .agg(
+            F.count(F.lit(1)).alias("lines"),
+            F.coalesce(F.sum("price"), F.lit(0.0)).alias("item_value"),
+            F.coalesce(F.sum("shipping_cost"), F.lit(0.0)).alias("freight"),
+        )
+    )
+    share = F.when(F.col("item_value") > 0, F.col("freight") / F.col("item_value"))
+    return routes.withColumn("freight_share", share.cast("double"))

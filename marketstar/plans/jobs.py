@@ -436,3 +436,7 @@ def key_map_scan(spark: SparkSession, source: str) -> DataFrame:
 def table_scan(spark: SparkSession, source: str) -> DataFrame:
     """A whole warehouse table read from the store (the order dimension)."""
     return _w(spark, source).dim_order_payment
+
+
+def freight_share_by_route(spark: SparkSession, source: str) -> DataFrame:
+    return A.freight_share_by_route(_ex(spark, source))
