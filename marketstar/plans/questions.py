@@ -25,7 +25,7 @@ from marketstar.operators.ranking import top_k
 from marketstar.plans.warehouse import Warehouse
 
 
-def late(fact: DataFrame | None = None) -> F.Column:
+def late() -> F.Column:
     """Late fact row: delivery day key after the estimated day key.  An
     undelivered row (0) is never late; a delivered row without estimate (0) is."""
     return F.col("delivery_date") > F.col("estimated_date_delivery")

@@ -114,3 +114,11 @@ def test_key_audits_are_clean(wh):
     assert fk["feedback_fk"] == (2, 0)
     # Time key 0 is midnight, which the clock dimension holds.
     assert fk["order_time"] == (0, 0)
+
+
+def test_built_tables_equal_written_tables(spark, source, wh):
+    from marketstar.plans.warehouse import build_warehouse
+
+    built = build_warehouse(spark, Extracts(spark, source))
+    for t in ("dim_feedback", "dim_seller", "dim_product", "dim_order_payment", "fact_orders"):
+        assert sorted(tuple(r) for r in built.table(t).collect()) == sorted(tuple(r) for r in wh.table(t).collect())
