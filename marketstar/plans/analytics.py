@@ -329,3 +329,34 @@ def freight_share_by_route(ex: Extracts) -> DataFrame:
     )
     share = F.when(F.col("item_value") > 0, F.col("freight") / F.col("item_value"))
     return routes.withColumn("freight_share", share.cast("double"))
+
+
+def repeat_purchase_interval(ex: Extracts) -> DataFrame:
+    """Per buyer with two or more dated orders: orders, the number of gaps
+    between consecutive purchases, and the median and mean gap in days
+    (fractional days between purchase times).
+
+    Consecutive purchases come from :func:`operators.sequence.with_previous`,
+    which splits a buyer with a very large share of all orders over many
+    tasks; the per-buyer median is a quantile summary merged map-side, exact
+    for buyers with fewer than ``accuracy`` orders.
+    """
+    from marketstar.operators.sequence import with_previous
+
+    purchases = (
+        ex.orders.filter(F.col("user_name").isNotNull() & F.col("order_date").isNotNull())
+        .groupBy("user_name", "order_id").agg(F.min("order_date").alias("order_date"))
+    )
+    paired = with_previous(purchases, ["user_name"], ["order_date", "order_id"], ["order_date"])
+    gap = F.timestamp_diff("SECOND", "prev_order_date", "order_date") / 86400.0
+    gaps = paired.select("user_name", F.when(F.col("prev_order_date").isNotNull(), gap).alias("gap_days"))
+    return (
+        gaps.groupBy("user_name")
+        .agg(
+            F.count(F.lit(1)).alias("orders"),
+            F.count("gap_days").alias("gaps"),
+            F.percentile_approx("gap_days", 0.5, 10000).alias("median_gap_days"),
+            F.avg("gap_days").alias("mean_gap_days"),
+        )
+        .filter(F.col("gaps") > 0)
+    )

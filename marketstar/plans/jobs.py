@@ -440,3 +440,7 @@ def table_scan(spark: SparkSession, source: str) -> DataFrame:
 
 def freight_share_by_route(spark: SparkSession, source: str) -> DataFrame:
     return A.freight_share_by_route(_ex(spark, source))
+
+
+def repeat_purchase_interval(spark: SparkSession, source: str) -> DataFrame:
+    return A.repeat_purchase_interval(_ex(spark, source))
