@@ -68,3 +68,27 @@ def test_streaming_fact_equals_batch_fact(spark, scratch):
     # Restarting with nothing new changes nothing.
     maintain_fact(spark, str(src), root, checkpoint)
     assert resolved(StreamingFact(spark, root).fact(), stream_dims) == resolved(w.fact_orders, batch_dims)
+
+
+def test_streaming_fact_over_chunked_arrivals(spark, scratch, data_dir):
+    """The smallest extract, every table cut into three chunks by a hash of
+    the row, arriving in an order where lines, payments and feedback come
+    before their orders and accounts, sellers and products come last."""
+    source = str(data_dir / "sf0.001")
+    w = ensure_warehouse(spark, source)
+    src = scratch / f"chunks-{uuid.uuid4().hex[:6]}"
+    src.mkdir()
+    root, checkpoint = str(scratch / f"sfc-{uuid.uuid4().hex[:6]}"), str(scratch / f"ckc-{uuid.uuid4().hex[:6]}")
+    groups = [["order_lines", "order_feedback", "order_payments"], ["shop_orders"],
+              ["shop_users", "shop_sellers", "shop_products"]]
+    for chunk in range(3):
+        for group in groups:
+            for name in group:
+                raw = spark.read.parquet(f"{source}/{name}.parquet")
+                part = raw.filter(F.abs(F.xxhash64(*raw.columns)) % 3 == chunk)
+                part.coalesce(1).write.parquet(str(src / f"{name}-{chunk}.parquet"))
+            maintain_fact(spark, str(src), root, checkpoint)
+    state = StreamingFact(spark, root)
+    dims = {t: state._table(state.ws.latest(), t).drop("batch") for t in
+            ("dim_order_payment", "dim_product", "dim_seller", "dim_feedback")}
+    assert resolved(state.fact(), dims) == resolved(w.fact_orders, {t: w.table(t) for t in dims})
