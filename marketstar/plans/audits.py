@@ -56,10 +56,11 @@ def _multiplicity(df: DataFrame, key: str, name: str) -> DataFrame:
     return df.groupBy(key).agg(F.count(F.lit(1)).alias(name))
 
 
-def order_dim_duplicate_audit(ex: Extracts) -> DataFrame:
+def order_dim_duplicate_audit(ex: Extracts, rows_after: int | None = None) -> DataFrame:
     """Repeats among the joined order rows before the order dimension removes
     them: rows_before = sum over order rows of (user rows, at least 1) x
-    (payment rows, at least 1); rows_after = rows of the dimension."""
+    (payment rows, at least 1); rows_after = rows of the dimension (counted
+    here unless the caller already knows it)."""
     orders = ex.raw("shop_orders").select("order_id", "user_name")
     users = _multiplicity(ex.raw("shop_users"), "user_name", "u")
     pays = _multiplicity(ex.raw("order_payments"), "order_id", "p")
@@ -67,6 +68,9 @@ def order_dim_duplicate_audit(ex: Extracts) -> DataFrame:
         orders.join(users, "user_name", "left").join(pays, "order_id", "left")
         .agg(F.coalesce(F.sum(F.coalesce("u", F.lit(1)) * F.coalesce("p", F.lit(1))), F.lit(0)).cast("long").alias("rows_before"))
     )
+    if rows_after is not None:
+        return before.select("rows_before", (F.col("rows_before") - F.lit(rows_after)).alias("duplicates"),
+                             F.lit(rows_after).cast("long").alias("rows_after"))
     after = order_payment_rows(ex.orders, ex.users, ex.payments).agg(F.count(F.lit(1)).cast("long").alias("rows_after"))
     return side_by_side(before, after).select(
         "rows_before", (F.col("rows_before") - F.col("rows_after")).alias("duplicates"), "rows_after"
@@ -104,11 +108,18 @@ def fact_rows_before_dedup(ex: Extracts, w: Warehouse, pairing: str = "item") ->
     return rows.agg(F.coalesce(F.sum("r"), F.lit(0)).cast("long").alias("rows_before"))
 
 
-def fact_duplicate_audit(ex: Extracts, w: Warehouse, pairing: str = "item") -> DataFrame:
+def fact_duplicate_audit(
+    ex: Extracts, w: Warehouse, pairing: str = "item", rows_after: int | None = None
+) -> DataFrame:
     """Repeats among fact rows before the fact removes them, for a pairing."""
     from marketstar.plans.order_paired import OrderPairedCounts
 
     before = fact_rows_before_dedup(ex, w, pairing)
+    if rows_after is not None:
+        return before.select(
+            F.lit(pairing).alias("pairing"), "rows_before",
+            (F.col("rows_before") - F.lit(rows_after)).alias("duplicates"), F.lit(rows_after).cast("long").alias("rows_after"),
+        )
     if pairing == "item":
         after = w.fact_orders.agg(F.count(F.lit(1)).cast("long").alias("rows_after"))
     else:

@@ -207,7 +207,7 @@ def _write_run(spark, ws: WarehouseStore, ex: Extracts, run_id: str, fingerprint
         # The load's audits run on the tables as written and are published
         # with them, in the same commit.
         loaded = Warehouse(**{t: spark.read.parquet(written[t][0]) for t in LOAD_ORDER})
-        audits = load_audits(ex, loaded)
+        audits = load_audits(ex, loaded, {t: n for t, (_, n) in written.items()})
 
         def write_audit(t: str):
             path, n = ws.write_table(audits[t], t)
@@ -225,14 +225,16 @@ def _write_run(spark, ws: WarehouseStore, ex: Extracts, run_id: str, fingerprint
 AUDIT_TABLES = ["audit_order_dim_duplicates", "audit_fact_duplicates", "audit_primary_keys", "audit_foreign_keys"]
 
 
-def load_audits(ex: Extracts, w: Warehouse) -> dict[str, DataFrame]:
+def load_audits(ex: Extracts, w: Warehouse, rows: dict[str, int] | None = None) -> dict[str, DataFrame]:
     """The audits every load publishes with the warehouse: repeats removed from
-    the order dimension and the fact, and the primary and foreign key rules."""
+    the order dimension and the fact, and the primary and foreign key rules.
+    ``rows`` holds row counts of the written tables, when known."""
     from marketstar.plans import audits
 
+    rows = rows or {}
     return {
-        "audit_order_dim_duplicates": audits.order_dim_duplicate_audit(ex),
-        "audit_fact_duplicates": audits.fact_duplicate_audit(ex, w, "item"),
+        "audit_order_dim_duplicates": audits.order_dim_duplicate_audit(ex, rows.get("dim_order_payment")),
+        "audit_fact_duplicates": audits.fact_duplicate_audit(ex, w, "item", rows.get("fact_orders")),
         "audit_primary_keys": audits.primary_key_check(w),
         "audit_foreign_keys": audits.foreign_key_check(w),
     }
