@@ -17,7 +17,8 @@ micro-batch, inside ``foreachBatch``:
 5. publishes all of it as one commit named after the batch id.
 
 Order-dimension and fact rows carry their order id and the batch that wrote
-them, and readers take each order's rows from its latest batch.  A batch that
+them, and readers take each order's rows from its latest batch; once a table
+spans many data folders it is rewritten as its current rows.  A batch that
 is replayed after a failure finds its commit and does nothing, and a batch
 that failed half way left no commit, so restarts neither lose nor double
 rows.  Keys are unique but depend on arrival order; the rows they point at
@@ -42,6 +43,9 @@ from marketstar.sources.store import TableEntry, WarehouseStore
 from marketstar.streaming.reports import extract_stream
 
 VERSIONED = ("dim_order_payment", "fact_orders")
+# A versioned table is rewritten as its current rows once it spans this many
+# data folders, so reads do not slow down as batches accumulate.
+COMPACT_AFTER = 16
 KEYS = {"dim_feedback": "feedback_sk", "dim_seller": "seller_id_sk", "dim_product": "product_id_sk",
         "dim_order_payment": "order_id_sk", "fact_orders": "factid"}
 STATE_TABLES = [f"raw_{t}" for t in EXTRACTS] + list(KEYS)
@@ -197,8 +201,19 @@ class StreamingFact:
         for name in STATE_TABLES:
             prev = base.tables[name].paths if base and name in base.tables else []
             tables[name] = TableEntry(prev + added.get(name, []), 0, 0, max_keys.get(name, 0))
+        for name in VERSIONED:
+            if len(tables[name].paths) > COMPACT_AFTER:
+                tables[name] = self._compacted(name, tables[name])
         self.ws.commit(run_id, "", "stream", tables)
 
+    def _compacted(self, name: str, entry: TableEntry) -> TableEntry:
+        """The current rows of a versioned table, written as one data folder.
+        Superseded versions are dropped from the table; keys do not change."""
+        df = self.spark.read.parquet(*entry.paths)
+        latest = df.groupBy("order_id").agg(F.max("batch").alias("batch"))
+        path, n = self.ws.write_table(df.join(latest, ["order_id", "batch"], "left_semi"), name)
+        return TableEntry([path], n, 0, entry.max_key)
+
 
 def maintain_fact(
     spark: SparkSession, source: str, root: str, checkpoint: str,

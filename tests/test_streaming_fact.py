@@ -92,3 +92,27 @@ def test_streaming_fact_over_chunked_arrivals(spark, scratch, data_dir):
     dims = {t: state._table(state.ws.latest(), t).drop("batch") for t in
             ("dim_order_payment", "dim_product", "dim_seller", "dim_feedback")}
     assert resolved(state.fact(), dims) == resolved(w.fact_orders, {t: w.table(t) for t in dims})
+
+
+def test_compaction_keeps_the_current_rows(spark, scratch, monkeypatch):
+    from marketstar.streaming import fact as SF
+
+    monkeypatch.setattr(SF, "COMPACT_AFTER", 2)
+    src = scratch / f"compact-{uuid.uuid4().hex[:6]}"
+    src.mkdir()
+    root, checkpoint = str(scratch / f"cp-{uuid.uuid4().hex[:6]}"), str(scratch / f"cpk-{uuid.uuid4().hex[:6]}")
+    for i, arrival in enumerate(ARRIVALS):
+        for name, data in arrival.items():
+            spark.createDataFrame(data, EXTRACTS[name]).coalesce(1).write.parquet(str(src / f"{name}-{i}.parquet"))
+        maintain_fact(spark, str(src), root, checkpoint)
+    state = StreamingFact(spark, root)
+    assert len(state.ws.latest().tables["fact_orders"].paths) <= 3
+    full = scratch / f"cfull-{uuid.uuid4().hex[:6]}"
+    full.mkdir()
+    rows = {k: list(v) for k, v in ROWS.items()}
+    rows["order_feedback"] = ROWS["order_feedback"] + ROWS["order_feedback"][:1]
+    rows["shop_orders"] = ROWS["shop_orders"] + ROWS["shop_orders"][:2]
+    w = ensure_warehouse(spark, write_extracts(spark, full, rows))
+    dims = {t: state._table(state.ws.latest(), t).drop("batch") for t in
+            ("dim_order_payment", "dim_product", "dim_seller", "dim_feedback")}
+    assert resolved(state.fact(), dims) == resolved(w.fact_orders, {t: w.table(t) for t in dims})
