@@ -2,10 +2,10 @@
 
 Grain (``pairing="item"``, the default): one row per order line with its own
 product, seller and milestones, times each feedback key of the order, times
-each order-dimension row of the order.  ``pairing="order"`` reproduces the
-original load, which joined every line-derived attribute on the order id
-alone and so paired every item of an order with every product, seller and
-milestone tuple of that order.
+each order-dimension row of the order.  ``pairing="order"`` gives the grain of
+a load that joins every line-derived attribute on the order id alone: every
+item of an order paired with every product, seller and milestone tuple of
+that order.
 
 All joins are equi-joins.  Product and seller keys are looked up on the line
 (one shuffle each, skew handled by adaptive execution); everything after that
@@ -112,8 +112,8 @@ def order_paired_rows(
     item with every product key, seller key and milestone tuple of the order.
 
     Each component is de-duplicated per order first, so the join never builds
-    the repeats the original load removed afterwards; the combinations of
-    distinct components are already distinct.
+    repeats only to remove them afterwards; the combinations of distinct
+    components are already distinct.
     """
     items = line_rows.select("order_id", *LINE_FIELDS).distinct()
     products = line_rows.select("order_id", "product_fk").distinct()

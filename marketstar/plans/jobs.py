@@ -119,7 +119,8 @@ def fact_orders(spark: SparkSession, source: str) -> DataFrame:
 
 
 def fact_orders_order_paired(spark: SparkSession, source: str) -> DataFrame:
-    """The order fact with the original load's pairing inside each order."""
+    """The order fact with order pairing: every item of an order with every
+    product, seller and milestone tuple of that order."""
     w, ex = _w(spark, source), _ex(spark, source)
     return FT.fact_orders(ex.orders, ex.lines, ex.feedback, w.dim_feedback, w.dim_seller, w.dim_product,
                           w.dim_order_payment, pairing="order")

@@ -3,9 +3,10 @@
 ``f`` is ``fact_orders`` and ``o`` is ``dim_order_payment``; ``f ⋈ o`` is the
 inner join on ``orderuser_fk = order_id_sk``, so fact rows whose order key
 is 0 drop out.  Text compares exactly and NULL group keys form a group of
-their own unless a report says otherwise.  Names and units follow the
-original reports: ``total_users`` in :func:`peak_season` counts fact rows,
-late counts are fact rows, and "delay" includes early arrivals.
+their own unless a report says otherwise.  Column names are the reports'
+historical names, and their units are as follows: ``total_users`` in
+:func:`peak_season` counts fact rows, late counts are fact rows, and "delay"
+includes early arrivals.
 
 ``dim_date`` is the only table broadcast: it holds one row per calendar day,
 so its size is bounded by the calendar range, not by the data.  Every other
@@ -80,8 +81,8 @@ def avg_approval_gap(w: Warehouse) -> DataFrame:
     """Mean of ``|order_time - order_approved_time|`` over distinct (order, diff)
     pairs, as ``'<m div 60> min <m mod 60> sec'``.
 
-    The difference is taken between ``HHmmss`` keys, as the original report
-    does, so it is not a duration: 10:59:50 to 11:00:10 gives 4060.  Use
+    The difference is taken between ``HHmmss`` keys, as this report has always
+    been computed, so it is not a duration: 10:59:50 to 11:00:10 gives 4060.  Use
     :func:`marketstar.plans.analytics.approval_duration` for true durations.
     """
     pairs = orders_joined(w).select(
