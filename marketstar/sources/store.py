@@ -4,7 +4,7 @@ Layout under the store root::
 
     tables/<table>/<version>/part-*.parquet   table data, written once, never overwritten
     journal/<run>/<table>/part-*.json         a table of run <run> is completely written
-    commits/<seq>/part-*.json                 one row per table: the files that make it up
+    commits/<seq>-<id>/part-*.json            one row per table: the files that make it up
 
 A table becomes visible only when a commit names it, and a commit is one small
 JSON file, so a reader never sees a half-written table, and a load that stops
@@ -12,7 +12,8 @@ half way leaves the previous warehouse as it was.  Appends add a new data
 folder to a table and commit the longer list; nothing is rewritten.
 
 The store uses only Spark's readers and writers, so it works on any file
-system Spark can write (local, HDFS, object stores).  One writer at a time.
+system Spark can write (local, HDFS, object stores).  Concurrent writers never
+corrupt it: the later commit wins, and each commit is complete on its own.
 """
 
 from __future__ import annotations
@@ -36,6 +37,7 @@ _COMMIT_SCHEMA = T.StructType([
     T.StructField("row_count", T.LongType()),
     T.StructField("rows_added", T.LongType()),
     T.StructField("max_key", T.LongType()),
+    T.StructField("commit_id", T.StringType()),
 ])
 _JOURNAL_SCHEMA = T.StructType([
     T.StructField("table_name", T.StringType()),
@@ -79,10 +81,10 @@ class WarehouseStore:
         rows = self._read_json(f"{self.root}/commits", _COMMIT_SCHEMA)
         if rows is None:
             return []
-        by_seq: dict[int, list] = {}
+        by_commit: dict[tuple[int, str], list] = {}
         for r in rows.collect():
-            by_seq.setdefault(r.seq, []).append(r)
-        return [self._commit(by_seq[k]) for k in sorted(by_seq)]
+            by_commit.setdefault((r.seq, r.commit_id or ""), []).append(r)
+        return [self._commit(by_commit[k]) for k in sorted(by_commit)]
 
     def latest(self) -> Commit | None:
         """The newest complete commit, or None for an empty store."""
@@ -138,11 +140,14 @@ class WarehouseStore:
         """Publish ``tables`` as the new state of the warehouse."""
         prev = self.latest()
         seq = (prev.seq if prev else 0) + 1
+        # A commit id of its own keeps two writers that race for the same
+        # sequence number from colliding; readers order by (seq, commit id).
+        commit_id = uuid.uuid4().hex
         rows = [
-            (seq, run_id, fingerprint, mode, name, e.paths, e.row_count, e.rows_added, e.max_key)
+            (seq, run_id, fingerprint, mode, name, e.paths, e.row_count, e.rows_added, e.max_key, commit_id)
             for name, e in tables.items()
         ]
-        self._write_one(rows, _COMMIT_SCHEMA, f"{self.root}/commits/{seq:012d}-{run_id[:12]}")
+        self._write_one(rows, _COMMIT_SCHEMA, f"{self.root}/commits/{seq:012d}-{commit_id}")
         return Commit(seq, run_id, fingerprint, mode, dict(tables))
 
     def _write_one(self, rows: list[tuple], schema: T.StructType, path: str) -> None:

@@ -148,3 +148,16 @@ def test_load_publishes_its_audits(spark, scratch):
     assert all(r.violations == 0 for r in ws.read("audit_primary_keys").collect())
     fk = {r.fk_column: (r.missing, r.orphans) for r in ws.read("audit_foreign_keys").collect()}
     assert fk["product_fk"] == (1, 0) and len(fk) == 18
+
+
+def test_concurrent_loads_of_one_store_both_finish(spark, scratch):
+    from concurrent.futures import ThreadPoolExecutor
+
+    src = folder(scratch, spark=spark)
+    store = str(scratch / f"store-{uuid.uuid4().hex[:8]}")
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        results = list(pool.map(lambda _: WH.load_warehouse(spark, src, store).collect(), range(2)))
+    assert results[0] == results[1]
+    ws = WarehouseStore(spark, store)
+    assert ws.read("fact_orders").count() == 10
+    assert all(ws.read(t).count() > 0 for t in LOAD_ORDER)
