@@ -360,3 +360,30 @@ def repeat_purchase_interval(ex: Extracts) -> DataFrame:
         )
         .filter(F.col("gaps") > 0)
     )
+
+
+def seller_handover_days(ex: Extracts, accuracy: int = 10000) -> DataFrame:
+    """Per seller: distinct lines whose order has both an approval and a
+    carrier pickup, the mean, median and 90th percentile of days from
+    approval to pickup, and the share of those lines picked up after the
+    seller's pickup limit (lines without a limit count as not late).
+
+    The quantiles are summaries merged map-side, so a seller holding a large
+    share of all lines adds partial summaries, not one large task.
+    """
+    from marketstar.functions import parse_timestamp_lenient
+
+    lines = ex.raw("order_lines").distinct().withColumn(
+        "pickup_limit_date", parse_timestamp_lenient("pickup_limit_date"))
+    orders = ex.orders.distinct().select("order_id", "order_approved_date", "pickup_date").filter(
+        F.col("order_approved_date").isNotNull() & F.col("pickup_date").isNotNull())
+    days = F.timestamp_diff("SECOND", "order_approved_date", "pickup_date") / 86400.0
+    late = F.coalesce(F.col("pickup_date") > F.col("pickup_limit_date"), F.lit(False))
+    rows = lines.join(orders, "order_id").select("seller_id", days.alias("days"), late.alias("after_limit"))
+    return rows.groupBy("seller_id").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.avg("days").alias("mean_days"),
+        F.percentile_approx("days", 0.5, accuracy).alias("median_days"),
+        F.percentile_approx("days", 0.9, accuracy).alias("p90_days"),
+        F.avg(F.col("after_limit").cast("double")).alias("after_limit_share"),
+    )

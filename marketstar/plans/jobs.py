@@ -445,3 +445,7 @@ def freight_share_by_route(spark: SparkSession, source: str) -> DataFrame:
 
 def repeat_purchase_interval(spark: SparkSession, source: str) -> DataFrame:
     return A.repeat_purchase_interval(_ex(spark, source))
+
+
+def seller_handover_days(spark: SparkSession, source: str) -> DataFrame:
+    return A.seller_handover_days(_ex(spark, source))

@@ -47,3 +47,4 @@ def test_purchase_intervals_match_brute_force(spark, data_dir):
         # The summary is exact below its accuracy: the value of rank ceil(n / 2).
         ordered = sorted(gaps)
         assert abs(r.median_gap_days - ordered[math.ceil(len(gaps) / 2) - 1]) < 1e-9
+
