@@ -375,7 +375,7 @@ def seller_handover_days(ex: Extracts, accuracy: int = 10000) -> DataFrame:
 
     lines = ex.raw("order_lines").distinct().withColumn(
         "pickup_limit_date", parse_timestamp_lenient("pickup_limit_date"))
-    orders = ex.orders.distinct().select("order_id", "order_approved_date", "pickup_date").filter(
+    orders = ex.orders.select("order_id", "order_approved_date", "pickup_date").distinct().filter(
         F.col("order_approved_date").isNotNull() & F.col("pickup_date").isNotNull())
     days = F.timestamp_diff("SECOND", "order_approved_date", "pickup_date") / 86400.0
     late = F.coalesce(F.col("pickup_date") > F.col("pickup_limit_date"), F.lit(False))
