@@ -14,10 +14,13 @@ from marketstar.operators.keys import surrogate_keys as _surrogate_keys
 from marketstar.plans import analytics as A
 from marketstar.plans import audits as U
 from marketstar.plans import fact as FT
+from marketstar.plans import models as M
 from marketstar.plans import order_paired as OP
 from marketstar.plans import questions as Q
 from marketstar.plans import warehouse as WH
 from marketstar.sources import extracts as X
+from marketstar.streaming import fact as SF
+from marketstar.streaming import reports as SR
 
 
 def _w(spark: SparkSession, source: str) -> WH.Warehouse:
@@ -371,47 +374,33 @@ def approx_top_products(spark: SparkSession, source: str) -> DataFrame:
 # -- streaming ------------------------------------------------------------------
 
 def streaming_hourly_orders(spark: SparkSession, source: str) -> DataFrame:
-    from marketstar.streaming.reports import streaming_hourly_orders as run
-
-    return run(spark, source)
+    return SR.streaming_hourly_orders(spark, source)
 
 
 def streaming_late_deliveries(spark: SparkSession, source: str) -> DataFrame:
-    from marketstar.streaming.reports import streaming_late_deliveries as run
-
-    return run(spark, source)
+    return SR.streaming_late_deliveries(spark, source)
 
 
 def streaming_payment_totals(spark: SparkSession, source: str) -> DataFrame:
-    from marketstar.streaming.reports import streaming_payment_totals as run
-
-    return run(spark, source)
+    return SR.streaming_payment_totals(spark, source)
 
 
 # -- learned reports ----------------------------------------------------------------
 
 def customer_value_clusters(spark: SparkSession, source: str) -> DataFrame:
-    from marketstar.plans.models import customer_value_clusters as run
-
-    return run(_ex(spark, source))
+    return M.customer_value_clusters(_ex(spark, source))
 
 
 def low_score_risk(spark: SparkSession, source: str) -> DataFrame:
-    from marketstar.plans.models import low_score_risk as run
-
-    return run(_ex(spark, source))
+    return M.low_score_risk(_ex(spark, source))
 
 
 def delivery_days_forecast(spark: SparkSession, source: str) -> DataFrame:
-    from marketstar.plans.models import delivery_days_forecast as run
-
-    return run(_ex(spark, source))
+    return M.delivery_days_forecast(_ex(spark, source))
 
 
 def streaming_fact_append(spark: SparkSession, source: str) -> DataFrame:
-    from marketstar.streaming.fact import streaming_fact_append as run
-
-    return run(spark, source)
+    return SF.streaming_fact_append(spark, source)
 
 
 # -- building blocks as reports ------------------------------------------------------

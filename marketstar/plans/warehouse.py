@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketstar.plans import dimensions as dims
-from marketstar.plans.fact import fact_orders
+from marketstar.operators.keys import surrogate_keys
+from marketstar.plans.fact import fact_orders, fact_rows, fill_fact
 from marketstar.session import default_store
 from marketstar.sources.extracts import Extracts
 from marketstar.sources.schemas import LOAD_ORDER, MAX_TEXT_LENGTH, PRIMARY_KEYS, WAREHOUSE
@@ -229,6 +230,7 @@ def load_audits(ex: Extracts, w: Warehouse, rows: dict[str, int] | None = None)
     """The audits every load publishes with the warehouse: repeats removed from
     the order dimension and the fact, and the primary and foreign key rules.
     ``rows`` holds row counts of the written tables, when known."""
+    # Imported here because the audits module builds on this module's Warehouse.
     from marketstar.plans import audits
 
     rows = rows or {}
@@ -269,8 +271,6 @@ def append_load(
     are.  Returns ``table_name, rows_before, rows_added, rows_after``.
     Appending the same extract twice adds nothing the second time.
     """
-    from marketstar.plans.fact import fact_rows, fill_fact
-
     ws = WarehouseStore(spark, store or default_store(spark))
     ex = Extracts(spark, source, fmt)
     fingerprint = _source_fingerprint(spark, ex)
@@ -296,8 +296,6 @@ def append_load(
                 guard_text_length(ex.users), guard_text_length(ex.payments),
             ).withColumn("payment_value", F.col("payment_value").try_cast("int")),
         }
-        from marketstar.operators.keys import surrogate_keys
-
         # Key maxima: recorded in the commit, or read from the key column of
         # stores written before maxima were recorded.
         maxima = {t: base.tables[t].max_key or _max_key(existing[t], PRIMARY_KEYS[t]) for t in KEYED_TABLES}
