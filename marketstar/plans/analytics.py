@@ -381,3 +381,21 @@ def seller_handover_days(ex: Extracts, accuracy: int = 10000) -> DataFrame:
         F.percentile_approx("days", 0.9, accuracy).alias("p90_days"),
         F.avg(F.col("after_limit").cast("double")).alias("after_limit_share"),
     )
+
+
+def category_late_share(ex: Extracts) -> DataFrame:
+    """Per product category: distinct lines of orders delivered with a promised
+    day, and the share of them delivered on a later calendar day.  Lines of
+    unknown products or products without category fall under NULL."""
+    lines = ex.raw("order_lines").select("order_id", "order_item_id", "product_id").distinct()
+    products = ex.products.select("product_id", "product_category").distinct()
+    delivered = (
+        ex.orders.filter(F.col("delivered_date").isNotNull() & F.col("estimated_time_delivery").isNotNull())
+        .select("order_id", _late().alias("late")).distinct()
+    )
+    return (
+        lines.join(delivered, "order_id").join(products, "product_id", "left")
+        .groupBy("product_category")
+        .agg(F.count(F.lit(1)).alias("delivered_lines"),
+             F.avg(F.col("late").cast("double")).alias("late_share"))
+    )

@@ -438,3 +438,7 @@ def repeat_purchase_interval(spark: SparkSession, source: str) -> DataFrame:
 
 def seller_handover_days(spark: SparkSession, source: str) -> DataFrame:
     return A.seller_handover_days(_ex(spark, source))
+
+
+def category_late_share(spark: SparkSession, source: str) -> DataFrame:
+    return A.category_late_share(_ex(spark, source))
