@@ -399,3 +399,30 @@ def category_late_share(ex: Extracts) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("delivered_lines"),
              F.avg(F.col("late").cast("double")).alias("late_share"))
     )
+
+
+def order_cohort_retention(ex: Extracts) -> DataFrame:
+    """Per month of a buyer's first purchase: buyers, and the share who placed
+    another order within 30, 90 and 180 days of that first purchase (at the
+    same instant counts as within).  Only orders with a parseable purchase
+    time count; accounts are compared exactly."""
+    purchases = (
+        ex.orders.filter(F.col("user_name").isNotNull() & F.col("order_date").isNotNull())
+        .groupBy("user_name", "order_id").agg(F.min("order_date").alias("order_date"))
+    )
+    first = purchases.groupBy("user_name").agg(
+        F.min(F.struct("order_date", "order_id")).alias("first"))
+    # One row per buyer: the first purchase and the earliest later one.
+    again = (
+        purchases.join(first, "user_name")
+        .filter(F.struct("order_date", "order_id") > F.col("first"))
+        .groupBy("user_name").agg(F.min("order_date").alias("next_date"))
+    )
+    days = F.timestamp_diff("SECOND", F.col("first.order_date"), "next_date") / 86400.0
+    buyers = first.join(again, "user_name", "left").select(
+        F.date_trunc("month", F.col("first.order_date")).cast("date").alias("cohort_month"), days.alias("gap"))
+    within = {n: F.avg(F.coalesce(F.col("gap") <= n, F.lit(False)).cast("double")) for n in (30, 90, 180)}
+    return buyers.groupBy("cohort_month").agg(
+        F.count(F.lit(1)).alias("buyers"),
+        within[30].alias("again_30d"), within[90].alias("again_90d"), within[180].alias("again_180d"),
+    )

@@ -442,3 +442,7 @@ def seller_handover_days(spark: SparkSession, source: str) -> DataFrame:
 
 def category_late_share(spark: SparkSession, source: str) -> DataFrame:
     return A.category_late_share(_ex(spark, source))
+
+
+def order_cohort_retention(spark: SparkSession, source: str) -> DataFrame:
+    return A.order_cohort_retention(_ex(spark, source))
