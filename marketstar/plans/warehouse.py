@@ -112,14 +112,17 @@ def build_warehouse(spark: SparkSession, ex: Extracts, pairing: str = "item") ->
 
 
 def create_star_schema(spark: SparkSession, store: str) -> WarehouseStore:
-    """Publish the seven warehouse tables, typed and empty, as the store's
-    first commit (a store that already has a commit is left as it is)."""
+    """Publish the seven warehouse tables as the store's first commit: the
+    generated calendar and clock filled, the other five typed and empty (a
+    store that already has a commit is left as it is)."""
     ws = WarehouseStore(spark, store)
     if ws.latest() is None:
+        generated = {"dim_date": dims.dim_date(spark), "dim_time": dims.dim_time(spark)}
         entries = {}
         for t in LOAD_ORDER:
-            path, n = ws.write_table(spark.createDataFrame([], WAREHOUSE[t]), t)
-            entries[t] = TableEntry([path], n, n)
+            df = generated.get(t, spark.createDataFrame([], WAREHOUSE[t]))
+            path, n = ws.write_table(_conformed(df, t), t)
+            entries[t] = TableEntry([path], n, n, n if t in PRIMARY_KEYS and t not in generated else 0)
         ws.commit(_run_id("create", ws.root), "", "create", entries)
     return ws
 

@@ -127,13 +127,14 @@ def test_append_continues_keys_and_skips_present_rows(spark, scratch):
     assert all(v == 0 for v in again.values())
 
 
-def test_create_star_schema_gives_typed_empty_tables(spark, scratch):
+def test_create_star_schema_gives_typed_tables_with_calendar_and_clock(spark, scratch):
     from marketstar.sources.schemas import WAREHOUSE
 
     ws = WH.create_star_schema(spark, str(scratch / f"store-{uuid.uuid4().hex[:8]}"))
+    generated = {"dim_date": 1827, "dim_time": 86400}
     for t in LOAD_ORDER:
         df = ws.read(t)
-        assert df.count() == 0
+        assert df.count() == generated.get(t, 0)
         assert [(f.name, f.dataType) for f in df.schema] == [(f.name, f.dataType) for f in WAREHOUSE[t]]
 
 
@@ -161,3 +162,16 @@ def test_concurrent_loads_of_one_store_both_finish(spark, scratch):
     ws = WarehouseStore(spark, store)
     assert ws.read("fact_orders").count() == 10
     assert all(ws.read(t).count() > 0 for t in LOAD_ORDER)
+
+
+def test_append_into_an_empty_star_schema_equals_a_load(spark, scratch):
+    src = folder(scratch, spark=spark)
+    empty = str(scratch / f"store-{uuid.uuid4().hex[:8]}")
+    WH.create_star_schema(spark, empty)
+    report = {r.table_name: (r.rows_before, r.rows_added) for r in WH.append_load(spark, src, empty).collect()}
+    assert report["fact_orders"] == (0, 10) and report["dim_seller"] == (0, 2)
+    loaded = str(scratch / f"store-{uuid.uuid4().hex[:8]}")
+    WH.load_warehouse(spark, src, loaded)
+    a, b = WarehouseStore(spark, empty), WarehouseStore(spark, loaded)
+    for t in LOAD_ORDER:
+        assert table_rows(a, t) == table_rows(b, t), t
