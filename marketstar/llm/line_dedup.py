@@ -8,116 +8,37 @@ that holds them.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.broadcast import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructType
 
+from marketstar.llm.seen_again import FILTER_BITS, SeenAgain, seen_again
 from marketstar.llm.text import utf8, written
 
-#: Bits of each filter: 32 MB, which is what a worker holds and what is
-#: broadcast.  A fuller filter suspects more lines; the result is the same.
-FILTER_BITS = 1 << 28
-_PARTS = 64
-_FLUSH = 1 << 21
-
-
 def _keys(text: bytes, min_chars: int) -> set[bytes]:
     keys = {line.strip().lower() for line in text.split(b"\n")}
     return {k for k in keys if len(k) >= min_chars and (len(k) >= 4 * min_chars or len(k.decode()) >= min_chars)}
 
 
-def _places(hashes: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Part of the filter and the two bits within it for each hash."""
-    size = np.uint64(bits // _PARTS)
-    return (hashes >> np.uint64(58)).astype(np.int64), hashes % size, (hashes >> np.uint64(29)) % size
-
-
-def _line_hashes(min_chars: int, bits: int):
-    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Bits to set for what this task has seen once and seen again, by part."""
-        pending: list[int] = []
-
-        def flush() -> pa.RecordBatch:
-            found, counts = np.unique(np.array(pending, np.uint64), return_counts=True)
-            pending.clear()
-            part, a, b = _places(found, bits)
-            rows = []
-            for p in np.unique(part):
-                own = part == p
-                again = own & (counts > 1)
-                rows.append((int(p), *(np.concatenate([a[m], b[m]]).astype("<u4").tobytes() for m in (own, again))))
-            return pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), (pa.int32(), pa.binary(), pa.binary()), strict=True)],
-                ["part", "once", "again"],
-            )
-
-        for batch in batches:
-            for text in utf8(batch.column(1)):
-                pending += map(xxhash.xxh3_64_intdigest, _keys(text, min_chars))
-                if len(pending) >= _FLUSH:
-                    yield flush()
-        if pending:
-            yield flush()
-
-    return build
-
-
-def _merge_filters(bits: int):
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        filters: dict[int, tuple[np.ndarray, np.ndarray]] = {}
-        for batch in batches:
-            for part, new, repeated in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                if part not in filters:
-                    filters[part] = tuple(np.zeros(bits // _PARTS, bool) for _ in range(2))
-                once, again = filters[part]
-                places = np.frombuffer(new, "<u4")
-                again[places[once[places]]] = True
-                again[np.frombuffer(repeated, "<u4")] = True
-                once[places] = True
-        for part, (_, again) in filters.items():
-            yield pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([np.packbits(again).tobytes()], pa.binary())], ["part", "again"])
-
-    return merge
-
-
-def _seen_again(rows: DataFrame, min_chars: int, bits: int) -> Broadcast:
-    """The filter of line hashes seen in two documents or more, broadcast."""
-    seen = (
-        rows.mapInArrow(_line_hashes(min_chars, bits), "part int, once binary, again binary")
-        .repartition(_PARTS, "part")
-        .mapInArrow(_merge_filters(bits), "part int, again binary")
-    )
-    merged = np.zeros(bits // 8, np.uint8)
-    size = bits // 8 // _PARTS
-    for row in seen.toLocalIterator():
-        merged[row.part * size : (row.part + 1) * size] = np.frombuffer(row.again, np.uint8)
-    return rows.sparkSession.sparkContext.broadcast(merged)
+def _hashes(keys: Collection[bytes]) -> np.ndarray:
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, keys), np.uint64, len(keys))
 
 
-def _suspects(seen_again: Broadcast, min_chars: int, bits: int):
+def _suspects(repeated: SeenAgain, min_chars: int):
     def suspects(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        filled, size = seen_again.value, bits // _PARTS
         for batch in batches:
             ids, keys = [], []
             for doc_id, text in zip(batch.column(0).to_pylist(), utf8(batch.column(1)), strict=True):
-                own = list(_keys(text, min_chars))
+                own = _keys(text, min_chars)
                 ids += [doc_id] * len(own)
                 keys += own
-            if not keys:
-                continue
-            part, *places = _places(np.fromiter(map(xxhash.xxh3_64_intdigest, keys), np.uint64, len(keys)), bits)
-            held = np.ones(len(keys), bool)
-            for place in places:
-                at = part * size + place.astype(np.int64)
-                held &= (filled[at >> 3] >> (7 - (at & 7)).astype(np.uint8) & 1).astype(bool)
-            held = np.flatnonzero(held).tolist()
+            held = np.flatnonzero(repeated(_hashes(keys))).tolist()
             yield pa.RecordBatch.from_arrays(
                 [pa.array([ids[k] for k in held], pa.int64()), pa.array([xxhash.xxh3_128_digest(keys[k]) for k in held], pa.binary())],
                 ["doc_id", "line"],
@@ -155,8 +76,9 @@ def drop_shared_lines(docs: DataFrame, min_docs: int = 3, min_chars: int = 20, f
     named ``cleaned`` is replaced.
     """
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null and text is not null")
-    seen_again = _seen_again(rows, min_chars, filter_bits)
-    suspects = written(rows.mapInArrow(_suspects(seen_again, min_chars, filter_bits), "doc_id long, line binary"))
+    hashes_of = lambda batch: (_hashes(_keys(text, min_chars)) for text in utf8(batch.column(1)))
+    repeated = seen_again(rows, hashes_of, filter_bits)
+    suspects = written(rows.mapInArrow(_suspects(repeated, min_chars), "doc_id long, line binary"))
     shared = (
         suspects.groupBy("line").agg(F.count("*").alias("n_docs"), F.max("doc_id").alias("last_doc")).where(F.col("n_docs") >= min_docs)
     )
