@@ -14,6 +14,8 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketstar.llm.text import bound
+
 SHINGLE = 5
 #: At a similarity of 0.8, fingerprints differ in 10 of 64 bits on average, with
 #: a standard deviation of 3; one pair in a million differs in more than 23.
@@ -32,11 +34,11 @@ def _shingles(words: Column) -> Column:
     ).otherwise(F.array().cast("array<bigint>"))
 
 
-def _with_shingles(rows: DataFrame) -> DataFrame:
+def _text_shingles(text: Column) -> Column:
     """Words are runs of letters and digits in lower case: punctuation, quotes
     and symbols around a passage don't hide it."""
-    words = F.array_remove(F.split(F.lower(F.coalesce("text", F.lit(""))), r"[^\p{L}\p{M}\p{N}]+"), "")
-    return rows.withColumn("words", words).withColumn("shingles", _shingles(F.col("words"))).drop("words", "text")
+    words = F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{M}\p{N}]+"), "")
+    return bound(words, _shingles)
 
 
 def fingerprint(shingles: Column) -> Column:
@@ -91,15 +93,19 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least: float = 0.8) -> Dat
     under five words, match nothing.  Repeated rows are found once; other
     columns are ignored.
     """
-    items = _with_shingles(benchmark.select("item_id", "text")).where(F.size("shingles") > 0).withColumn("size", F.size("shingles")).cache()
+    items = benchmark.select("item_id", _text_shingles(F.col("text")).alias("shingles")).where(F.size("shingles") > 0)
+    items = items.withColumn("size", F.size("shingles")).cache()
     n_shingles, longest = items.agg(F.coalesce(F.sum("size"), F.lit(0)), F.coalesce(F.max("size"), F.lit(1))).first()
     may_match = _may_match(items, n_shingles)
 
-    rows = _with_shingles(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")).where(F.size("shingles") > 0)
-    places = F.filter(F.sequence(F.lit(0), F.size("shingles") - 1), lambda i: may_match(F.get("shingles", i)))
-    around = lambda i: F.slice("shingles", F.greatest(F.lit(1), i + 2 - longest), 2 * longest)
-    found = rows.select("doc_id", F.explode(F.transform(places, lambda i: F.struct(i.alias("place"), F.get("shingles", i).alias("h"), around(i).alias("near")))).alias("x"))
-    found = found.select("doc_id", "x.*")
+    def candidates(shingles: Column) -> Column:
+        """Places of shingles that an item may hold, with an item's length around each."""
+        places = F.filter(F.sequence(F.lit(0), F.size(shingles) - 1), lambda i: may_match(F.get(shingles, i)))
+        near = lambda i: F.slice(shingles, F.greatest(F.lit(1), i + 2 - longest), 2 * longest)
+        found = F.transform(places, lambda i: F.struct(i.alias("place"), F.get(shingles, i).alias("h"), near(i).alias("near")))
+        return F.when(F.size(shingles) > 0, found)
+
+    found = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.inline(bound(_text_shingles(F.col("text")), candidates)))
 
     parts = items.select("size", F.posexplode("shingles").alias("item_place", "h")).distinct()
     start = F.greatest(F.lit(0), F.col("place") - F.col("item_place"))

@@ -13,6 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketstar.llm.text import bound
+
 #: Kinds in the order in which spans at one place are listed.
 ASSIGN = r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 ACCESS = r"AKIA[A-Z0-9]{14,}"  # 18 characters or more
@@ -39,16 +41,22 @@ def _matches(text: Column, pattern: str) -> Column:
     ``split`` gives what lies between the matches, so that their lengths add up
     to the places.
     """
-    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    between = F.split(text, pattern, -1)
-    start = lambda acc, i: acc["at"] + F.length(F.get(between, i))
-    step = lambda acc, i: F.struct(
-        (start(acc, i) + F.length(F.get(found, i))).alias("at"),
-        F.concat(acc["spans"], F.array(F.struct(start(acc, i).alias("start"), (start(acc, i) + F.length(F.get(found, i))).alias("end"), F.get(found, i).alias("found")))).alias("spans"),
-    )
     none = F.array().cast("array<struct<start:int,end:int,found:string>>")
-    spans = F.aggregate(F.sequence(F.lit(0), F.size(found) - 1), F.struct(F.lit(0).alias("at"), none.alias("spans")), step, lambda acc: acc["spans"])
-    return F.when(text.rlike(pattern), spans).otherwise(none)
+
+    def spans(x: Column) -> Column:
+        found, between = x["found"], x["between"]
+
+        def step(acc: Column, i: Column) -> Column:
+            start = acc["at"] + F.length(F.get(between, i))
+            end = start + F.length(F.get(found, i))
+            span = F.struct(start.alias("start"), end.alias("end"), F.get(found, i).alias("found"))
+            return F.struct(end.alias("at"), F.concat(acc["spans"], F.array(span)).alias("spans"))
+
+        nothing = F.struct(F.lit(0).alias("at"), none.alias("spans"))
+        return F.aggregate(F.sequence(F.lit(0), F.size(found) - 1), nothing, step, lambda acc: acc["spans"])
+
+    parts = F.struct(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("found"), F.split(text, pattern, -1).alias("between"))
+    return F.when(text.rlike(pattern), bound(parts, spans)).otherwise(none)
 
 
 def _value(found: Column) -> Column:

@@ -7,6 +7,8 @@ feed and carriage return; only A-Z are lower-cased.  ``bytes.split``,
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,6 +29,12 @@ def id_remainder(column: str, divisor: int) -> Column:
     return F.crc32(F.coalesce(F.col(column).cast("string"), F.lit("")).cast("binary")) % divisor
 
 
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once for each row, although ``use``
+    may refer to it many times or for every element of an array."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def written(frame: DataFrame) -> DataFrame:
     """The frame's rows written once to the shared checkpoint folder, so that
     several readers do not compute it again and lost executors do not matter."""
