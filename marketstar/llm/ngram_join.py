@@ -2,7 +2,7 @@
 
 Similar sets must share something in their prefixes, the first tokens in an
 order that all documents have in common: tokens that few documents hold come
-first.  A rare token is a signature on its own; frequent ones, which copies and
+first, as far as the tasks that count them can tell.  A rare token is a signature on its own; frequent ones, which copies and
 common passages are full of, only count as pairs within small token classes,
 for which the prefix is extended.  Documents that share a signature are
 candidates, and comparing their whole sets decides.
@@ -31,53 +31,96 @@ from marketstar.llm.text import utf8, written
 
 #: Bits of the table that tells frequent tokens; tokens that share a bit share a class.
 CLASS_BITS = 1 << 24
-_GATHERED = 1 << 21
+#: Bytes of text that are hashed at a time, and tokens gathered before they are counted.
+_SLICE, _GATHERED = 1 << 20, 1 << 21
 #: Sizes of 16 shingles and more use pairs; classes hold about four tokens of a prefix.
 _PAIRS_FROM, _CLASS_SHARE = 4, 20
 _U = np.uint64
 
 
-class _WordHashes(dict):
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= 300_000:
-            self.clear()
-        found = self[word] = xxhash.xxh3_64_intdigest(word)
-        return found
-
-
 def _mixed(x: np.ndarray) -> np.ndarray:
     x = (x ^ (x >> _U(32))) * _U(0xD6E8FEB86659FD93)
     return x ^ (x >> _U(32))
 
 
-def shingles(text: bytes, size: int, hashes: dict[bytes, int]) -> np.ndarray:
-    """Sorted distinct hashes of all runs of ``size`` words, or of the whole text
-    if it has fewer."""
-    words = text.lower().split()
-    h = np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words))
-    size = min(size, len(words))
-    if not size:
-        return h
-    runs = np.full(len(h) - size + 1, size, np.uint64)
-    for k in range(size):
-        runs = runs * _U(0x9E3779B97F4A7C15) + h[k : len(h) - size + 1 + k]
-    return np.unique(_mixed(runs))
+class _Powers:
+    """Powers of an odd number and of its inverse, modulo 2 to the 64th."""
+
+    def __init__(self) -> None:
+        self.up = self.down = np.ones(0, np.uint64)
+
+    def upto(self, n: int) -> tuple[np.ndarray, np.ndarray]:
+        if n > len(self.up):
+            self.up, self.down = (np.multiply.accumulate(np.concatenate([[_U(1)], np.full(n - 1, x, np.uint64)])) for x in (_STEP, _BACK))
+        return self.up, self.down
+
+
+_STEP = 0x9E3779B97F4A7C15
+_BACK = pow(_STEP, -1, 1 << 64)
+_POWERS = _Powers()
+_BYTES = np.arange(256)
+_IS_SPACE = (_BYTES == 0x20) | (_BYTES >= 0x09) & (_BYTES <= 0x0D)
+_LOWERED = np.where((_BYTES >= 0x41) & (_BYTES <= 0x5A), _BYTES + 0x20, _BYTES).astype(np.uint64) + _U(1)
+
+
+def word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all lower-cased words of the texts, and the number of words of each.
+
+    A word's hash is a polynomial of its bytes; differences of running sums
+    give those of all words at once.
+    """
+    raw = np.frombuffer(b"\n" + b"\n".join(texts) + b"\n", np.uint8)
+    space = _IS_SPACE[raw]
+    edges = np.flatnonzero(space[1:] != space[:-1]) + 1
+    starts, ends = edges[::2], edges[1::2]
+    up, down = _POWERS.upto(len(raw))
+    sums = np.cumsum(_LOWERED[raw] * up[: len(raw)])
+    hashes = _mixed((sums[ends - 1] - sums[starts - 1]) * down[starts])
+    stops = np.cumsum(np.fromiter(map(len, texts), np.int64, len(texts)) + 1)
+    return hashes, np.diff(np.searchsorted(starts, stops), prepend=0)
+
+
+def shingle_sets(texts: list[bytes], size: int) -> Iterator[np.ndarray]:
+    """For each text the sorted distinct hashes of all runs of ``size`` words, or of
+    the whole text if it has fewer."""
+    start = 0
+    while start < len(texts):
+        stop, held = start, 0
+        while stop < len(texts) and held < _SLICE:
+            held += len(texts[stop])
+            stop += 1
+        hashes, counts = word_hashes(texts[start:stop])
+        runs = np.zeros(len(hashes), np.uint64)
+        for k in range(size):
+            runs[: len(hashes) - k] = runs[: len(hashes) - k] * _U(_STEP) + hashes[k:]
+        runs = _mixed(runs)
+        for first, n in zip((np.cumsum(counts) - counts).tolist(), counts.tolist(), strict=True):
+            if n >= size:
+                own = np.sort(runs[first : first + n - size + 1])
+                yield own[np.concatenate([[True], own[1:] != own[:-1]])]
+            elif n:
+                yield np.array([xxhash.xxh3_64_intdigest(hashes[first : first + n].tobytes())], np.uint64)
+            else:
+                yield hashes[:0]
+        start = stop
 
 
 def _least_shared(n: int, percent: int) -> int:
     return -(-percent * n // 100)
 
 
-def signatures(own: np.ndarray, frequent: np.ndarray, percent: int) -> np.ndarray:
+def signatures(own: np.ndarray, shared: np.ndarray, frequent: np.ndarray, percent: int) -> np.ndarray:
     """What a set is looked up by: similar sets have at least one in common.
 
+    Tokens not known to be ``shared`` come first, ``frequent`` ones last.
+
     A similar set lacks at most ``slack`` of these tokens.  Among any ``slack + 1``
     tokens one is shared; in a class where two must be shared, one more token
     is needed.  Classes depend on the set's size, so that a set takes part in the
     size range of every larger partner too.
     """
     slack = len(own) - _least_shared(len(own), percent)
-    rare = own[~frequent]
+    rare = np.concatenate([own[~shared & ~frequent], own[shared & ~frequent]])
     if len(rare) > slack:
         return rare[: slack + 1]
     rest, need, out = own[frequent], slack + 1 - len(rare), [rare]
@@ -105,7 +148,7 @@ def _profiles(size: int):
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ["doc_id", "set_id", "n_shingles", "token", "n_docs"]
-        hashes, pending, held = _WordHashes(), [], 0
+        pending, held = [], 0
 
         def repeated() -> pa.RecordBatch:
             tokens, counts = np.unique(np.concatenate(pending), return_counts=True)
@@ -115,8 +158,7 @@ def _profiles(size: int):
 
         for batch in batches:
             ids, sizes = [], []
-            for text in utf8(batch.column(1)):
-                own = shingles(text, size, hashes)
+            for own in shingle_sets(utf8(batch.column(1)), size):
                 ids.append(xxhash.xxh3_64_intdigest(own.tobytes()) >> 1 if len(own) else None)
                 sizes.append(len(own))
                 pending.append(own)
@@ -144,22 +186,17 @@ def _frequent_tokens(profiles: DataFrame, bits: int) -> Broadcast:
 
 
 class _Signer:
-    """Set id, size and signatures of each text."""
-
-    def __init__(self, frequent: Broadcast, bits: int, size: int, percent: int) -> None:
-        self.frequent, self.bits, self.size, self.percent = frequent, bits, size, percent
-        self.hashes, self.table = _WordHashes(), None
+    """Set and signatures of each text."""
 
-    def __getstate__(self) -> dict:
-        return self.__dict__ | {"hashes": _WordHashes(), "table": None}
+    def __init__(self, shared: SeenAgain, frequent: Broadcast, bits: int, size: int, percent: int) -> None:
+        self.shared, self.frequent, self.bits, self.size, self.percent = shared, frequent, bits, size, percent
 
     def __call__(self, batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        if self.table is None:
-            self.table = np.unpackbits(self.frequent.value).astype(bool)
-        for text in utf8(batch.column(1)):
-            own = shingles(text, self.size, self.hashes)
+        for own in shingle_sets(utf8(batch.column(1)), self.size):
             if len(own):
-                yield own, signatures(own, self.table[(own % _U(self.bits)).astype(np.int64)], self.percent)
+                at = (own % _U(self.bits)).astype(np.int64)
+                frequent = (self.frequent.value[at >> 3] >> (7 - (at & 7)).astype(np.uint8) & 1).astype(bool)
+                yield own, signatures(own, self.shared(own), frequent, self.percent)
 
     def signatures_alone(self, batch: pa.RecordBatch) -> Iterator[np.ndarray]:
         return (found for _, found in self(batch))
@@ -202,25 +239,32 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").where(_similar("a_tokens", "b_tokens", F.lit(percent))).select("a", "b")
 
 
+def _all_of(column: DataFrame) -> SeenAgain:
+    """A filter that holds every value of a column of longs."""
+    # Each value goes in twice, and so has been seen again.
+    return seen_again(column, lambda batch: iter([np.repeat(_mixed(batch.column(0).to_numpy().view(np.uint64)), 2)]))
+
+
 def _sets(rows: DataFrame, members: DataFrame, size: int) -> DataFrame:
-    """The whole sets of ``members`` (``doc_id``, ``set_id``)."""
-    # Every id goes in twice, so that the filter of repeated hashes holds them all.
-    wanted = seen_again(members.select("doc_id"), lambda batch: iter([np.repeat(_mixed(batch.column(0).to_numpy().view(np.uint64)), 2)]))
+    """The whole sets of the documents ``members`` (``doc_id``), and of a few others."""
+    wanted = _all_of(members.select("doc_id"))
 
     def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = _WordHashes()
         for batch in batches:
             batch = batch.filter(pa.array(wanted(_mixed(batch.column(0).to_numpy().view(np.uint64)))))
-            sets = [shingles(text, size, hashes).tobytes() for text in utf8(batch.column(1))]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.binary())], ["doc_id", "tokens"])
+            sets = [own.tobytes() for own in shingle_sets(utf8(batch.column(1)), size)]
+            ids = [xxhash.xxh3_64_intdigest(own) >> 1 for own in sets]
+            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(sets, pa.binary())], ["set_id", "tokens"])
 
-    found = rows.where("doc_id is not null").mapInArrow(tokens, "doc_id long, tokens binary")
-    return found.join(members, "doc_id").select("set_id", "tokens").dropDuplicates(["set_id"])
+    return rows.where("doc_id is not null").mapInArrow(tokens, "set_id long, tokens binary")
 
 
 def _links(rows: DataFrame, profiles: DataFrame, size: int, percent: int, class_bits: int) -> DataFrame:
     """Links between sets that connect all similar ones."""
-    signer = _Signer(_frequent_tokens(profiles, class_bits), class_bits, size, percent)
+    shared_tokens = seen_again(
+        profiles.where("token is not null").select("token"), lambda batch: iter([np.repeat(batch.column(0).to_numpy().view(np.uint64), 2)])
+    )
+    signer = _Signer(shared_tokens, _frequent_tokens(profiles, class_bits), class_bits, size, percent)
     repeated = seen_again(rows, signer.signatures_alone)
     signed = written(rows.mapInArrow(_shared_signatures(signer, repeated), "signature long, set_id long, n long").distinct())
     hubs = signed.groupBy("signature").agg(F.min(F.struct("set_id", "n")).alias("hub"), F.max("set_id").alias("last")).where(F.col("hub.set_id") < F.col("last"))
