@@ -16,8 +16,9 @@ import pyarrow as pa
 from pyspark.broadcast import Broadcast
 from pyspark.sql import DataFrame
 
-#: Bits of each filter: 32 MB.
+#: Bits of each filter, at most: 32 MB.
 FILTER_BITS = 1 << 28
+_LEAST_BITS = 1 << 12
 _PARTS = 64
 _FLUSH = 1 << 21
 
@@ -98,4 +99,8 @@ def seen_again(rows: DataFrame, hashes_of: Callable[[pa.RecordBatch], Iterator[n
     size = bits // 8 // _PARTS
     for row in parts.toLocalIterator():
         merged[row.part * size : (row.part + 1) * size] = np.frombuffer(row.again, np.uint8)
+    # Halves of a sparse filter fit into one, as if it had been built that size.
+    while bits > _LEAST_BITS and 64 * int(np.bitwise_count(merged).sum()) < bits:
+        halves = merged.reshape(_PARTS, 2, -1)
+        merged, bits = (halves[:, 0] | halves[:, 1]).ravel(), bits // 2
     return SeenAgain(rows.sparkSession.sparkContext.broadcast(merged), bits)
