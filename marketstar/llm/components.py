@@ -16,7 +16,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     component's own, which halves long chains; rounds are written out, and end
     when nothing changes.
     """
-    edges = written(links.select("a", "b").unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct())
+    both_ways = F.inline(F.array(F.struct(F.col("a").alias("a"), F.col("b").alias("b")), F.struct(F.col("b").alias("a"), F.col("a").alias("b"))))
+    edges = written(links.select(both_ways).distinct())
     found = edges.groupBy(F.col("a").alias("node")).agg(F.least(F.first("a"), F.min("b")).alias("component"))
     while True:
         found = written(found)
