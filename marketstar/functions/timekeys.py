@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 ColumnOrName = Column | str
 
 # Accepted timestamp text: exactly yyyy-MM-dd HH:mm:ss.
-TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 # Season of each calendar month (northern meteorological seasons).
 SEASONS: dict[int, str] = {
@@ -92,7 +92,8 @@ def integer_divide(a: ColumnOrName, b: ColumnOrName) -> Column:
     """Integer quotient truncated toward zero (SQL ``div``), exact for any
     ``bigint``; NULL when either side is NULL or the divisor is 0."""
     a, b = _c(a), _c(b)
-    quotient = a.cast("decimal(38,0)") / b.cast("decimal(38,0)")
+    # Decimal division rounds at its last place, so the remainder goes first.
+    quotient = (a.cast("decimal(38,0)") - a % b) / b.cast("decimal(38,0)")
     return F.when(b != 0, quotient.cast("long"))
 
 

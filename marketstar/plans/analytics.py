@@ -275,9 +275,9 @@ def approx_delivery_days_quantiles(ex: Extracts, accuracy: int = 10000) -> DataF
     merges summaries map-side; its rank error is at most n / ``accuracy``.
     """
     orders = ex.orders.distinct().filter(F.col("order_date").isNotNull() & F.col("delivered_date").isNotNull())
-    users = ex.users.select("user_name", "customer_state").distinct()
     days = F.datediff(F.to_date("delivered_date"), F.to_date("order_date"))
-    rows = orders.join(users, "user_name").select("customer_state", "order_id", days.alias("days")).distinct()
+    # An order counts once for each distinct address row of its buyer.
+    rows = orders.join(ex.users.distinct(), "user_name").select("customer_state", "order_id", days.alias("days"))
     # The exact distinct count and the quantile summaries are separate
     # aggregates: combined, Spark would expand every row once per distinct
     # aggregate and carry the summaries through both copies.

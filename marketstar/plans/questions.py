@@ -112,7 +112,7 @@ def late_delivery_count(w: Warehouse) -> DataFrame:
 def late_feedback_scores(w: Warehouse) -> DataFrame:
     """Late fact rows per feedback score; rows without feedback drop out and the
     NULL-score group counts 0 (non-null scores are counted)."""
-    joined = w.fact_orders.filter(late()).join(
+    joined = w.fact_orders.filter(late() & (F.col("feedback_fk") != 0)).join(
         w.dim_feedback, F.col("feedback_fk") == F.col("feedback_sk"), "inner"
     )
     return joined.groupBy("feedback_score").agg(F.count("feedback_score").alias("no_scores"))
@@ -188,7 +188,7 @@ def state_distribution(w: Warehouse) -> DataFrame:
 
 def late_feedback_distinct(w: Warehouse) -> DataFrame:
     """Distinct feedback ids per (non-null) score among late fact rows."""
-    joined = w.fact_orders.filter(late()).join(
+    joined = w.fact_orders.filter(late() & (F.col("feedback_fk") != 0)).join(
         w.dim_feedback, F.col("feedback_fk") == F.col("feedback_sk"), "inner"
     )
     return (

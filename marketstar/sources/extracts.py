@@ -53,16 +53,22 @@ def conform_to_schema(df: DataFrame, schema: T.StructType, from_text: bool = Fal
     )
 
 
-def read_extract(spark: SparkSession, source: str, name: str, fmt: str = "parquet") -> DataFrame:
+def read_extract(spark: SparkSession, source: str, name: str, fmt: str = "parquet", multi_line: bool = False) -> DataFrame:
     """Read one raw extract with its declared schema, bound by column name.
 
     ``fmt`` is ``parquet`` (default) or ``csv`` (header row, every value read as
-    text and then cast by name; no schema inference).
+    text and then cast by name; no schema inference).  Quoted CSV values may hold
+    commas and doubled quotes; a row with too few or too many values fails the
+    job.  ``multi_line`` also allows line breaks in quotes, at the price of one
+    task for each file.
     """
     schema = EXTRACTS[name]
     path = extract_path(source, name, fmt)
     if fmt == "csv":
-        raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
+        raw = (
+            spark.read.option("header", True).option("inferSchema", False).option("escape", '"')
+            .option("mode", "FAILFAST").option("columnPruning", False).option("multiLine", multi_line).csv(path)
+        )
         return conform_to_schema(raw, schema, from_text=True)
     return conform_to_schema(spark.read.format(fmt).load(path), schema)
 

@@ -38,11 +38,10 @@ def test_delivery_day_quantiles_within_rank_bound(spark, source):
     ex = Extracts(spark, source)
     got = {r.customer_state: r for r in A.approx_delivery_days_quantiles(ex).collect()}
     orders = ex.orders.distinct().filter(F.col("order_date").isNotNull() & F.col("delivered_date").isNotNull())
-    users = ex.users.select("user_name", "customer_state").distinct()
-    rows = orders.join(users, "user_name").select(
+    rows = orders.join(ex.users.distinct(), "user_name").select(
         "customer_state", "order_id",
         F.datediff(F.to_date("delivered_date"), F.to_date("order_date")).alias("days"),
-    ).distinct().collect()
+    ).collect()
     values, ids = defaultdict(list), defaultdict(set)
     for r in rows:
         values[r.customer_state].append(r.days)
