@@ -204,11 +204,16 @@ class _Signer:
 
 def _shared_signatures(signer: _Signer, repeated: SeenAgain):
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()  # of the copies in a task, one will do
         for batch in batches:
             ids, sizes, found = [], [], [np.zeros(0, np.uint64)]
             for own, signed in signer(batch):
+                set_id = xxhash.xxh3_64_intdigest(own.tobytes()) >> 1
+                if set_id in seen:
+                    continue
+                seen.add(set_id)
                 found.append(signed[repeated(signed)])
-                ids.append(xxhash.xxh3_64_intdigest(own.tobytes()) >> 1)
+                ids.append(set_id)
                 sizes.append(len(own))
             times = list(map(len, found[1:]))
             columns = [np.concatenate(found).view(np.int64), np.repeat(np.array(ids, np.int64), times), np.repeat(np.array(sizes, np.int64), times)]
@@ -217,10 +222,22 @@ def _shared_signatures(signer: _Signer, repeated: SeenAgain):
     return sign
 
 
+def _packed(tokens: np.ndarray) -> bytes:
+    """The upper 40 bits of each token, which is enough to tell those of two
+    texts apart."""
+    return tokens.astype("<u8").view(np.uint8).reshape(-1, 8)[:, 3:].tobytes()
+
+
+def _unpacked(tokens: bytes) -> np.ndarray:
+    wide = np.zeros((len(tokens) // 5, 8), np.uint8)
+    wide[:, 3:] = np.frombuffer(tokens, np.uint8).reshape(-1, 5)
+    return wide.view("<u8").ravel()
+
+
 @F.pandas_udf(BooleanType())
 def _similar(a: pd.Series, b: pd.Series, percent: pd.Series) -> pd.Series:
     def similar(x: bytes, y: bytes, least: int) -> bool:
-        x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
+        x, y = _unpacked(x), _unpacked(y)
         both = np.concatenate([x, y])
         both.sort()
         shared = int((both[1:] == both[:-1]).sum())
@@ -233,8 +250,10 @@ def _sizes_fit(n: Column, other: Column, percent: int) -> Column:
     return 100 * F.least(n, other) >= percent * F.greatest(n, other)
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _verified(pairs: DataFrame, rows: DataFrame, firsts: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs (``a``, ``b``) whose sets are similar."""
+    involved = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
+    sets = written(_sets(rows, firsts.join(involved, "set_id"), size))
     left, right = (sets.select(F.col("set_id").alias(k), F.col("tokens").alias(f"{k}_tokens")) for k in "ab")
     return pairs.join(left, "a").join(right, "b").where(_similar("a_tokens", "b_tokens", F.lit(percent))).select("a", "b")
 
@@ -252,9 +271,9 @@ def _sets(rows: DataFrame, members: DataFrame, size: int) -> DataFrame:
     def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             batch = batch.filter(pa.array(wanted(_mixed(batch.column(0).to_numpy().view(np.uint64)))))
-            sets = [own.tobytes() for own in shingle_sets(utf8(batch.column(1)), size)]
-            ids = [xxhash.xxh3_64_intdigest(own) >> 1 for own in sets]
-            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(sets, pa.binary())], ["set_id", "tokens"])
+            sets = list(shingle_sets(utf8(batch.column(1)), size))
+            ids = [xxhash.xxh3_64_intdigest(own.tobytes()) >> 1 for own in sets]
+            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(map(_packed, sets), pa.binary())], ["set_id", "tokens"])
 
     return rows.where("doc_id is not null").mapInArrow(tokens, "set_id long, tokens binary")
 
@@ -266,7 +285,7 @@ def _links(rows: DataFrame, profiles: DataFrame, size: int, percent: int, class_
     )
     signer = _Signer(shared_tokens, _frequent_tokens(profiles, class_bits), class_bits, size, percent)
     repeated = seen_again(rows, signer.signatures_alone)
-    signed = written(rows.mapInArrow(_shared_signatures(signer, repeated), "signature long, set_id long, n long").distinct())
+    signed = written(rows.mapInArrow(_shared_signatures(signer, repeated), "signature long, set_id long, n long"))
     hubs = signed.groupBy("signature").agg(F.min(F.struct("set_id", "n")).alias("hub"), F.max("set_id").alias("last")).where(F.col("hub.set_id") < F.col("last"))
     shared = written(signed.join(hubs, "signature").select("signature", "set_id", "n", "hub"))
 
@@ -274,10 +293,8 @@ def _links(rows: DataFrame, profiles: DataFrame, size: int, percent: int, class_
         shared.where((F.col("set_id") != F.col("hub.set_id")) & _sizes_fit(F.col("n"), F.col("hub.n"), percent))
         .select(F.col("hub.set_id").alias("a"), F.col("set_id").alias("b")).distinct()
     )
-    members = profiles.where("set_id is not null and doc_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
-    members = written(members.join(shared.select("set_id").distinct(), "set_id"))
-    sets = written(_sets(rows, members, size))
-    links = written(_verified(first, sets, percent))
+    firsts = profiles.where("set_id is not null and doc_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
+    links = written(_verified(first, rows, firsts, size, percent))
 
     groups = connected_components(links)
     placed = shared.join(groups, shared["set_id"] == groups["node"], "left").select("signature", "set_id", "n", F.coalesce("component", "set_id").alias("component"))
@@ -285,13 +302,13 @@ def _links(rows: DataFrame, profiles: DataFrame, size: int, percent: int, class_
     apart = parts.groupBy("signature").agg(F.max(F.struct("size", "component"))["component"].alias("main"), F.count("*").alias("parts")).where("parts > 1")
     mixed = written(placed.join(apart.drop("parts"), "signature"))
     others = mixed.select("signature", *(F.col(c).alias(f"other_{c}") for c in ("set_id", "n", "component")))
-    second = (
+    second = written(
         mixed.where("component != main").join(others, "signature")
         .where((F.col("component") != F.col("other_component")) & _sizes_fit(F.col("n"), F.col("other_n"), percent))
         .select(F.least("set_id", "other_set_id").alias("a"), F.greatest("set_id", "other_set_id").alias("b")).distinct()
         .join(first, ["a", "b"], "left_anti")
     )
-    return links.unionByName(_verified(second, sets, percent))
+    return links.unionByName(_verified(second, rows, firsts, size, percent))
 
 
 def link_documents(docs: DataFrame, size: int = 4, percent: int = 85, class_bits: int = CLASS_BITS) -> DataFrame:

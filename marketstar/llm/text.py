@@ -7,6 +7,7 @@ feed and carriage return; only A-Z are lower-cased.  ``bytes.split``,
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 import pyarrow as pa
@@ -36,7 +37,9 @@ def bound(value: Column, use: Callable[[Column], Column]) -> Column:
 
 
 def written(frame: DataFrame) -> DataFrame:
-    """The frame's rows written once to the shared checkpoint folder, so that
-    several readers do not compute it again and lost executors do not matter."""
-    ensure_checkpoint_dir(frame.sparkSession)
-    return frame.checkpoint(eager=True)
+    """The frame's rows as a table written once to the shared checkpoint folder, so
+    that several readers do not compute them again and lost executors do not
+    matter.  Parquet takes a fraction of what checkpointed rows take."""
+    path = f"{ensure_checkpoint_dir(frame.sparkSession)}/tables/{uuid.uuid4().hex}"
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
