@@ -99,10 +99,15 @@ def _ratios(secrets: DataFrame, ordinary: DataFrame, smoothing: float) -> list[f
 
 def labelled_samples(docs: DataFrame, settings: MarkovSettings) -> tuple[DataFrame, DataFrame]:
     """Secrets that the patterns find, and the other words of some documents."""
-    order = (F.xxhash64("text"), F.col("text"))
-    rows = docs.where(F.col("text").rlike(f"{ASSIGN}|{ACCESS}")).orderBy(*order).limit(settings.secrets)
+
+    def drawn(rows: DataFrame, n: int) -> DataFrame:
+        # Only ids are sorted; there are at most n, so small enough to broadcast.
+        ids = rows.select("doc_id").where("doc_id is not null").orderBy(F.xxhash64("doc_id"), "doc_id").limit(n).distinct()
+        return docs.join(F.broadcast(ids), "doc_id")
+
+    rows = drawn(docs.where(F.col("text").rlike(f"{ASSIGN}|{ACCESS}")), settings.secrets)
     spans = _with_base_spans(rows).select(F.explode(F.concat(F.transform("assign", lambda s: _value(s["found"])), F.transform("access", lambda s: s["found"]))).alias("string"))
-    words = docs.where("text is not null").orderBy(F.xxhash64("doc_id"), "doc_id").limit(settings.documents)
+    words = drawn(docs.where("text is not null"), settings.documents)
     plain = F.regexp_replace(F.regexp_replace("text", ASSIGN, " "), f"{ACCESS}|{HEX}", " ")
     ordinary = words.select(F.explode(F.regexp_extract_all(plain, F.lit(ORDINARY), F.lit(0))).alias("string"))
     return spans, ordinary
