@@ -20,7 +20,8 @@ from pyspark.sql import DataFrame
 FILTER_BITS = 1 << 28
 _LEAST_BITS = 1 << 12
 _PARTS = 64
-_FLUSH = 1 << 21
+#: Hashes that a task gathers before it turns them into bits; more would take more memory.
+_FLUSH = 1 << 19
 
 
 def _places(hashes: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
