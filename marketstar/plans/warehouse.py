@@ -29,9 +29,12 @@ from marketstar.plans.fact import fact_orders, fact_rows, fill_fact
 from marketstar.session import default_store
 from marketstar.sources.extracts import Extracts
 from marketstar.sources.schemas import LOAD_ORDER, MAX_TEXT_LENGTH, PRIMARY_KEYS, WAREHOUSE
-from marketstar.sources.store import TableEntry, WarehouseStore, fingerprint_files
+from marketstar.sources.store import StaleCommit, TableEntry, WarehouseStore, fingerprint_files
 
 MODES = ("overwrite", "append")
+#: Part of every run's id.  Raise it when the tables' content changes for the same
+#: extracts, so that tables of an older build are not taken for finished.
+BUILD = 2
 KEYED_TABLES = ["dim_feedback", "dim_seller", "dim_product", "dim_order_payment", "fact_orders"]
 
 
@@ -123,7 +126,8 @@ def create_star_schema(spark: SparkSession, store: str) -> WarehouseStore:
             df = generated.get(t, spark.createDataFrame([], WAREHOUSE[t]))
             path, n = ws.write_table(_conformed(df, t), t)
             entries[t] = TableEntry([path], n, n, n if t in PRIMARY_KEYS and t not in generated else 0)
-        ws.commit(_run_id("create", ws.root), "", "create", entries)
+        run_id = _run_id("create", ws.root)
+        ws.commit(run_id, run_id, "create", entries, base=0)
     return ws
 
 
@@ -135,6 +139,11 @@ def _source_fingerprint(spark: SparkSession, ex: Extracts) -> str:
     return fingerprint_files(spark, ex.input_files())
 
 
+def load_run_id(spark: SparkSession, ws: WarehouseStore, ex: Extracts, pairing: str = "item") -> str:
+    """What identifies the load of these input files by this build."""
+    return _run_id("overwrite", BUILD, _source_fingerprint(spark, ex), pairing, ws.root)
+
+
 def _conformed(df: DataFrame, table: str) -> DataFrame:
     schema = WAREHOUSE[table]
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema])
@@ -168,20 +177,19 @@ def load_warehouse(
 
 def _load(spark: SparkSession, ws: WarehouseStore, ex: Extracts, pairing: str = "item"):
     """Run (or finish, or re-publish) the overwrite load of ``ex``; returns its commit."""
-    fingerprint = _source_fingerprint(spark, ex)
-    run_id = _run_id("overwrite", fingerprint, pairing, ws.root)
-    commits = ws.commits()
-    if commits and commits[-1].run_id == run_id:
-        return commits[-1]
-    done = [c for c in commits if c.run_id == run_id]
+    run_id = load_run_id(spark, ws, ex, pairing)
+    newest = ws.latest()
+    if newest and newest.run_id == run_id:
+        return newest
+    done = ws.find_run(run_id)
     if done:
         # The same load finished before but later commits replaced it: its
         # table versions are immutable, so publishing them again suffices.
-        return ws.commit(run_id, fingerprint, "overwrite", done[-1].tables)
-    return _write_run(spark, ws, ex, run_id, fingerprint, pairing)
+        return ws.commit(run_id, run_id, "overwrite", done.tables)
+    return _write_run(spark, ws, ex, run_id, pairing)
 
 
-def _write_run(spark, ws: WarehouseStore, ex: Extracts, run_id: str, fingerprint: str, pairing: str):
+def _write_run(spark, ws: WarehouseStore, ex: Extracts, run_id: str, pairing: str):
     written = ws.journal(run_id)
     if any(t not in written for t in LOAD_ORDER):
         # Dimensions already written by an interrupted attempt are read back, so
@@ -223,7 +231,7 @@ def _write_run(spark, ws: WarehouseStore, ex: Extracts, run_id: str, fingerprint
         t: TableEntry([written[t][0]], written[t][1], written[t][1], written[t][1] if t in PRIMARY_KEYS else 0)
         for t in LOAD_ORDER + AUDIT_TABLES
     }
-    return ws.commit(run_id, fingerprint, "overwrite", entries)
+    return ws.commit(run_id, run_id, "overwrite", entries)
 
 
 AUDIT_TABLES = ["audit_order_dim_duplicates", "audit_fact_duplicates", "audit_primary_keys", "audit_foreign_keys"]
@@ -273,9 +281,21 @@ def append_load(
     from ``factid`` are skipped.  ``dim_date`` and ``dim_time`` stay as they
     are.  Returns ``table_name, rows_before, rows_added, rows_after``.
     Appending the same extract twice adds nothing the second time.
+
+    The audits are renewed: the key checks cover the merged tables, and the two
+    duplicate audits compare the rows that the later extract gives with those
+    added.  If another writer publishes meanwhile, the append starts again from
+    what it has published.
     """
     ws = WarehouseStore(spark, store or default_store(spark))
-    ex = Extracts(spark, source, fmt)
+    while True:
+        try:
+            return _append(spark, ws, Extracts(spark, source, fmt), source, fmt, pairing)
+        except StaleCommit:
+            continue
+
+
+def _append(spark: SparkSession, ws: WarehouseStore, ex: Extracts, source: str, fmt: str, pairing: str) -> DataFrame:
     fingerprint = _source_fingerprint(spark, ex)
     base = ws.latest()
     if base is None:
@@ -284,7 +304,7 @@ def append_load(
         rows = [(t, 0, loaded.tables[t].row_count, loaded.tables[t].row_count) for t in LOAD_ORDER]
         return spark.createDataFrame(rows, "table_name string, rows_before bigint, rows_added bigint, rows_after bigint")
 
-    run_id = _run_id("append", fingerprint, pairing, base.seq, ws.root)
+    run_id = _run_id("append", BUILD, fingerprint, pairing, base.seq, ws.root)
     done = ws.find_run(run_id)
     if done is None:
         written = ws.journal(run_id)
@@ -328,7 +348,11 @@ def append_load(
                                         maxima[t] + written[t][1])
             else:
                 entries[t] = TableEntry(prev.paths, prev.row_count, 0, prev.max_key)
-        done = ws.commit(run_id, fingerprint, "append", entries)
+        merged = Warehouse(**{t: spark.read.parquet(*entries[t].paths) for t in LOAD_ORDER})
+        for t, audit in load_audits(ex, merged, {t: entries[t].rows_added for t in LOAD_ORDER}).items():
+            path, n = ws.write_table(audit, t)
+            entries[t] = TableEntry([path], n, n)
+        done = ws.commit(run_id, base.origin, "append", entries, base=base.seq)
     rows = [
         (t, done.tables[t].row_count - done.tables[t].rows_added, done.tables[t].rows_added, done.tables[t].row_count)
         for t in LOAD_ORDER
@@ -337,10 +361,16 @@ def append_load(
 
 
 def ensure_warehouse(spark: SparkSession, source: str, store: str | None = None, fmt: str = "parquet") -> Warehouse:
-    """The warehouse loaded from ``source``; a load of the same input files that
-    is already published is reused, not repeated."""
+    """The warehouse loaded from ``source``, with what has been appended to it since.
+
+    Input files are only loaded if they never were; a finished load is read as it
+    is, and nothing is published."""
     ws = WarehouseStore(spark, store or _store_for(spark, source))
-    return Warehouse.from_store(ws, _load(spark, ws, Extracts(spark, source, fmt)))
+    ex = Extracts(spark, source, fmt)
+    run_id, newest = load_run_id(spark, ws, ex), ws.latest()
+    if newest and newest.origin == run_id:
+        return Warehouse.from_store(ws, newest)
+    return Warehouse.from_store(ws, ws.find_run(run_id) or _write_run(spark, ws, ex, run_id, "item"))
 
 
 def _store_for(spark: SparkSession, source: str) -> str:

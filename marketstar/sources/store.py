@@ -4,16 +4,17 @@ Layout under the store root::
 
     tables/<table>/<version>/part-*.parquet   table data, written once, never overwritten
     journal/<run>/<table>/part-*.json         a table of run <run> is completely written
-    commits/<seq>-<id>/part-*.json            one row per table: the files that make it up
+    staged/<id>/part-*.json                   a commit before it is published
+    commits/<seq>/part-*.json                 one row per table: the files that make it up
 
 A table becomes visible only when a commit names it, and a commit is one small
 JSON file, so a reader never sees a half-written table, and a load that stops
 half way leaves the previous warehouse as it was.  Appends add a new data
 folder to a table and commit the longer list; nothing is rewritten.
 
-The store uses only Spark's readers and writers, so it works on any file
-system Spark can write (local, HDFS, object stores).  Concurrent writers never
-corrupt it: the later commit wins, and each commit is complete on its own.
+A commit is published by renaming its folder to the next number, which fails if
+another writer has taken that number.  Concurrent writers are as safe as the
+file system's rename: atomic on HDFS, not on plain object stores.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ import hashlib
 import uuid
 from dataclasses import dataclass, field
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,14 +32,13 @@ from pyspark.sql import types as T
 _COMMIT_SCHEMA = T.StructType([
     T.StructField("seq", T.LongType()),
     T.StructField("run_id", T.StringType()),
-    T.StructField("fingerprint", T.StringType()),
+    T.StructField("origin", T.StringType()),
     T.StructField("mode", T.StringType()),
     T.StructField("table_name", T.StringType()),
     T.StructField("paths", T.ArrayType(T.StringType())),
     T.StructField("row_count", T.LongType()),
     T.StructField("rows_added", T.LongType()),
     T.StructField("max_key", T.LongType()),
-    T.StructField("commit_id", T.StringType()),
 ])
 _JOURNAL_SCHEMA = T.StructType([
     T.StructField("table_name", T.StringType()),
@@ -58,11 +59,16 @@ class TableEntry:
 class Commit:
     seq: int
     run_id: str
-    fingerprint: str
+    #: The run that the tables began with, before any appends.
+    origin: str
     mode: str
     tables: dict[str, TableEntry] = field(default_factory=dict)
 
 
+class StaleCommit(RuntimeError):
+    """Another writer has published since the commit that the tables build on."""
+
+
 class WarehouseStore:
     """Versioned, commit-published warehouse tables under one root folder."""
 
@@ -76,30 +82,31 @@ class WarehouseStore:
         except AnalysisException:
             return None
 
-    def commits(self) -> list[Commit]:
-        """Every complete commit, oldest first (one small read of the commit files)."""
-        rows = self._read_json(f"{self.root}/commits", _COMMIT_SCHEMA)
-        if rows is None:
-            return []
-        by_commit: dict[tuple[int, str], list] = {}
-        for r in rows.collect():
-            by_commit.setdefault((r.seq, r.commit_id or ""), []).append(r)
-        return [self._commit(by_commit[k]) for k in sorted(by_commit)]
-
     def latest(self) -> Commit | None:
-        """The newest complete commit, or None for an empty store."""
-        commits = self.commits()
-        return commits[-1] if commits else None
+        """The newest commit, or None for an empty store; only that one is read."""
+        path, files = self._files("commits")
+        if not files.exists(path):
+            return None
+        names = [status.getPath().getName() for status in files.listStatus(path)]
+        return self._commit(self._read_json(f"{self.root}/commits/{max(names)}", _COMMIT_SCHEMA).collect()) if names else None
 
     def find_run(self, run_id: str) -> Commit | None:
         """The newest commit a run published, if it completed."""
-        done = [c for c in self.commits() if c.run_id == run_id]
-        return done[-1] if done else None
+        rows = self._read_json(f"{self.root}/commits", _COMMIT_SCHEMA)
+        found = rows.where(F.col("run_id") == run_id).collect() if rows is not None else []
+        newest = max((r.seq for r in found), default=None)
+        return self._commit([r for r in found if r.seq == newest]) if found else None
+
+    def _files(self, name: str):
+        """A folder of the store as Hadoop's path, and its file system."""
+        sc = self.spark.sparkContext
+        path = sc._jvm.org.apache.hadoop.fs.Path(f"{self.root}/{name}")
+        return path, path.getFileSystem(sc._jsc.hadoopConfiguration())
 
     @staticmethod
     def _commit(rows) -> Commit:
         head = rows[0]
-        c = Commit(head.seq, head.run_id, head.fingerprint, head.mode)
+        c = Commit(head.seq, head.run_id, head.origin, head.mode)
         for r in rows:
             c.tables[r.table_name] = TableEntry(list(r.paths or []), r.row_count, r.rows_added or 0, r.max_key or 0)
         return c
@@ -136,19 +143,39 @@ class WarehouseStore:
             f"{self.root}/journal/{run_id}/{table}-{uuid.uuid4().hex}",
         )
 
-    def commit(self, run_id: str, fingerprint: str, mode: str, tables: dict[str, TableEntry]) -> Commit:
-        """Publish ``tables`` as the new state of the warehouse."""
-        prev = self.latest()
-        seq = (prev.seq if prev else 0) + 1
-        # A commit id of its own keeps two writers that race for the same
-        # sequence number from colliding; readers order by (seq, commit id).
-        commit_id = uuid.uuid4().hex
-        rows = [
-            (seq, run_id, fingerprint, mode, name, e.paths, e.row_count, e.rows_added, e.max_key, commit_id)
-            for name, e in tables.items()
-        ]
-        self._write_one(rows, _COMMIT_SCHEMA, f"{self.root}/commits/{seq:012d}-{commit_id}")
-        return Commit(seq, run_id, fingerprint, mode, dict(tables))
+    def commit(self, run_id: str, origin: str, mode: str, tables: dict[str, TableEntry], base: int | None = None) -> Commit:
+        """Publish ``tables`` as the new state of the warehouse.
+
+        ``base`` is the number of the commit that the tables build on (0: an empty
+        store).  If another commit has followed it, :class:`StaleCommit` is raised
+        and nothing is published.  Without ``base``, the tables replace
+        whatever is there.
+        """
+        while True:
+            prev = self.latest() if base is None else None
+            seq = (prev.seq if prev else base or 0) + 1
+            rows = [(seq, run_id, origin, mode, name, e.paths, e.row_count, e.rows_added, e.max_key) for name, e in tables.items()]
+            staged = f"staged/{uuid.uuid4().hex}"
+            self._write_one(rows, _COMMIT_SCHEMA, f"{self.root}/{staged}")
+            if self._renamed(staged, f"commits/{seq:012d}"):
+                return Commit(seq, run_id, origin, mode, dict(tables))
+            if base is not None:
+                raise StaleCommit(f"{self.root}: commit {seq} was published by another writer")
+
+    def _renamed(self, name: str, target: str) -> bool:
+        """Rename a folder unless the target exists, which the file system checks."""
+        (source, files), (goal, _) = self._files(name), self._files(target)
+        files.mkdirs(goal.getParent())
+        sc = self.spark.sparkContext
+        hadoop = sc._jvm.org.apache.hadoop.fs
+        context = hadoop.FileContext.getFileContext(files.getUri(), sc._jsc.hadoopConfiguration())
+        try:
+            context.rename(files.makeQualified(source), files.makeQualified(goal), sc._gateway.new_array(hadoop.Options.Rename, 0))
+        except Py4JJavaError as error:
+            if error.java_exception.getClass().getSimpleName() == "FileAlreadyExistsException":
+                return False
+            raise
+        return True
 
     def _write_one(self, rows: list[tuple], schema: T.StructType, path: str) -> None:
         # One small file per record: its final rename is the moment it appears.

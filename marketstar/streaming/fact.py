@@ -16,9 +16,10 @@ micro-batch, inside ``foreachBatch``:
    provisional rows written before a late row arrived are replaced;
 5. publishes all of it as one commit named after the batch id.
 
-Order-dimension and fact rows carry their order id and the batch that wrote
-them, and readers take each order's rows from its latest batch; once a table
-spans many data folders it is rewritten as its current rows.  A batch that
+Order-dimension and fact rows carry their order id and the number of the commit
+that published them, and readers take each order's rows from its latest commit,
+whichever stream wrote it.  ``StreamingFact.compact`` drops the rows that this
+leaves behind; it is a call of its own, so no batch pays for it.  A batch that
 is replayed after a failure finds its commit and does nothing, and a batch
 that failed half way left no commit, so restarts neither lose nor double
 rows.  Keys are unique but depend on arrival order; the rows they point at
@@ -39,13 +40,10 @@ from marketstar.plans.dimensions import order_payment_rows
 from marketstar.plans.fact import fact_rows, fill_fact
 from marketstar.session import default_store
 from marketstar.sources.schemas import EXTRACTS, FACT_COLUMNS, FEEDBACK_TIMESTAMPS, ORDER_MILESTONES, WAREHOUSE
-from marketstar.sources.store import TableEntry, WarehouseStore
+from marketstar.sources.store import StaleCommit, TableEntry, WarehouseStore
 from marketstar.streaming.reports import extract_stream
 
 VERSIONED = ("dim_order_payment", "fact_orders")
-# A versioned table is rewritten as its current rows once it spans this many
-# data folders, so reads do not slow down as batches accumulate.
-COMPACT_AFTER = 16
 KEYS = {"dim_feedback": "feedback_sk", "dim_seller": "seller_id_sk", "dim_product": "product_id_sk",
         "dim_order_payment": "order_id_sk", "fact_orders": "factid"}
 STATE_TABLES = [f"raw_{t}" for t in EXTRACTS] + list(KEYS)
@@ -87,7 +85,7 @@ class StreamingFact:
         return df.join(latest, ["order_id", "batch"], "left_semi")
 
     def fact(self) -> DataFrame:
-        """The maintained fact: each order's rows from its latest batch."""
+        """The maintained fact: each order's rows from its latest commit."""
         current = self._current(self.ws.latest(), "fact_orders")
         if current is None:
             return self.spark.createDataFrame([], WAREHOUSE["fact_orders"])
@@ -103,17 +101,17 @@ class StreamingFact:
     # -- one micro-batch -------------------------------------------------------
     def apply(self, batch: DataFrame, batch_id: int, query_id: str = "") -> None:
         run_id = f"{query_id}-batch-{batch_id}"
-        commits = self.ws.commits()
-        if any(c.run_id == run_id for c in commits):
-            return
-        base = commits[-1] if commits else None
         batch = batch.persist()
         try:
-            self._apply(batch, batch_id, run_id, base)
+            while self.ws.find_run(run_id) is None:
+                try:
+                    self._apply(batch, run_id, self.ws.latest())
+                except StaleCommit:
+                    continue
         finally:
             batch.unpersist()
 
-    def _apply(self, batch: DataFrame, batch_id: int, run_id: str, base) -> None:
+    def _apply(self, batch: DataFrame, run_id: str, base) -> None:
         counts = {r["table"]: r["count"] for r in batch.groupBy("table").count().collect()}
         new: dict[str, DataFrame] = {}
         added: dict[str, list[str]] = {}
@@ -151,13 +149,14 @@ class StreamingFact:
             .select("order_id"),
         ]).distinct().persist()
         try:
-            self._rebuild(batch_id, run_id, base, counts, new, added, orders, lines, feedback, users, payments,
+            self._rebuild(run_id, base, counts, new, added, orders, lines, feedback, users, payments,
                           affected)
         finally:
             affected.unpersist()
 
-    def _rebuild(self, batch_id, run_id, base, counts, new, added, orders, lines, feedback, users, payments,
+    def _rebuild(self, run_id, base, counts, new, added, orders, lines, feedback, users, payments,
                  affected) -> None:
+        before = base.seq if base else 0
         max_keys = {t: (base.tables[t].max_key if base and t in base.tables else 0) for t in KEYS}
 
         def next_key(name: str) -> int:
@@ -189,30 +188,36 @@ class StreamingFact:
         op_rows = order_payment_rows(for_affected(orders), users, for_affected(payments)).withColumn(
             "payment_value", truncate_to_int("payment_value"))
         op_new = keep("dim_order_payment", surrogate_keys(op_rows, "order_id_sk", next_key("dim_order_payment"))
-                      .withColumn("batch", F.lit(batch_id).cast("long")))
+                      .withColumn("batch", F.lit(before + 1).cast("long")))
         # Fact rows of the affected orders only look up those orders' rows.
         rows = fact_rows(for_affected(orders), for_affected(lines), for_affected(feedback),
                          dims["dim_feedback"], dims["dim_seller"], dims["dim_product"], op_new)
         filled = fill_fact(rows, keep=("order_id",))
         keyed = surrogate_keys(filled.select(*FACT_COLUMNS, "order_id"), "factid", next_key("fact_orders"))
-        keep("fact_orders", keyed.withColumn("batch", F.lit(batch_id).cast("long")))
+        keep("fact_orders", keyed.withColumn("batch", F.lit(before + 1).cast("long")))
 
         tables = {}
         for name in STATE_TABLES:
             prev = base.tables[name].paths if base and name in base.tables else []
             tables[name] = TableEntry(prev + added.get(name, []), 0, 0, max_keys.get(name, 0))
-        for name in VERSIONED:
-            if len(tables[name].paths) > COMPACT_AFTER:
-                tables[name] = self._compacted(name, tables[name])
-        self.ws.commit(run_id, "", "stream", tables)
-
-    def _compacted(self, name: str, entry: TableEntry) -> TableEntry:
-        """The current rows of a versioned table, written as one data folder.
-        Superseded versions are dropped from the table; keys do not change."""
-        df = self.spark.read.parquet(*entry.paths)
-        latest = df.groupBy("order_id").agg(F.max("batch").alias("batch"))
-        path, n = self.ws.write_table(df.join(latest, ["order_id", "batch"], "left_semi"), name)
-        return TableEntry([path], n, 0, entry.max_key)
+        self.ws.commit(run_id, "", "stream", tables, base=before)
+
+    def compact(self) -> None:
+        """Rewrite every table that spans several data folders as its current rows.
+
+        Run it now and then, apart from the stream.  Keys do not change.  If a
+        micro-batch is published meanwhile, ``StaleCommit`` is raised and the
+        tables stay as they are.
+        """
+        base = self.ws.latest()
+        if base is None:
+            return
+        tables = dict(base.tables)
+        for name, entry in base.tables.items():
+            if len(entry.paths) > 1:
+                path, n = self.ws.write_table(self._current(base, name), name)
+                tables[name] = TableEntry([path], n, 0, entry.max_key)
+        self.ws.commit(f"compact-{base.seq}", base.origin, "compact", tables, base=base.seq)
 
 
 def maintain_fact(

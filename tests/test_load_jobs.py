@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import copy
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from marketstar.plans import warehouse as WH
 from marketstar.sources.extracts import Extracts
 from marketstar.sources.schemas import LOAD_ORDER
-from marketstar.sources.store import WarehouseStore
+from marketstar.sources.store import StaleCommit, WarehouseStore
 
 from tests.micro import ROWS, write_extracts
 
@@ -79,8 +80,7 @@ def test_restart_after_interruption_ends_like_one_run(spark, scratch):
     store = str(scratch / f"store-{uuid.uuid4().hex[:8]}")
     ws = WarehouseStore(spark, store)
     ex = Extracts(spark, src)
-    fingerprint = WH._source_fingerprint(spark, ex)
-    run_id = WH._run_id("overwrite", fingerprint, "item", ws.root)
+    run_id = WH.load_run_id(spark, ws, ex)
     dims = WH.build_dimensions(spark, ex)
     for t in ["dim_date", "dim_feedback", "dim_seller"]:
         path, n = ws.write_table(WH._conformed(dims[t], t), t)
@@ -152,8 +152,6 @@ def test_load_publishes_its_audits(spark, scratch):
 
 
 def test_concurrent_loads_of_one_store_both_finish(spark, scratch):
-    from concurrent.futures import ThreadPoolExecutor
-
     src = folder(scratch, spark=spark)
     store = str(scratch / f"store-{uuid.uuid4().hex[:8]}")
     with ThreadPoolExecutor(max_workers=2) as pool:
@@ -175,3 +173,36 @@ def test_append_into_an_empty_star_schema_equals_a_load(spark, scratch):
     a, b = WarehouseStore(spark, empty), WarehouseStore(spark, loaded)
     for t in LOAD_ORDER:
         assert table_rows(a, t) == table_rows(b, t), t
+
+
+def with_sellers(*ids: str) -> dict[str, list[tuple]]:
+    return ROWS | {"shop_sellers": [(i, 900, "Port", "WEST") for i in ids]}
+
+
+def test_reading_after_an_append_keeps_it_and_its_audits(spark, scratch):
+    store = str(scratch / f"store-{uuid.uuid4().hex[:8]}")
+    first = folder(scratch, with_sellers("s1"), spark)
+    WH.load_warehouse(spark, first, store)
+    WH.append_load(spark, folder(scratch, with_sellers("s1", "s2"), spark), store)
+    ws = WarehouseStore(spark, store)
+    appended = ws.latest()
+    assert WH.ensure_warehouse(spark, first, store).dim_seller.count() == 2
+    assert ws.latest() == appended
+    assert {r.table_name for r in ws.read("audit_primary_keys").collect()} == set(LOAD_ORDER)
+    assert all(r.violations == 0 for r in ws.read("audit_primary_keys").collect())
+
+
+def test_a_commit_on_a_stale_base_is_refused_and_concurrent_appends_both_stay(spark, scratch):
+    store = str(scratch / f"store-{uuid.uuid4().hex[:8]}")
+    WH.load_warehouse(spark, folder(scratch, with_sellers("s1"), spark), store)
+    ws = WarehouseStore(spark, store)
+    sources = [folder(scratch, with_sellers("s1", i), spark) for i in ("s2", "s3")]
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        list(pool.map(lambda source: WH.append_load(spark, source, store).collect(), sources))
+    assert sorted(r[:2] for r in table_rows(ws, "dim_seller"))[0] == (1, "s1")
+    assert sorted(r[1] for r in table_rows(ws, "dim_seller")) == ["s1", "s2", "s3"]
+    assert len({r[0] for r in table_rows(ws, "dim_seller")}) == 3
+    newest = ws.latest()
+    with pytest.raises(StaleCommit):
+        ws.commit("late", "late", "append", newest.tables, base=newest.seq - 1)
+    assert ws.latest() == newest

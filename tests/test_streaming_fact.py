@@ -94,10 +94,20 @@ def test_streaming_fact_over_chunked_arrivals(spark, scratch, data_dir):
     assert resolved(state.fact(), dims) == resolved(w.fact_orders, {t: w.table(t) for t in dims})
 
 
-def test_compaction_keeps_the_current_rows(spark, scratch, monkeypatch):
-    from marketstar.streaming import fact as SF
+def test_lines_arriving_through_a_second_stream_replace_provisional_rows(spark, scratch):
+    root = str(scratch / f"two-{uuid.uuid4().hex[:6]}")
+    w = ensure_warehouse(spark, write_extracts(spark, scratch / f"whole-{uuid.uuid4().hex[:6]}"))
+    arrivals = [{k: v for k, v in ROWS.items() if k not in ("order_lines", "shop_users")}, {"shop_users": ROWS["shop_users"]}, {"order_lines": ROWS["order_lines"]}]
+    for i, stream in enumerate(("first", "first", "second")):
+        src = scratch / f"{stream}-{root[-6:]}"
+        for name, data in arrivals[i].items():
+            spark.createDataFrame(data, EXTRACTS[name]).coalesce(1).write.parquet(str(src / f"{name}-{i}.parquet"))
+        state = maintain_fact(spark, str(src), root, f"{src}-checkpoint")
+    dims = {t: state.dimension(t) for t in ("dim_order_payment", "dim_product", "dim_seller", "dim_feedback")}
+    assert resolved(state.fact(), dims) == resolved(w.fact_orders, {t: w.table(t) for t in dims})
+
 
-    monkeypatch.setattr(SF, "COMPACT_AFTER", 2)
+def test_compaction_keeps_the_current_rows(spark, scratch):
     src = scratch / f"compact-{uuid.uuid4().hex[:6]}"
     src.mkdir()
     root, checkpoint = str(scratch / f"cp-{uuid.uuid4().hex[:6]}"), str(scratch / f"cpk-{uuid.uuid4().hex[:6]}")
@@ -106,7 +116,8 @@ def test_compaction_keeps_the_current_rows(spark, scratch, monkeypatch):
             spark.createDataFrame(data, EXTRACTS[name]).coalesce(1).write.parquet(str(src / f"{name}-{i}.parquet"))
         maintain_fact(spark, str(src), root, checkpoint)
     state = StreamingFact(spark, root)
-    assert len(state.ws.latest().tables["fact_orders"].paths) <= 3
+    state.compact()
+    assert all(len(entry.paths) <= 1 for entry in state.ws.latest().tables.values())
     full = scratch / f"cfull-{uuid.uuid4().hex[:6]}"
     full.mkdir()
     rows = {k: list(v) for k, v in ROWS.items()}
