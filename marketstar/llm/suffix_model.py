@@ -1,11 +1,14 @@
 """Language model on a probabilistic suffix tree.
 
 The tree predicts the next byte of a text from the longest context it keeps.
-Contexts have up to ``depth`` bytes.  One is kept if it makes up at least
-``min_share`` of the corpus and its next-byte distribution diverges from that of
-the context one byte shorter; so the tree has at most depth / min_share states
-at any size of corpus and can be broadcast.  Distributions are smoothed with
-those of the shorter context.
+Contexts have up to ``depth`` bytes.  One is kept if it occurs at least
+``min_count`` times and its next-byte distribution diverges from that of the
+context one byte shorter, so the tree grows with the corpus.  Distributions are
+smoothed with those of the shorter context.
+
+Frequent contexts are broadcast.  All longer forms of a rare context are rare too,
+so the branch that starts at the shortest rare context is worked out in one place,
+and what it changes meets the texts in a join.
 
 Tokens are the lower-cased words of a text and one end.  For comparison, each
 text also gets the score of smoothed token frequencies.
@@ -36,7 +39,7 @@ _SLICE, _GATHERED = 1 << 21, 1 << 22
 @dataclass(frozen=True)
 class TreeSettings:
     depth: int = 5
-    min_share: float = 1e-6
+    min_count: int = 2
     divergence: float = 3.0  # nats over all occurrences of a context
     prior: float = 5.0  # weight of the shorter context, in occurrences
 
@@ -156,30 +159,30 @@ def _mask(n_bytes: int) -> int:
 
 @dataclass
 class SuffixTree:
-    """log10 probabilities of next bytes by depth of the context."""
+    """log10 probabilities of next bytes by depth of the context, for frequent contexts."""
 
-    depth: int
+    settings: TreeSettings
     single: np.ndarray  # by next byte, without context
     next: list[_Table] = field(default_factory=list)  # by context and next byte
-    shorter: list[_Table] = field(default_factory=list)  # weight of the shorter context, by context
+    shorter: list[_Table] = field(default_factory=list)  # weight of the shorter context, by context; 0 if not kept
 
     @classmethod
-    def learn(cls, counts: DataFrame, settings: TreeSettings) -> SuffixTree:
-        """Build the tree from ``count_contexts``; it collects only the contexts
-        that are frequent enough, at most 1 / min_share for each depth."""
+    def learn(cls, counts: DataFrame, settings: TreeSettings, common_share: float) -> SuffixTree:
+        """Build the tree from ``count_contexts``; it collects only contexts that make up
+        ``common_share`` of the corpus, at most 1 / common_share for each depth."""
         depth = settings.depth
         total = counts.agg(F.sum("n")).first()[0] or 0
         single = np.zeros(256)
         for row in counts.groupBy(F.col("code").bitwiseAND(255).alias("next")).agg(F.sum("n").alias("n")).collect():
             single[row.next] = row.n
         chance = (single + 0.5) / (single.sum() + 128)
-        tree = cls(depth, np.log10(chance))
+        tree = cls(settings, np.log10(chance))
         levels = F.explode(F.array(*(F.struct(F.lit(d).alias("depth"), F.col("code").bitwiseAND(_mask(d + 1)).alias("code")) for d in range(1, depth + 1))))
         grams = counts.select(levels.alias("x"), "n").groupBy("x.depth", "x.code").agg(F.sum("n").alias("n"))
         frequent = (
             grams.groupBy("depth", F.shiftright("code", 8).alias("context"))
             .agg(F.sum("n").alias("n"), F.collect_list(F.struct("code", "n")).alias("after"))
-            .where(F.col("n") >= max(2.0, settings.min_share * total))
+            .where(F.col("n") >= max(settings.min_count, common_share * total))
             .select("depth", F.inline("after"))
             .toArrow()
         )
@@ -208,40 +211,91 @@ class SuffixTree:
         for contexts, totals, kept, own_codes, chances, of in held:
             stay = kept[of]
             tree.next.append(_Table(own_codes[stay], np.log10(chances[stay])))
-            tree.shorter.append(_Table(contexts[kept], np.log10(settings.prior / (totals[kept] + settings.prior))))
+            tree.shorter.append(_Table(contexts, np.where(kept, np.log10(settings.prior / (totals + settings.prior)), 0)))
         return tree
 
-    def score(self, texts: list[list[bytes]]) -> np.ndarray:
-        """log10 probability of each text."""
-        stream = _stream(texts, self.depth)
-        scores = np.concatenate([np.zeros(self.depth), *map(self._score, _codes(stream, self.depth))])
-        sizes = np.fromiter((sum(map(len, own)) + len(own) + 1 for own in texts), np.int64, len(texts)) + self.depth
+    def score(self, texts: list[list[bytes]]) -> tuple[np.ndarray, pa.Array]:
+        """log10 probability of each text, and the codes in it whose context is rare."""
+        depth = self.settings.depth
+        stream = _stream(texts, depth)
+        sizes = np.fromiter((sum(map(len, own)) + len(own) + 1 for own in texts), np.int64, len(texts)) + depth
         starts = np.cumsum(sizes) - sizes
-        scores[(starts[:, None] + np.arange(self.depth)).ravel()] = 0  # the ends before each text
-        return np.add.reduceat(scores, starts)
-
-    def _score(self, codes: np.ndarray) -> np.ndarray:
+        scores, places, rare = np.zeros(len(stream)), [], []
+        at = depth
+        for codes in _codes(stream, depth):
+            scores[at : at + len(codes)], left = self.log_chances(codes)
+            places.append(left + at)
+            rare.append(codes[left])
+            at += len(codes)
+        scores[(starts[:, None] + np.arange(depth)).ravel()] = 0  # the ends before each text
+        places, rare = np.concatenate(places), np.concatenate(rare)
+        of = np.searchsorted(starts, places, "right") - 1
+        inside = places - starts[of] >= depth
+        of, rare = of[inside], rare[inside]
+        order = np.lexsort((rare, of))
+        of, rare = of[order], rare[order]
+        first = np.flatnonzero(np.concatenate([[True], (of[1:] != of[:-1]) | (rare[1:] != rare[:-1])])[: len(of)])
+        times = np.diff(np.append(first, len(of)))
+        offsets = np.searchsorted(of[first], np.arange(len(texts) + 1))
+        found = pa.StructArray.from_arrays([pa.array(rare[first]), pa.array(times, pa.int64())], fields=list(_RARE))
+        return np.add.reduceat(scores, starts), pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), found)
+
+    def log_chances(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """log10 probabilities by the frequent contexts, and where the full context is rare."""
+        depth = self.settings.depth
         scores = np.zeros(len(codes))
-        left = np.arange(len(codes))
-        for d in range(self.depth, 0, -1):
+        left = rare = np.arange(len(codes))
+        for d in range(depth, 0, -1):
             own = codes[left] & _mask(d + 1)
             found, hit = self.next[d - 1].find(own)
             scores[left] += found
             left, own = left[~hit], own[~hit]
-            scores[left] += self.shorter[d - 1].find(own >> 8)[0]
+            weights, frequent = self.shorter[d - 1].find(own >> 8)
+            scores[left] += weights
+            if d == depth:
+                rare = left[~frequent]
         scores[left] += self.single[codes[left] & 255]
-        return scores
-
-
+        return scores, rare
+
+    def branches(self, codes: np.ndarray) -> np.ndarray:
+        """The shortest rare context of each code, with its depth in the top byte; 0 if none is rare."""
+        branch = np.zeros(len(codes), np.int64)
+        for d in range(self.settings.depth, 0, -1):
+            context = (codes & _mask(d + 1)) >> 8
+            branch = np.where(self.shorter[d - 1].find(context)[1], branch, context | d << 56)
+        return branch
+
+    def changes(self, branches: np.ndarray, codes: np.ndarray, counted: np.ndarray) -> np.ndarray:
+        """What the rare contexts add to the log10 probability of each code, given all
+        counted codes of the branches."""
+        before = self.log_chances(codes)[0]
+        chances = 10**before
+        for d in range(1, self.settings.depth + 1):
+            own = np.flatnonzero(branches >> 56 <= d)
+            if not len(own):
+                continue
+            grams, first, of_gram = np.unique(codes[own] & _mask(d + 1), return_index=True, return_inverse=True)
+            n, prior = np.bincount(of_gram, counted[own]), chances[own][first]
+            _, of = np.unique(grams >> 8, return_inverse=True)
+            totals = np.bincount(of, n)
+            gain = np.bincount(of, n * np.log(np.maximum(n, 1) / np.maximum(totals[of], 1) / prior))
+            kept = (totals >= self.settings.min_count) & (gain >= self.settings.divergence)
+            smoothed = (n + self.settings.prior * prior) / (totals[of] + self.settings.prior)
+            chances[own] = np.where(kept[of], smoothed, prior)[of_gram]
+        return np.log10(chances) - before
+
+
+_RARE = pa.struct([("code", pa.int64()), ("times", pa.int64())])
 _SCORED = pa.schema([
     ("doc_id", pa.int64()), ("text_key", pa.int64()), ("n_tokens", pa.int64()), ("n_known", pa.int64()), ("base_score", pa.float64()),
     ("score", pa.float64()), ("others", pa.list_(pa.binary())),
+    ("rare", pa.list_(_RARE)),
 ])
 
 
 def _score_common(shared: Broadcast):
-    """Scores of each text as if only the common words had been seen in
-    training, and its ``others``, the words that may have been."""
+    """Scores of each text as if only the common words and contexts had been seen in
+    training, and its ``others`` and ``rare``, the words and codes that may have been."""
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tree, common, unseen = shared.value
@@ -250,17 +304,54 @@ def _score_common(shared: Broadcast):
             keys = map(xxhash.xxh3_64_intdigest, texts)
             for own in _grouped(iter(texts)):
                 rows = []
-                for words, score in zip(own, tree.score(own).tolist(), strict=True):
+                scores, rare = tree.score(own)
+                for words, score in zip(own, scores.tolist(), strict=True):
                     words.append(END)
                     known = [common[w] for w in words if w in common]
                     others = [w for w in words if w not in common] if len(known) < len(words) else []
                     rows.append((next(ids), next(keys) >> 1, len(words), len(known), sum(known) + unseen * len(others), score, others))
-                columns = zip(zip(*rows, strict=True), _SCORED, strict=True)
-                yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in columns], schema=_SCORED)
+                columns = [pa.array(c, f.type) for c, f in zip(zip(*rows, strict=True), _SCORED, strict=False)]
+                yield pa.RecordBatch.from_arrays([*columns, rare], schema=_SCORED)
 
     return score
 
 
+def _rare_changes(counts: DataFrame, asked: DataFrame, shared: Broadcast) -> DataFrame:
+    """``code`` and ``change``: what rare contexts add to the log10 probability of the
+    codes in ``asked``, where they do."""
+
+    def branch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            branches = shared.value[0].branches(batch.column("code").to_numpy())
+            rows = pa.RecordBatch.from_arrays([pa.array(branches), *batch.columns], ["branch", *batch.schema.names])
+            yield rows.filter(pa.array(branches != 0))
+
+    def change(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def solved(rows: list[np.ndarray]) -> pa.RecordBatch:
+            branches, codes, n, wanted = rows
+            changes = shared.value[0].changes(branches, codes, n)
+            use = (wanted > 0) & (np.abs(changes) > 1e-12)
+            return pa.RecordBatch.from_arrays([pa.array(codes[use]), pa.array(changes[use])], ["code", "change"])
+
+        held, size = [], 0
+        for batch in batches:
+            held.append([c.to_numpy() for c in batch.columns])
+            size += batch.num_rows
+            if size >= _GATHERED // 8:  # whole branches only; the last one may go on
+                rows = [np.concatenate(c) for c in zip(*held, strict=True)]
+                cut = np.searchsorted(rows[0], rows[0][-1])
+                if cut:
+                    yield solved([c[:cut] for c in rows])
+                held, size = [[c[cut:] for c in rows]], 0
+        if held:
+            yield solved([np.concatenate(c) for c in zip(*held, strict=True)])
+
+    both = counts.withColumn("asked", F.lit(0)).unionByName(asked.select("code", F.lit(0).cast("long").alias("n"), F.lit(1).alias("asked")))
+    codes = both.groupBy("code").agg(F.sum("n").alias("n"), F.max("asked").cast("long").alias("asked"))
+    placed = codes.mapInArrow(branch, "branch long, code long, n long, asked long")
+    return placed.repartition("branch").sortWithinPartitions("branch").mapInArrow(change, "code long, change double")
+
+
 def score_texts(docs: DataFrame, training: Column, settings: TreeSettings | None = None, common_share: float = 1e-6) -> DataFrame:
     """Learn from the rows of ``docs`` where ``training`` holds and score all rows.
 
@@ -270,9 +361,9 @@ def score_texts(docs: DataFrame, training: Column, settings: TreeSettings | None
     counts as empty and has one token, its end.  Rows that repeat both id and
     text give one row.  Without any training text, all tokens are unknown.
 
-    Words that make up ``common_share`` of the corpus or more, at most
+    Words and contexts that make up ``common_share`` of the corpus or more, at most
     1 / common_share of them, are broadcast; the others meet their counts in a
-    join on the word.
+    join.  The share does not change the result.
     """
     settings = settings or TreeSettings()
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", training.alias("training"))
@@ -283,24 +374,31 @@ def score_texts(docs: DataFrame, training: Column, settings: TreeSettings | None
     is_common = F.col("n") >= common_share * n_all
     words = counts.where(is_common).select("word", F.log10((F.col("n") + 0.5) / total)).toArrow()
     common = dict(zip(*(c.to_pylist() for c in words.columns), strict=True))
-    tree = SuffixTree.learn(written(count_contexts(corpus, settings.depth)), settings)
+    contexts = written(count_contexts(corpus, settings.depth))
+    tree = SuffixTree.learn(contexts, settings, common_share)
     shared = docs.sparkSession.sparkContext.broadcast((tree, common, math.log10(0.5 / total)))
 
     scored = written(
         rows.select("doc_id", "text")
         .mapInArrow(
             _score_common(shared),
-            "doc_id long, text_key long, n_tokens long, n_known long, base_score double, score double, others array<binary>",
+            "doc_id long, text_key long, n_tokens long, n_known long, base_score double, score double, others array<binary>, "
+            "rare array<struct<code:long,times:long>>",
         )
     )
-    one = scored.drop("others")
+    one = scored.drop("others", "rare")
     others = scored.select("doc_id", "text_key", F.explode("others").alias("word"))
     seen = others.join(counts.where(~is_common), "word").select(
         "doc_id", "text_key", F.lit(0).cast("long").alias("n_tokens"), F.lit(1).cast("long").alias("n_known"),
         F.log10((F.col("n") + 0.5) / 0.5).alias("base_score"), F.lit(0.0).alias("score"),
     )
+    rare = scored.select("doc_id", "text_key", F.inline("rare"))
+    changed = rare.join(_rare_changes(contexts, rare, shared), "code").select(
+        "doc_id", "text_key", *(F.lit(0).cast("long").alias(c) for c in ("n_tokens", "n_known")),
+        F.lit(0.0).alias("base_score"), (F.col("times") * F.col("change")).alias("score"),
+    )
     # Copies of a row have been added up with it.
     sums = (F.sum(c).alias(c) for c in ("copies", "n_tokens", "n_known", "base_score", "score"))
-    summed = one.withColumn("copies", F.lit(1)).unionByName(seen.withColumn("copies", F.lit(0))).groupBy("doc_id", "text_key").agg(*sums)
+    summed = one.withColumn("copies", F.lit(1)).unionByName(seen.unionByName(changed).withColumn("copies", F.lit(0))).groupBy("doc_id", "text_key").agg(*sums)
     shares = ((F.col(c) / F.col("copies")).cast(kind).alias(c) for c, kind in (("n_tokens", "long"), ("n_known", "long"), ("base_score", "double"), ("score", "double")))
     return summed.select("doc_id", *shares).withColumn("train_tokens", F.lit(n_all).cast("long"))

@@ -71,3 +71,39 @@ def test_nothing_to_learn_from(spark):
     docs = spark.createDataFrame([(1, "some words")], "doc_id long, text string")
     row = score_texts(docs, F.lit(False)).first()
     assert (row.n_tokens, row.n_known, row.train_tokens) == (3, 0, 0) and math.isfinite(row.score)
+
+
+def plain_scores(texts, trained):
+    """The suffix tree's scores, context by context."""
+    after = {}
+    for text in trained:
+        line = b"\n" * 5 + b" ".join(words(text))
+        for k in range(5, len(line)):
+            for d in range(6 if line[k - 1 : k + 1] != b"\n\n" else 0):
+                after.setdefault(line[k - d : k], Counter())[line[k]] += 1
+    single = after[b""]
+
+    def chance(context, byte):
+        if not context:
+            return (single[byte] + 0.5) / (single.total() + 128)
+        n, above = after.get(context, Counter()), chance(context[1:], byte)
+        gain = sum(k * math.log(k / n.total() / chance(context[1:], b)) for b, k in n.items())
+        return (n[byte] + 5 * above) / (n.total() + 5) if n.total() >= 2 and gain >= 3 else above
+
+    lines = [b"\n" * 5 + b" ".join(words(text)) for text in texts]
+    return [sum(math.log10(chance(line[k - 5 : k], line[k])) for k in range(5, len(line))) for line in lines]
+
+
+@pytest.mark.parametrize("common_share", [1e-6, 0.01, 0.2])
+def test_rare_contexts_count_like_frequent_ones(spark, common_share):
+    texts = ["the cat sat on the mat", "the quick brown fox", "a quick brown dog sat", "", "zebra quick quartz", "quartz and zebra", "the zebra Ünd the quarry"] * 2
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = sorted(score_texts(docs, F.col("doc_id") < 10, common_share=common_share).collect())
+    assert [r.score for r in got] == pytest.approx(plain_scores(texts, texts[:10]), rel=1e-5)
+
+
+def test_contexts_stay_when_the_corpus_grows(spark):
+    texts = ["qzxjv kwqyx"] * 4 + ["ab " * 2_000_000, "qzxjv kwqyx"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    score = score_texts(docs, F.col("doc_id") < 5).where("doc_id = 5").first().score
+    assert score > -6  # without these contexts, each of its 13 bytes is a surprise
