@@ -29,3 +29,16 @@ def test_null_empty_and_repeated_rows(spark):
     assert [r.kept for r in clean_lines(docs).collect()] == [True, True, False, False, False]
     assert [r.lang_pred for r in identify_languages(docs, F.lit(True)).collect()] == ["en", "en", "und", "und", "und"]
     assert [r.kept for r in classify_quality(docs, labels).collect()] == [True, True, False, False, True]
+
+
+def test_all_unlabelled_documents_teach(spark):
+    # Texts made up for the test; the last ids by hash are the only ones of their source.
+    ids = [r.id for r in spark.range(21_000).orderBy(F.xxhash64("id")).collect()]
+    good, bad = "Some plain words, which say little but end well.", "BUY | NOW | $$$ !!! ### BUY | NOW | $$$ !!! BUY!"
+    assert len(good) == len(bad)  # so that the page view has nothing but the source
+    rows = [(i, bad if k % 2 else good, "en", "worse" if k % 2 else "better") for k, i in enumerate(ids[:20_500])]
+    rows += [(i, bad, "en", "late") for i in ids[20_500:]]
+    labels = spark.createDataFrame([(i, 1 - k % 2) for k, i in enumerate(ids[:400])], "doc_id long, quality int")
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    scores = classify_quality(docs, labels).join(docs.select("doc_id", "source"), "doc_id").groupBy("source").agg(F.avg("page_score")).collect()
+    assert dict(map(tuple, scores))["late"] < 0.2
