@@ -22,8 +22,15 @@ HEX = r"[0-9a-f]{16,}"
 ASSIGNED_CHARS = 12
 
 ALPHABET = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789+/_=-"
+#: URLs, e-mail addresses and file names; each is matched as a whole and left out.
+NAMED = (
+    r"""(?i:https?|ftps?|wss?|file|ssh|git|s3)://[^\s<>"']++|(?<![A-Za-z0-9])www\.[^\s<>"']++"""
+    r"|(?<![A-Za-z0-9+/_=.%-])[A-Za-z0-9+/_=.%-]++@[A-Za-z0-9-]++\.[A-Za-z0-9.-]++"
+    r"|(?<![A-Za-z0-9+/_=.-])[A-Za-z0-9+/_=.-]++(?<=\.(?i:html?|pdf|png|jpe?g|gif|svg|webp|txt|md|csv|json|xml|ya?ml|toml|ini|log|py|js|ts|css|java|cpp|sh|sql"
+    r"|zip|gz|tar|jar|exe|docx?|xlsx?|pptx?|mp[34]|parquet)\.{0,3})"
+)
 #: Strings that the Markov models judge; a shorter one says too little.
-STRING = r"(?<![A-Za-z0-9+/_=.@%-])[A-Za-z0-9+/_=-]{20,}+(?![.@%])"
+STRING = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}+"
 ORDINARY = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{4,19}+(?![A-Za-z0-9+/_=-])"
 
 
@@ -134,12 +141,12 @@ def find_secrets(docs: DataFrame, samples: tuple[DataFrame, DataFrame] | None =
         steps = F.sequence(F.lit(1), F.length(s) - 1)
         total = F.aggregate(steps, F.lit(0.0), lambda sum_, i: sum_ + F.get(table, place(s, i) * len(ALPHABET) + place(s, i + 1)))
         mixed = s.rlike("[0-9]") & s.rlike("[A-Za-z]")
-        return mixed & (total / F.length(s) >= settings.threshold)
+        return ~s.rlike("[.:@]") & mixed & (total / F.length(s) >= settings.threshold)
 
     apart = lambda span: ~F.exists(F.concat("assign", "access", "hex"), lambda b: (b["start"] < span["end"]) & (span["start"] < b["end"]))
     found = _with_base_spans(rows.withColumn("text", F.coalesce("text", F.lit(""))))
     return (
-        found.withColumn("random", F.filter(_matches(F.col("text"), STRING), is_random))
+        found.withColumn("random", F.filter(_matches(F.col("text"), f"{NAMED}|{STRING}"), is_random))
         .withColumn("random", F.filter("random", apart))
         .select("doc_id", "assign", "access", "hex", "random")
     )
