@@ -75,16 +75,6 @@ def surrogate_keys(spark: SparkSession, source: str) -> DataFrame:
     return _surrogate_keys(X.stage_sellers(spark, source), "sk")
 
 
-def dim_date(spark: SparkSession, source: str) -> DataFrame:
-    """The calendar dimension of the warehouse."""
-    return _w(spark, source).dim_date
-
-
-def dim_time(spark: SparkSession, source: str) -> DataFrame:
-    """The clock dimension of the warehouse."""
-    return _w(spark, source).dim_time
-
-
 def dim_feedback(spark: SparkSession, source: str) -> DataFrame:
     """The feedback dimension as loaded."""
     return _w(spark, source).dim_feedback

@@ -46,6 +46,6 @@ def test_malformed_csv_row_fails(spark, tmp_path):
 def test_forecast_takes_any_number_of_states(spark):
     rows = spark.range(6000).select(
         F.concat(F.lit("state "), F.col("id") % 5000).alias("customer_state"), F.concat(F.lit("s"), F.col("id") % 70).alias("seller_state"),
-        (F.col("id") % 9).cast("double").alias("label"), *(F.lit(1.0).alias(c) for c in FORECAST_NUMERIC),
+        F.pmod(F.hash("id"), F.lit(997)).cast("double").alias("label"), *(F.lit(1.0).alias(c) for c in FORECAST_NUMERIC),
     )
     assert _forecast_pipeline().fit(rows).transform(rows.limit(5)).count() == 5
