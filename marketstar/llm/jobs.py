@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketstar.llm.bpe import Codec, encode_documents, rank_file, token_digests
 from marketstar.llm.decontaminate import find_leaks
+from marketstar.llm.filter_audit import audit_filters
 from marketstar.llm.language_id import identify_languages
 from marketstar.llm.line_dedup import drop_shared_lines, line_digests
 from marketstar.llm.line_rules import clean_lines
@@ -19,6 +20,7 @@ from marketstar.llm.quality import classify_quality
 from marketstar.llm.secrets import find_secrets, secret_digests
 from marketstar.llm.suffix_model import score_texts
 from marketstar.llm.text import id_remainder
+from marketstar.llm.vector_search import search_vectors
 
 
 def _table(spark: SparkSession, source: str, name: str) -> DataFrame:
@@ -75,3 +77,14 @@ def page_texts(spark: SparkSession, source: str) -> DataFrame:
 def unshared_lines(spark: SparkSession, source: str) -> DataFrame:
     """Every document without the lines that it shares with later ones."""
     return line_digests(drop_shared_lines(_table(spark, source, "documents")))
+
+
+def filter_orders(spark: SparkSession, source: str) -> DataFrame:
+    """What quality filters remove in every order that they can run in."""
+    return audit_filters(_table(spark, source, "documents"), _table(spark, source, "labels"))
+
+
+def nearest_vectors(spark: SparkSession, source: str) -> DataFrame:
+    """The five vectors closest to every fiftieth one."""
+    vectors = _table(spark, source, "embeddings")
+    return search_vectors(vectors, vectors.where("vec_id % 50 = 0"))
