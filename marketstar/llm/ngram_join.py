@@ -8,8 +8,10 @@ for which the prefix is extended.  Documents that share a signature are
 candidates, and comparing their whole sets decides.
 
 Groups of copies never become all their pairs.  Equal sets are one node.  Each
-signature's documents are first compared with one of them; later only with
-documents that are still in another component.
+signature's documents are first compared with one of them, the hub: the one with the
+fewest tokens of its own, which is the text that the others were made from, if it is
+there.  Later a document only meets those that are still in another component, and
+only if sketches of both sets leave room for the similarity.
 """
 
 from __future__ import annotations
@@ -33,6 +35,8 @@ from marketstar.llm.text import utf8, written
 CLASS_BITS = 1 << 24
 #: Bytes of text that are hashed at a time, and tokens gathered before they are counted.
 _SLICE, _GATHERED = 1 << 20, 1 << 21
+#: Bits of the sketch that bounds the difference of two sets.
+_SKETCH = 1024
 #: Sizes of 16 shingles and more use pairs; classes hold about four tokens of a prefix.
 _PAIRS_FROM, _CLASS_SHARE = 4, 20
 _U = np.uint64
@@ -191,57 +195,64 @@ class _Signer:
     def __init__(self, shared: SeenAgain, frequent: Broadcast, bits: int, size: int, percent: int) -> None:
         self.shared, self.frequent, self.bits, self.size, self.percent = shared, frequent, bits, size, percent
 
-    def __call__(self, batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def __call__(self, batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, int, np.ndarray]]:
+        """Tokens, number of those that no other document holds, and signatures."""
         for own in shingle_sets(utf8(batch.column(1)), self.size):
             if len(own):
                 at = (own % _U(self.bits)).astype(np.int64)
                 frequent = (self.frequent.value[at >> 3] >> (7 - (at & 7)).astype(np.uint8) & 1).astype(bool)
-                yield own, signatures(own, self.shared(own), frequent, self.percent)
+                shared = self.shared(own)
+                yield own, len(own) - int(shared.sum()), signatures(own, shared, frequent, self.percent)
 
     def signatures_alone(self, batch: pa.RecordBatch) -> Iterator[np.ndarray]:
-        return (found for _, found in self(batch))
+        return (found for *_, found in self(batch))
+
+
+def _sketch(own: np.ndarray) -> np.ndarray:
+    """A bit for each class of tokens: whether the set holds an odd number of them.
+
+    Sets that differ in a number of tokens differ in so many bits at most.
+    """
+    return np.packbits(np.bincount((own % _U(_SKETCH)).astype(np.int64), minlength=_SKETCH).astype(np.uint8) & 1).view(np.int64)
+
+
+_SIGNED = "signature long, set_id long, n long, own long, sketch array<long>"
 
 
 def _shared_signatures(signer: _Signer, repeated: SeenAgain):
+    """A row for each set with signatures that others may have, and one for each of these."""
+
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()  # of the copies in a task, one will do
+        names = [c.split()[0] for c in _SIGNED.split(", ")]
         for batch in batches:
-            ids, sizes, found = [], [], [np.zeros(0, np.uint64)]
-            for own, signed in signer(batch):
-                set_id = xxhash.xxh3_64_intdigest(own.tobytes()) >> 1
-                if set_id in seen:
+            sets, found, sketches = [], [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+            for tokens, alone, signed in signer(batch):
+                set_id = xxhash.xxh3_64_intdigest(tokens.tobytes()) >> 1
+                signed = signed[repeated(signed)]
+                if set_id in seen or not len(signed):
                     continue
                 seen.add(set_id)
-                found.append(signed[repeated(signed)])
-                ids.append(set_id)
-                sizes.append(len(own))
-            times = list(map(len, found[1:]))
-            columns = [np.concatenate(found).view(np.int64), np.repeat(np.array(ids, np.int64), times), np.repeat(np.array(sizes, np.int64), times)]
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["signature", "set_id", "n"])
+                found.append(signed)
+                sets.append((set_id, len(tokens), alone))
+                sketches.append(_sketch(tokens))
+            columns = np.array(sets, np.int64).reshape(-1, 3).T
+            each = pa.ListArray.from_arrays(pa.array(np.arange(len(sets) + 1) * (_SKETCH // 64), pa.int32()), pa.array(np.concatenate(sketches)))
+            yield pa.RecordBatch.from_arrays([pa.nulls(len(sets), pa.int64()), *map(pa.array, columns), each], names)
+            columns = np.repeat(columns, list(map(len, found[1:])), axis=1)
+            signed = pa.array(np.concatenate(found).view(np.int64))
+            yield pa.RecordBatch.from_arrays([signed, *map(pa.array, columns), pa.nulls(len(signed), each.type)], names)
 
     return sign
 
 
-def _packed(tokens: np.ndarray) -> bytes:
-    """The upper 40 bits of each token, which is enough to tell those of two
-    texts apart."""
-    return tokens.astype("<u8").view(np.uint8).reshape(-1, 8)[:, 3:].tobytes()
-
-
-def _unpacked(tokens: bytes) -> np.ndarray:
-    wide = np.zeros((len(tokens) // 5, 8), np.uint8)
-    wide[:, 3:] = np.frombuffer(tokens, np.uint8).reshape(-1, 5)
-    return wide.view("<u8").ravel()
-
-
 @F.pandas_udf(BooleanType())
 def _similar(a: pd.Series, b: pd.Series, percent: pd.Series) -> pd.Series:
     def similar(x: bytes, y: bytes, least: int) -> bool:
-        x, y = _unpacked(x), _unpacked(y)
-        both = np.concatenate([x, y])
+        both = np.frombuffer(x + y, "<u8").copy()
         both.sort()
         shared = int((both[1:] == both[:-1]).sum())
-        return 100 * shared >= least * (len(x) + len(y) - shared)
+        return 100 * shared >= least * (len(both) - shared)
 
     return pd.Series([similar(*row) for row in zip(a, b, percent, strict=True)], dtype=bool)
 
@@ -250,6 +261,12 @@ def _sizes_fit(n: Column, other: Column, percent: int) -> Column:
     return 100 * F.least(n, other) >= percent * F.greatest(n, other)
 
 
+def _sketches_fit(n: Column, other: Column, sketch: Column, other_sketch: Column, percent: int) -> Column:
+    """False only if the sets differ too much for the similarity."""
+    apart = sum((F.bit_count(sketch[k].bitwiseXOR(other_sketch[k])) for k in range(_SKETCH // 64)), F.lit(0))
+    return (100 + percent) * apart <= (100 - percent) * (n + other)
+
+
 def _verified(pairs: DataFrame, rows: DataFrame, firsts: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs (``a``, ``b``) whose sets are similar."""
     involved = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
@@ -273,7 +290,7 @@ def _sets(rows: DataFrame, members: DataFrame, size: int) -> DataFrame:
             batch = batch.filter(pa.array(wanted(_mixed(batch.column(0).to_numpy().view(np.uint64)))))
             sets = list(shingle_sets(utf8(batch.column(1)), size))
             ids = [xxhash.xxh3_64_intdigest(own.tobytes()) >> 1 for own in sets]
-            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(map(_packed, sets), pa.binary())], ["set_id", "tokens"])
+            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array((own.astype("<u8").tobytes() for own in sets), pa.binary())], ["set_id", "tokens"])
 
     return rows.where("doc_id is not null").mapInArrow(tokens, "set_id long, tokens binary")
 
@@ -285,26 +302,31 @@ def _links(rows: DataFrame, profiles: DataFrame, size: int, percent: int, class_
     )
     signer = _Signer(shared_tokens, _frequent_tokens(profiles, class_bits), class_bits, size, percent)
     repeated = seen_again(rows, signer.signatures_alone)
-    signed = written(rows.mapInArrow(_shared_signatures(signer, repeated), "signature long, set_id long, n long"))
-    hubs = signed.groupBy("signature").agg(F.min(F.struct("set_id", "n")).alias("hub"), F.max("set_id").alias("last")).where(F.col("hub.set_id") < F.col("last"))
-    shared = written(signed.join(hubs, "signature").select("signature", "set_id", "n", "hub"))
-
-    first = written(
-        shared.where((F.col("set_id") != F.col("hub.set_id")) & _sizes_fit(F.col("n"), F.col("hub.n"), percent))
-        .select(F.col("hub.set_id").alias("a"), F.col("set_id").alias("b")).distinct()
-    )
+    signed = written(rows.mapInArrow(_shared_signatures(signer, repeated), _SIGNED))
+    members = signed.where("signature is not null").drop("sketch")
+    lightest = F.min(F.struct((F.col("own") / F.col("n")).alias("share"), "set_id", "n")).alias("hub")
+    hubs = members.groupBy("signature").agg(lightest, F.min("set_id").alias("first"), F.max("set_id").alias("last")).where("first < last").select("signature", "hub")
+    others = written(members.join(hubs, "signature").where(F.col("set_id") != F.col("hub.set_id")).select("signature", "set_id", "n", "hub").distinct())
+
+    near = others.where(_sizes_fit(F.col("n"), F.col("hub.n"), percent))
+    first = written(near.select(F.least("hub.set_id", "set_id").alias("a"), F.greatest("hub.set_id", "set_id").alias("b")).distinct())
     firsts = profiles.where("set_id is not null and doc_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
     links = written(_verified(first, rows, firsts, size, percent))
 
+    # Hubs have met all others; what is left are sets of one signature in several components.
     groups = connected_components(links)
-    placed = shared.join(groups, shared["set_id"] == groups["node"], "left").select("signature", "set_id", "n", F.coalesce("component", "set_id").alias("component"))
+    placed = others.join(groups, others["set_id"] == groups["node"], "left").select("signature", "set_id", "n", F.coalesce("component", "set_id").alias("component"))
     parts = placed.groupBy("signature", "component").agg(F.count("*").alias("size"))
     apart = parts.groupBy("signature").agg(F.max(F.struct("size", "component"))["component"].alias("main"), F.count("*").alias("parts")).where("parts > 1")
-    mixed = written(placed.join(apart.drop("parts"), "signature"))
-    others = mixed.select("signature", *(F.col(c).alias(f"other_{c}") for c in ("set_id", "n", "component")))
+    sketches = signed.where("signature is null").groupBy("set_id").agg(F.first("sketch").alias("sketch"))
+    mixed = written(placed.join(apart.drop("parts"), "signature").join(sketches, "set_id"))
+    met = mixed.select("signature", *(F.col(c).alias(f"other_{c}") for c in ("set_id", "n", "component", "sketch")))
     second = written(
-        mixed.where("component != main").join(others, "signature")
-        .where((F.col("component") != F.col("other_component")) & _sizes_fit(F.col("n"), F.col("other_n"), percent))
+        mixed.where("component != main").join(met, "signature")
+        .where(
+            (F.col("component") != F.col("other_component")) & _sizes_fit(F.col("n"), F.col("other_n"), percent)
+            & _sketches_fit(F.col("n"), F.col("other_n"), F.col("sketch"), F.col("other_sketch"), percent)
+        )
         .select(F.least("set_id", "other_set_id").alias("a"), F.greatest("set_id", "other_set_id").alias("b")).distinct()
         .join(first, ["a", "b"], "left_anti")
     )
