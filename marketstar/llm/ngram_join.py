@@ -29,7 +29,7 @@ from pyspark.sql.types import BooleanType
 
 from marketstar.llm.components import connected_components
 from marketstar.llm.seen_again import SeenAgain, seen_again
-from marketstar.llm.text import utf8, written
+from marketstar.llm.text import Tables, utf8, written
 
 #: Bits of the table that tells frequent tokens; tokens that share a bit share a class.
 CLASS_BITS = 1 << 24
@@ -267,10 +267,10 @@ def _sketches_fit(n: Column, other: Column, sketch: Column, other_sketch: Column
     return (100 + percent) * apart <= (100 - percent) * (n + other)
 
 
-def _verified(pairs: DataFrame, rows: DataFrame, firsts: DataFrame, size: int, percent: int) -> DataFrame:
+def _verified(pairs: DataFrame, rows: DataFrame, firsts: DataFrame, size: int, percent: int, tables: Tables) -> DataFrame:
     """The pairs (``a``, ``b``) whose sets are similar."""
     involved = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
-    sets = written(_sets(rows, firsts.join(involved, "set_id"), size))
+    sets = tables.written(_sets(rows, firsts.join(involved, "set_id"), size))
     left, right = (sets.select(F.col("set_id").alias(k), F.col("tokens").alias(f"{k}_tokens")) for k in "ab")
     return pairs.join(left, "a").join(right, "b").where(_similar("a_tokens", "b_tokens", F.lit(percent))).select("a", "b")
 
@@ -295,33 +295,33 @@ def _sets(rows: DataFrame, members: DataFrame, size: int) -> DataFrame:
     return rows.where("doc_id is not null").mapInArrow(tokens, "set_id long, tokens binary")
 
 
-def _links(rows: DataFrame, profiles: DataFrame, size: int, percent: int, class_bits: int) -> DataFrame:
+def _links(rows: DataFrame, profiles: DataFrame, size: int, percent: int, class_bits: int, tables: Tables) -> DataFrame:
     """Links between sets that connect all similar ones."""
     shared_tokens = seen_again(
         profiles.where("token is not null").select("token"), lambda batch: iter([np.repeat(batch.column(0).to_numpy().view(np.uint64), 2)])
     )
     signer = _Signer(shared_tokens, _frequent_tokens(profiles, class_bits), class_bits, size, percent)
     repeated = seen_again(rows, signer.signatures_alone)
-    signed = written(rows.mapInArrow(_shared_signatures(signer, repeated), _SIGNED))
+    signed = tables.written(rows.mapInArrow(_shared_signatures(signer, repeated), _SIGNED))
     members = signed.where("signature is not null").drop("sketch")
     lightest = F.min(F.struct((F.col("own") / F.col("n")).alias("share"), "set_id", "n")).alias("hub")
     hubs = members.groupBy("signature").agg(lightest, F.min("set_id").alias("first"), F.max("set_id").alias("last")).where("first < last").select("signature", "hub")
-    others = written(members.join(hubs, "signature").where(F.col("set_id") != F.col("hub.set_id")).select("signature", "set_id", "n", "hub").distinct())
+    others = tables.written(members.join(hubs, "signature").where(F.col("set_id") != F.col("hub.set_id")).select("signature", "set_id", "n", "hub").distinct())
 
     near = others.where(_sizes_fit(F.col("n"), F.col("hub.n"), percent))
-    first = written(near.select(F.least("hub.set_id", "set_id").alias("a"), F.greatest("hub.set_id", "set_id").alias("b")).distinct())
+    first = tables.written(near.select(F.least("hub.set_id", "set_id").alias("a"), F.greatest("hub.set_id", "set_id").alias("b")).distinct())
     firsts = profiles.where("set_id is not null and doc_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
-    links = written(_verified(first, rows, firsts, size, percent))
+    links = tables.written(_verified(first, rows, firsts, size, percent, tables))
 
     # Hubs have met all others; what is left are sets of one signature in several components.
-    groups = connected_components(links)
+    groups = connected_components(links, tables)
     placed = others.join(groups, others["set_id"] == groups["node"], "left").select("signature", "set_id", "n", F.coalesce("component", "set_id").alias("component"))
     parts = placed.groupBy("signature", "component").agg(F.count("*").alias("size"))
     apart = parts.groupBy("signature").agg(F.max(F.struct("size", "component"))["component"].alias("main"), F.count("*").alias("parts")).where("parts > 1")
     sketches = signed.where("signature is null").groupBy("set_id").agg(F.first("sketch").alias("sketch"))
-    mixed = written(placed.join(apart.drop("parts"), "signature").join(sketches, "set_id"))
+    mixed = tables.written(placed.join(apart.drop("parts"), "signature").join(sketches, "set_id"))
     met = mixed.select("signature", *(F.col(c).alias(f"other_{c}") for c in ("set_id", "n", "component", "sketch")))
-    second = written(
+    second = tables.written(
         mixed.where("component != main").join(met, "signature")
         .where(
             (F.col("component") != F.col("other_component")) & _sizes_fit(F.col("n"), F.col("other_n"), percent)
@@ -330,7 +330,7 @@ def _links(rows: DataFrame, profiles: DataFrame, size: int, percent: int, class_
         .select(F.least("set_id", "other_set_id").alias("a"), F.greatest("set_id", "other_set_id").alias("b")).distinct()
         .join(first, ["a", "b"], "left_anti")
     )
-    return links.unionByName(_verified(second, rows, firsts, size, percent))
+    return links.unionByName(_verified(second, rows, firsts, size, percent, tables))
 
 
 def link_documents(docs: DataFrame, size: int = 4, percent: int = 85, class_bits: int = CLASS_BITS) -> DataFrame:
@@ -346,9 +346,11 @@ def link_documents(docs: DataFrame, size: int = 4, percent: int = 85, class_bits
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     profiles = written(rows.mapInArrow(_profiles(size), "doc_id long, set_id long, n_shingles long, token long, n_docs long"))
     texts = profiles.where("n_shingles is not null").select("doc_id", "set_id", "n_shingles")
-    groups = connected_components(_links(rows, profiles, size, percent, class_bits))
+    tables = Tables(docs.sparkSession)
+    groups = connected_components(_links(rows, profiles, size, percent, class_bits, tables), tables)
     firsts = texts.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("first_doc"))
     placed = written(firsts.join(groups, firsts["set_id"] == groups["node"], "left").select("set_id", "first_doc", F.coalesce("component", "set_id").alias("component")))
+    tables.remove()
     heads = placed.groupBy("component").agg(F.min("first_doc").alias("component_id"))
     of_set = placed.join(heads, "component").select("set_id", "component_id")
     linked = texts.where("set_id is not null").join(of_set, "set_id").select("doc_id", "n_shingles", "component_id")

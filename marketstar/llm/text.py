@@ -11,7 +11,7 @@ import uuid
 from collections.abc import Callable
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketstar.session import ensure_checkpoint_dir
@@ -36,10 +36,28 @@ def bound(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
+class Tables:
+    """Tables written to a folder of their own below the shared checkpoint folder.
+
+    Several readers do not compute them again, and lost executors do not matter.
+    Parquet takes a fraction of what checkpointed rows take.
+    """
+
+    def __init__(self, spark: SparkSession) -> None:
+        self.spark, self.path = spark, f"{ensure_checkpoint_dir(spark)}/tables/{uuid.uuid4().hex}"
+
+    def written(self, frame: DataFrame) -> DataFrame:
+        path = f"{self.path}/{uuid.uuid4().hex}"
+        frame.write.parquet(path)
+        return self.spark.read.schema(frame.schema).parquet(path)
+
+    def remove(self) -> None:
+        """Delete the tables, once what was made from them is written itself."""
+        sc = self.spark.sparkContext
+        path = sc._jvm.org.apache.hadoop.fs.Path(self.path)
+        path.getFileSystem(sc._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def written(frame: DataFrame) -> DataFrame:
-    """The frame's rows as a table written once to the shared checkpoint folder, so
-    that several readers do not compute them again and lost executors do not
-    matter.  Parquet takes a fraction of what checkpointed rows take."""
-    path = f"{ensure_checkpoint_dir(frame.sparkSession)}/tables/{uuid.uuid4().hex}"
-    frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    """The frame's rows as a table that stays (see :class:`Tables`)."""
+    return Tables(frame.sparkSession).written(frame)
