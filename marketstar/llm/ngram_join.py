@@ -208,12 +208,12 @@ class _Signer:
         return (found for *_, found in self(batch))
 
 
-def _sketch(own: np.ndarray) -> np.ndarray:
+def _sketch(own: np.ndarray, bits: int = _SKETCH) -> np.ndarray:
     """A bit for each class of tokens: whether the set holds an odd number of them.
 
     Sets that differ in a number of tokens differ in so many bits at most.
     """
-    return np.packbits(np.bincount((own % _U(_SKETCH)).astype(np.int64), minlength=_SKETCH).astype(np.uint8) & 1).view(np.int64)
+    return np.packbits(np.bincount((own % _U(bits)).astype(np.int64), minlength=bits).astype(np.uint8) & 1)
 
 
 _SIGNED = "signature long, set_id long, n long, own long, sketch array<long>"
@@ -235,7 +235,7 @@ def _shared_signatures(signer: _Signer, repeated: SeenAgain):
                 seen.add(set_id)
                 found.append(signed)
                 sets.append((set_id, len(tokens), alone))
-                sketches.append(_sketch(tokens))
+                sketches.append(_sketch(tokens).view(np.int64))
             columns = np.array(sets, np.int64).reshape(-1, 3).T
             each = pa.ListArray.from_arrays(pa.array(np.arange(len(sets) + 1) * (_SKETCH // 64), pa.int32()), pa.array(np.concatenate(sketches)))
             yield pa.RecordBatch.from_arrays([pa.nulls(len(sets), pa.int64()), *map(pa.array, columns), each], names)
@@ -267,12 +267,32 @@ def _sketches_fit(n: Column, other: Column, sketch: Column, other_sketch: Column
     return (100 + percent) * apart <= (100 - percent) * (n + other)
 
 
+@F.pandas_udf(BooleanType())
+def _own_sketches_fit(a: pd.Series, b: pd.Series, n: pd.Series, other: pd.Series, percent: pd.Series) -> pd.Series:
+    """The same for sketches of a size that suits their sets."""
+
+    def fit(x: bytes, y: bytes, most: int, percent: int) -> bool:
+        x, y = (np.frombuffer(side, np.uint8) for side in (x, y))
+        while len(x) != len(y):  # halves of the longer one, put together, are a sketch of half the size
+            longer, y = (x, y) if len(x) > len(y) else (y, x)
+            x = longer[: len(longer) // 2] ^ longer[len(longer) // 2 :]
+        return (100 + percent) * int(np.bitwise_count(x ^ y).sum()) <= (100 - percent) * most
+
+    return pd.Series([fit(*row) for row in zip(a, b, n + other, percent, strict=True)], dtype=bool)
+
+
 def _verified(pairs: DataFrame, rows: DataFrame, firsts: DataFrame, size: int, percent: int, tables: Tables) -> DataFrame:
-    """The pairs (``a``, ``b``) whose sets are similar."""
+    """The pairs (``a``, ``b``) whose sets are similar.
+
+    Sketches, a sixteenth of the sets' size, go first; whole sets only follow for
+    pairs that these don't rule out.
+    """
     involved = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
     sets = tables.written(_sets(rows, firsts.join(involved, "set_id"), size))
-    left, right = (sets.select(F.col("set_id").alias(k), F.col("tokens").alias(f"{k}_tokens")) for k in "ab")
-    return pairs.join(left, "a").join(right, "b").where(_similar("a_tokens", "b_tokens", F.lit(percent))).select("a", "b")
+    of = lambda side, *columns: sets.select(F.col("set_id").alias(side), *(F.col(c).alias(f"{side}_{c}") for c in columns))
+    sketched = pairs.join(of("a", "n", "sketch"), "a").join(of("b", "n", "sketch"), "b")
+    near = tables.written(sketched.where(_own_sketches_fit("a_sketch", "b_sketch", "a_n", "b_n", F.lit(percent))).select("a", "b"))
+    return near.join(of("a", "tokens"), "a").join(of("b", "tokens"), "b").where(_similar("a_tokens", "b_tokens", F.lit(percent))).select("a", "b")
 
 
 def _all_of(column: DataFrame) -> SeenAgain:
@@ -290,9 +310,11 @@ def _sets(rows: DataFrame, members: DataFrame, size: int) -> DataFrame:
             batch = batch.filter(pa.array(wanted(_mixed(batch.column(0).to_numpy().view(np.uint64)))))
             sets = list(shingle_sets(utf8(batch.column(1)), size))
             ids = [xxhash.xxh3_64_intdigest(own.tobytes()) >> 1 for own in sets]
-            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array((own.astype("<u8").tobytes() for own in sets), pa.binary())], ["set_id", "tokens"])
+            sketches = (_sketch(own, 64 << (len(own) >> 4).bit_length()).tobytes() for own in sets)
+            columns = [pa.array(ids, pa.int64()), pa.array(map(len, sets), pa.int64()), pa.array(sketches, pa.binary()), pa.array((own.astype("<u8").tobytes() for own in sets), pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, ["set_id", "n", "sketch", "tokens"])
 
-    return rows.where("doc_id is not null").mapInArrow(tokens, "set_id long, tokens binary")
+    return rows.where("doc_id is not null").mapInArrow(tokens, "set_id long, n long, sketch binary, tokens binary")
 
 
 def _links(rows: DataFrame, profiles: DataFrame, size: int, percent: int, class_bits: int, tables: Tables) -> DataFrame:
