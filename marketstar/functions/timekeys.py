@@ -8,6 +8,8 @@ time as written, with no time-zone or daylight-saving shift.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ ColumnOrName = Column | str
 
 # Accepted timestamp text: exactly yyyy-MM-dd HH:mm:ss.
 TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+ISO_LAYOUT = "yyyy-MM-dd HH:mm:ss"
 
 # Season of each calendar month (northern meteorological seasons).
 SEASONS: dict[int, str] = {
@@ -29,19 +32,32 @@ def _c(c: ColumnOrName) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def parse_timestamp_lenient(c: ColumnOrName) -> Column:
-    """``yyyy-MM-dd HH:mm:ss`` text naming a real instant -> ``timestamp_ntz``;
-    NULL and any other text (``N/A``, ``0000-00-00 00:00:00``, trailing junk) -> NULL."""
-    c = _c(c)
+def _in_iso_layout(c: Column, layout: str) -> Column:
+    """Text in ``layout`` (``yyyy``, ``MM``, ``dd``, ``HH``, ``mm`` and ``ss`` once each)
+    rewritten as ``yyyy-MM-dd HH:mm:ss``; other text gives NULL."""
+    parts = re.findall("yyyy|MM|dd|HH|mm|ss", layout)
+    if sorted(parts) != sorted(re.findall("[a-zA-Z]+", ISO_LAYOUT)):
+        raise ValueError(f"timestamp layout {layout!r} must hold yyyy, MM, dd, HH, mm and ss once each")
+    pattern = re.escape(layout)
+    for part in parts:
+        pattern = pattern.replace(part, f"([0-9]{{{len(part)}}})")
+    ordered = re.sub("[a-zA-Z]+", lambda part: f"${parts.index(part[0]) + 1}", ISO_LAYOUT)
+    return F.when(c.rlike(f"^{pattern}\\z"), F.regexp_replace(c, f"^{pattern}\\z", ordered))
+
+
+def parse_timestamp_lenient(c: ColumnOrName, layout: str = ISO_LAYOUT) -> Column:
+    """Text in ``layout`` naming a real instant -> ``timestamp_ntz``; NULL and any
+    other text (``N/A``, ``0000-00-00 00:00:00``, trailing junk) -> NULL."""
+    c = _c(c) if layout == ISO_LAYOUT else _in_iso_layout(_c(c), layout)
     return F.when(c.rlike(TIMESTAMP_PATTERN), c.try_cast("timestamp_ntz"))
 
 
-def parse_timestamp_strict(c: ColumnOrName, name: str | None = None) -> Column:
+def parse_timestamp_strict(c: ColumnOrName, name: str | None = None, layout: str = ISO_LAYOUT) -> Column:
     """Like :func:`parse_timestamp_lenient`, but non-null text that does not parse
     fails the job with an error naming the column."""
     label = name or (c if isinstance(c, str) else "timestamp")
     c = _c(c)
-    parsed = parse_timestamp_lenient(c)
+    parsed = parse_timestamp_lenient(c, layout)
     failure = F.raise_error(F.concat(F.lit(f"unparseable timestamp in column {label}: '"), c, F.lit("'")))
     return F.when(c.isNotNull() & parsed.isNull(), failure).otherwise(parsed)
 

@@ -8,17 +8,23 @@ written tables.  Reports on the extracts read them directly.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from marketstar.operators.keys import surrogate_keys as _surrogate_keys
 from marketstar.plans import analytics as A
 from marketstar.plans import audits as U
 from marketstar.plans import fact as FT
+from marketstar.plans import marts as MT
 from marketstar.plans import models as M
 from marketstar.plans import order_paired as OP
 from marketstar.plans import questions as Q
+from marketstar.plans import refresh as RF
+from marketstar.plans import report as RP
 from marketstar.plans import warehouse as WH
 from marketstar.sources import extracts as X
+from marketstar.sources.store import WarehouseStore
 from marketstar.streaming import fact as SF
 from marketstar.streaming import reports as SR
 
@@ -436,3 +442,62 @@ def category_late_share(spark: SparkSession, source: str) -> DataFrame:
 
 def order_cohort_retention(spark: SparkSession, source: str) -> DataFrame:
     return A.order_cohort_retention(_ex(spark, source))
+
+
+# -- later extracts --------------------------------------------------------------------
+
+#: Days on which the two extracts of a folder were taken.
+EARLIER_DAY, LATER_DAY = "2018-07-01", "2020-11-01"
+
+
+def _earlier(spark: SparkSession, source: str) -> X.Extracts:
+    return X.Extracts(spark, source, tables=X.EARLIER_TABLES)
+
+
+def _store_of_earlier(spark: SparkSession, source: str) -> str:
+    """A new store with the warehouse of the folder's earlier extract."""
+    store = f"{WH._store_for(spark, source)}/{uuid.uuid4().hex}"
+    WH._load(spark, WarehouseStore(spark, store), _earlier(spark, source))
+    return store
+
+
+def refresh_load(spark: SparkSession, source: str) -> DataFrame:
+    """Load the earlier extract, then bring the warehouse up to date with the later one."""
+    return RF.refresh_load(spark, _earlier(spark, source), _ex(spark, source), _store_of_earlier(spark, source))
+
+
+def business_report(spark: SparkSession, source: str) -> DataFrame:
+    """All questions on the warehouse of the earlier extract after the later one was appended."""
+    store = _store_of_earlier(spark, source)
+    WH.append_load(spark, source, store)
+    return RP.business_report(WH.Warehouse.from_store(WarehouseStore(spark, store)))
+
+
+def quarantine_load(spark: SparkSession, source: str) -> DataFrame:
+    return RF.quarantine_load(spark, source, f"{WH._store_for(spark, source)}/accepted")
+
+
+# -- marts -----------------------------------------------------------------------------
+
+def bought_together(spark: SparkSession, source: str) -> DataFrame:
+    return MT.bought_together(_ex(spark, source))
+
+
+def order_backlog(spark: SparkSession, source: str) -> DataFrame:
+    return MT.order_backlog(_ex(spark, source))
+
+
+def sales_cube(spark: SparkSession, source: str) -> DataFrame:
+    return MT.sales_cube(_ex(spark, source))
+
+
+def address_history(spark: SparkSession, source: str) -> DataFrame:
+    return MT.address_history(_earlier(spark, source), _ex(spark, source), EARLIER_DAY, LATER_DAY)
+
+
+def city_directory(spark: SparkSession, source: str) -> DataFrame:
+    return MT.city_directory(_ex(spark, source))
+
+
+def order_mart(spark: SparkSession, source: str) -> DataFrame:
+    return MT.order_mart(_ex(spark, source))

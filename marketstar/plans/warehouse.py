@@ -136,7 +136,7 @@ def _run_id(*parts: object) -> str:
 
 
 def _source_fingerprint(spark: SparkSession, ex: Extracts) -> str:
-    return fingerprint_files(spark, ex.input_files())
+    return fingerprint_files(spark, ex.input_files()) + ex.selection
 
 
 def load_run_id(spark: SparkSession, ws: WarehouseStore, ex: Extracts, pairing: str = "item") -> str:

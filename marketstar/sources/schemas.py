@@ -52,6 +52,13 @@ ORDER_MILESTONES = [
     "order_date", "order_approved_date", "pickup_date", "delivered_date", "estimated_time_delivery",
 ]
 FEEDBACK_TIMESTAMPS = ["feedback_form_sent_date", "feedback_answer_date"]
+TIMESTAMPS = {"shop_orders": ORDER_MILESTONES, "order_lines": ["pickup_limit_date"], "order_feedback": FEEDBACK_TIMESTAMPS}
+
+# What each extract's rows belong to; a later extract replaces all rows of one id together.
+RECORD_KEYS = {
+    "shop_orders": "order_id", "order_lines": "order_id", "order_payments": "order_id", "order_feedback": "order_id",
+    "shop_users": "user_name", "shop_sellers": "seller_id", "shop_products": "product_id",
+}
 
 # Milestone timestamp -> (date key column, time key column) in the fact table.
 MILESTONE_KEYS: list[tuple[str, str, str]] = [

@@ -9,6 +9,7 @@ import pytest
 
 from marketstar.plans import jobs
 from marketstar.plans.reference_sql import reference_sql
+from marketstar.sources.extracts import EARLIER_TABLES
 from marketstar.sources.schemas import EXTRACTS
 
 duckdb = pytest.importorskip("duckdb")
@@ -37,7 +38,7 @@ def dataset(request, data_dir):
     if not folder.exists():
         pytest.skip(f"{request.param} extracts not found")
     con = duckdb.connect()
-    for t in EXTRACTS:
+    for t in [*EXTRACTS, *EARLIER_TABLES.values()]:
         con.sql(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
     return str(folder), con
 
