@@ -1,9 +1,12 @@
 """Main text of web pages by tag-path ratios.
 
-Every piece of text belongs to the path of tags that leads to it.  Text length
-and punctuation are added up per path, smoothed over the paths of the same
-container, fused into one score and compared with a threshold; the pieces on
-the paths that pass are the article.
+Every piece of text belongs to the path of tags, with their class names, that leads
+to it.  Each path's share of the page's text outside links and of its punctuation
+are fused into one score; what is called like page furniture hardly counts.
+Scores are smoothed by adding them up in containers: the innermost container that
+holds most of the page's score is the article, and what it holds stays with it, short
+titles included, but for furniture and lists of links that fall short of a
+threshold.
 """
 
 from __future__ import annotations
@@ -12,6 +15,7 @@ import html
 import re
 from collections import defaultdict
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -39,6 +43,9 @@ CLOSES = {
     "tr": ({"tr", "td", "th", "p"}, {"table"}),
     "option": ({"option"}, {"select"}),
 }
+#: Blocks that hold text rather than other blocks.
+TEXT_BLOCKS = set("p li td th dt dd pre blockquote caption figcaption summary legend address h1 h2 h3 h4 h5 h6".split())
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 #: Page furniture by tag, and by words in class, id or role.
 FURNITURE_TAGS = set("nav footer aside form button select menu dialog head".split())
 FURNITURE_NAMES = re.compile(
@@ -48,22 +55,37 @@ FURNITURE_NAMES = re.compile(
     re.IGNORECASE,
 )
 PUNCTUATION = re.compile(r"[.,;:!?…。，！？]")
-#: Share of the best container's score that a path needs.
-THRESHOLD = 0.5
+#: What text in furniture counts, and the share of the best container's score that it needs.
+FURNITURE_WEIGHT, THRESHOLD = 0.02, 0.5
+#: A block is a list of links if these hold so much of its text.
+LINK_SHARE = 0.8
 
 
-def _pieces(page: str) -> Iterator[tuple[int, tuple[str, ...], str]]:
-    """(block number, path, text) in page order; furniture is left out.
+class Step(NamedTuple):
+    """An element in a path; elements with the same tag and names are alike."""
 
-    In a path, furniture stands as "-"; everything below it is furniture too.
-    """
-    path: list[str] = []
+    tag: str
+    names: str = ""
+    furniture: bool = False
+
+
+Path = tuple[Step, ...]
+
+
+def _step(name: str, attributes: str, parent: str) -> Step:
+    names = " ".join(a or b or c for a, b, c in NAMES.findall(attributes)) if attributes else ""
+    furniture = name in FURNITURE_TAGS or name == "header" and parent in ("", "html", "body") or bool(names and FURNITURE_NAMES.search(names))
+    return Step(name, names, furniture)
+
+
+def _pieces(page: str) -> Iterator[tuple[int, Path, str]]:
+    """(block number, path, text) in page order."""
+    path: list[Step] = []
     block = at = 0
-    dead = 0  # open elements from the outermost furniture on
     while True:
         tag = MARKUP.search(page, at)
         text = page[at : tag.start() if tag else len(page)]
-        if text and not dead:
+        if text:
             yield block, tuple(path), text
         if not tag:
             return
@@ -74,60 +96,72 @@ def _pieces(page: str) -> Iterator[tuple[int, tuple[str, ...], str]]:
         if name in BLOCKS:
             block += 1
         if tag[1]:
-            if name in path:
-                while path.pop() != name:
+            if any(step.tag == name for step in path):
+                while path.pop().tag != name:
                     pass
         elif name == "br":
-            if not dead:
-                yield block, tuple(path), " "
-            continue
-        elif name in VOID:
-            continue
+            yield block, tuple(path), " "
         elif name in RAW:
             end = re.compile(rf"</{re.escape(name)}\b[^>]*>", re.IGNORECASE).search(page, at)
             at = end.end() if end else len(page)
-            continue
-        else:
+        elif name not in VOID:
             closed, within = CLOSES.get(name, ((), ()))
             for k in range(len(path) - 1, -1, -1):
-                if path[k] in closed:
+                if path[k].tag in closed:
                     del path[k:]
                     break
-                if path[k] in within:
+                if path[k].tag in within:
                     break
-            furniture = name in FURNITURE_TAGS or name == "header" and not {"article", "main"} & set(path)
-            if not furniture and name not in ("html", "body", "article", "main") and tag[3]:
-                furniture = any(FURNITURE_NAMES.search(a or b or c) for a, b, c in NAMES.findall(tag[3]))
-            if furniture and not dead:
-                dead = len(path) + 1
-            path.append(name)
-        dead = dead if dead <= len(path) else 0
-
-
-def _content_paths(pieces: list[tuple[int, tuple[str, ...], str]]) -> set[tuple[str, ...]]:
-    """The paths whose smoothed score passes the threshold."""
-    length: dict[tuple, float] = defaultdict(float)
-    marks: dict[tuple, float] = defaultdict(float)
+            path.append(_step(name, tag[3], path[-1].tag if path else ""))
+
+
+def _content_paths(pieces: list[tuple[int, Path, str]]) -> set[Path]:
+    """The paths that belong to the article."""
+    length, marks, linked = (defaultdict(float) for _ in range(3))
     for _, path, text in pieces:
-        length[path] += len(text.strip())
-        marks[path] += len(PUNCTUATION.findall(text))
-    all_length, all_marks = sum(length.values()) or 1, sum(marks.values()) or 1
-    fused = {p: length[p] / all_length + marks[p] / all_marks for p in length}
-    # A container's score is that of all paths below it; each path takes on the
-    # score of the innermost container that holds most of the page's score, so
-    # that a title or a one-word paragraph shares the fate of its article.
-    below: dict[tuple, float] = defaultdict(float)
+        n = len(text.strip())
+        if any(step.tag == "a" for step in path):
+            linked[path] += n
+            length[path] += 0
+        else:
+            length[path] += n
+            marks[path] += len(PUNCTUATION.findall(text))
+    weight = {p: FURNITURE_WEIGHT ** sum(step.furniture for step in p) for p in length}
+    all_length = sum(length[p] * w for p, w in weight.items()) or 1
+    all_marks = sum(marks[p] * w for p, w in weight.items()) or 1
+    fused = {p: w * (length[p] / all_length + marks[p] / all_marks) for p, w in weight.items()}
+
+    below, plain, links = (defaultdict(float) for _ in range(3))
     for path, score in fused.items():
         for k in range(len(path) + 1):
             below[path[:k]] += score
-    total = below[()]
-    kinds = [p for p in below if p and p[-1] in ("article", "main")]
-    best = max(kinds, key=lambda p: (below[p], -len(p)), default=())
-    if not best:
-        heavy = [p for p in below if below[p] > THRESHOLD * total and (not p or p[-1] in BLOCKS - {"p", "li", "td", "pre", "blockquote"} - {f"h{k}" for k in range(1, 7)})]
-        best = max(heavy, key=len)
-    smoothed = {p: below[best] if p[: len(best)] == best else fused[p] for p in fused}
-    return {p for p, score in smoothed.items() if score >= THRESHOLD * max(below[best], 1e-9)}
+            plain[path[:k]] += length[path]
+            links[path[:k]] += linked[path]
+    inner = defaultdict(list)
+    for path in below:
+        if path:
+            inner[path[:-1]].append(path)
+    best: Path = ()
+    while True:
+        # A container with a heading of its own is the article, not a frame around it.
+        if any(p[-1].tag in HEADINGS for p in inner[best]):
+            break
+        frames = [p for p in inner[best] if p[-1].tag in BLOCKS - TEXT_BLOCKS and below[p] > THRESHOLD * below[best]]
+        if not frames:
+            break
+        best = max(frames, key=below.get)
+
+    def stays(path: Path) -> bool:
+        if path[: len(best)] != best:
+            return fused[path] >= THRESHOLD * max(below[best], 1e-9)
+        for k in range(len(best) + 1, len(path) + 1):
+            part = path[:k]
+            menu = part[-1].tag in BLOCKS - TEXT_BLOCKS and links[part] > LINK_SHARE * (plain[part] + links[part])
+            if (part[-1].furniture or menu) and below[part] < THRESHOLD * below[best]:
+                return False
+        return True
+
+    return {p for p in fused if stays(p)}
 
 
 def main_text(page: str) -> str:
