@@ -8,16 +8,16 @@ regression per language is fitted.  Scoring a batch is two matrix products.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-LETTER = re.compile(r"[^\W\d_]")
+LETTER = regex.compile(r"\p{L}")
 UNKNOWN = "und"
 _CODES = 1 << 18
 _ROWS, _PART = 256, 1 << 20
@@ -26,8 +26,8 @@ _ROWS, _PART = 256, 1 << 20
 @dataclass(frozen=True)
 class KernelSettings:
     per_language: int = 300  # training texts of a language, at most
-    landmarks: int = 128
-    ngrams: int = 8192  # n-grams compared: those found in most landmarks, but not in all
+    landmarks: int = 128  # in all, but at least least_landmarks of each language
+    least_landmarks: int = 8
     ridge: float = 1e-2
 
 
@@ -58,14 +58,17 @@ class KernelClassifier:
         if not rows:
             return cls([], np.zeros(_CODES, np.int32), np.zeros((1, 1)), np.zeros((1, 0)))
         found = np.zeros(_CODES)
-        marks = [rows[k] for k in np.linspace(0, len(rows) - 1, min(settings.landmarks, len(rows))).astype(int)]
+        each, marks = max(settings.least_landmarks, settings.landmarks // len(languages)), []
+        for language in languages:
+            own = [row for row in rows if row[1] == language]
+            marks += [own[k] for k in np.linspace(0, len(own) - 1, min(each, len(own))).astype(int)]
         for piece, _ in marks:
             seen = np.zeros(_CODES, bool)
             for codes in _ngram_codes(piece.lower().encode()):
                 seen[codes] = True
             found += seen
         found[found == len(marks)] *= len(marks) == 1
-        chosen = np.argsort(-found, kind="stable")[: min(settings.ngrams, int((found > 0).sum()))]
+        chosen = np.flatnonzero(found)  # every n-gram of a landmark, unless all have it
         column = np.full(_CODES, len(chosen), np.int32)
         column[chosen] = np.arange(len(chosen))
         model = cls(languages, column, np.zeros((len(chosen), 1)), np.zeros((1, 1)))

@@ -126,7 +126,7 @@ def _content_paths(pieces: list[tuple[int, Path, str]]) -> set[Path]:
         else:
             length[path] += n
             marks[path] += len(PUNCTUATION.findall(text))
-    weight = {p: FURNITURE_WEIGHT ** sum(step.furniture for step in p) for p in length}
+    weight = {p: FURNITURE_WEIGHT if any(step.furniture for step in p) else 1.0 for p in length}
     all_length = sum(length[p] * w for p, w in weight.items()) or 1
     all_marks = sum(marks[p] * w for p, w in weight.items()) or 1
     fused = {p: w * (length[p] / all_length + marks[p] / all_marks) for p, w in weight.items()}
