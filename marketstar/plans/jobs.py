@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from marketstar.operators.keys import surrogate_keys as _surrogate_keys
 from marketstar.plans import analytics as A
 from marketstar.plans import audits as U
+from marketstar.plans import changes as CH
+from marketstar.plans import deliveries as D
 from marketstar.plans import fact as FT
 from marketstar.plans import marts as MT
 from marketstar.plans import models as M
@@ -22,6 +24,7 @@ from marketstar.plans import order_paired as OP
 from marketstar.plans import questions as Q
 from marketstar.plans import refresh as RF
 from marketstar.plans import report as RP
+from marketstar.plans import sales as SA
 from marketstar.plans import warehouse as WH
 from marketstar.sources import extracts as X
 from marketstar.sources.store import WarehouseStore
@@ -501,3 +504,25 @@ def city_directory(spark: SparkSession, source: str) -> DataFrame:
 
 def order_mart(spark: SparkSession, source: str) -> DataFrame:
     return MT.order_mart(_ex(spark, source))
+
+
+# -- deliveries, changes and planning ------------------------------------------------------
+
+def delivery_reconciliation(spark: SparkSession, source: str) -> DataFrame:
+    return D.delivery_reconciliation(_ex(spark, source))
+
+
+def delivery_promise(spark: SparkSession, source: str) -> DataFrame:
+    return D.delivery_promise(_ex(spark, source))
+
+
+def extract_changes(spark: SparkSession, source: str) -> DataFrame:
+    return CH.extract_changes(_earlier(spark, source), _ex(spark, source))
+
+
+def payment_allocation(spark: SparkSession, source: str) -> DataFrame:
+    return SA.payment_allocation(_ex(spark, source))
+
+
+def sales_forecast(spark: SparkSession, source: str) -> DataFrame:
+    return SA.sales_forecast(_ex(spark, source))

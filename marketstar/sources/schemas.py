@@ -60,6 +60,9 @@ RECORD_KEYS = {
     "shop_users": "user_name", "shop_sellers": "seller_id", "shop_products": "product_id",
 }
 
+# The carrier's own record of deliveries, which lies beside the extracts.
+CARRIER_DELIVERIES = T.StructType([T.StructField("order_id", T.StringType()), T.StructField("carrier_delivered_date", T.StringType())])
+
 # Milestone timestamp -> (date key column, time key column) in the fact table.
 MILESTONE_KEYS: list[tuple[str, str, str]] = [
     ("order_date", "order_date", "order_time"),

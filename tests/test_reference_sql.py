@@ -38,7 +38,7 @@ def dataset(request, data_dir):
     if not folder.exists():
         pytest.skip(f"{request.param} extracts not found")
     con = duckdb.connect()
-    for t in [*EXTRACTS, *EARLIER_TABLES.values()]:
+    for t in [*EXTRACTS, *EARLIER_TABLES.values(), "carrier_deliveries"]:
         con.sql(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
     return str(folder), con
 
