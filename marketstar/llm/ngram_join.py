@@ -204,8 +204,9 @@ class _Signer:
                 shared = self.shared(own)
                 yield own, len(own) - int(shared.sum()), signatures(own, shared, frequent, self.percent)
 
-    def signatures_alone(self, batch: pa.RecordBatch) -> Iterator[np.ndarray]:
-        return (found for *_, found in self(batch))
+    def signature_hashes(self, batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+        # Signatures are the smallest hashes of their sets; mixed, they fill all of a filter.
+        return (_mixed(found) for *_, found in self(batch))
 
 
 def _sketch(own: np.ndarray, bits: int = _SKETCH) -> np.ndarray:
@@ -229,7 +230,7 @@ def _shared_signatures(signer: _Signer, repeated: SeenAgain):
             sets, found, sketches = [], [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
             for tokens, alone, signed in signer(batch):
                 set_id = xxhash.xxh3_64_intdigest(tokens.tobytes()) >> 1
-                signed = signed[repeated(signed)]
+                signed = signed[repeated(_mixed(signed))]
                 if set_id in seen or not len(signed):
                     continue
                 seen.add(set_id)
@@ -323,7 +324,7 @@ def _links(rows: DataFrame, profiles: DataFrame, size: int, percent: int, class_
         profiles.where("token is not null").select("token"), lambda batch: iter([np.repeat(batch.column(0).to_numpy().view(np.uint64), 2)])
     )
     signer = _Signer(shared_tokens, _frequent_tokens(profiles, class_bits), class_bits, size, percent)
-    repeated = seen_again(rows, signer.signatures_alone)
+    repeated = seen_again(rows, signer.signature_hashes)
     signed = tables.written(rows.mapInArrow(_shared_signatures(signer, repeated), _SIGNED))
     members = signed.where("signature is not null").drop("sketch")
     lightest = F.min(F.struct((F.col("own") / F.col("n")).alias("share"), "set_id", "n")).alias("hub")
