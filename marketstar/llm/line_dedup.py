@@ -21,6 +21,10 @@ from pyspark.sql.types import LongType, StringType, StructType
 from marketstar.llm.seen_again import FILTER_BITS, SeenAgain, seen_again
 from marketstar.llm.text import utf8, written
 
+#: Lines that count as common, at most.
+_COMMON = 10_000
+
+
 def _keys(text: bytes, min_chars: int) -> set[bytes]:
     keys = {line.strip().lower() for line in text.split(b"\n")}
     return {k for k in keys if len(k) >= min_chars and (len(k) >= 4 * min_chars or len(k.decode()) >= min_chars)}
@@ -79,15 +83,17 @@ def drop_shared_lines(docs: DataFrame, min_docs: int = 3, min_chars: int = 20, f
     hashes_of = lambda batch: (_hashes(_keys(text, min_chars)) for text in utf8(batch.column(1)))
     repeated = seen_again(rows, hashes_of, filter_bits)
     suspects = written(rows.mapInArrow(_suspects(repeated, min_chars), "doc_id long, line binary"))
-    shared = (
-        suspects.groupBy("line").agg(F.count("*").alias("n_docs"), F.max("doc_id").alias("last_doc")).where(F.col("n_docs") >= min_docs)
-    )
-    losses = (
-        suspects.join(shared, "line")
-        .where(F.col("doc_id") < F.col("last_doc"))
-        .groupBy(F.col("doc_id").alias("_loser"))
-        .agg(F.collect_set("line").alias("_lines"))
+    shared = written(suspects.groupBy("line").agg(F.count("*").alias("n_docs"), F.max("doc_id").alias("last_doc")).where(F.col("n_docs") >= min_docs))
+    # Common lines must not meet in one task.  At most _COMMON lines can each hold one
+    # part in _COMMON of all suspects, so they are few enough to go to the suspects instead.
+    total = shared.agg(F.coalesce(F.sum("n_docs"), F.lit(0))).first()[0]
+    is_common = F.col("n_docs") * _COMMON >= total
+    common = F.broadcast(shared.where(is_common).select("line", F.col("last_doc").alias("common_doc")))
+    placed = suspects.join(common, "line", "left")
+    lost = placed.where("doc_id < common_doc").select("doc_id", "line").unionByName(
+        placed.where("common_doc is null").join(shared.where(~is_common), "line").where("doc_id < last_doc").select("doc_id", "line")
     )
+    losses = lost.groupBy(F.col("doc_id").alias("_loser")).agg(F.collect_set("line").alias("_lines"))
     return (
         docs.join(losses.hint("shuffle_hash"), docs["doc_id"] == losses["_loser"], "left")
         .withColumn("cleaned", _without(docs["text"], losses["_lines"]))

@@ -25,14 +25,25 @@ WINDOW = 5
 SEPARATOR = re.compile(r"\s(?:[|»›>•·]|::|->)\s")
 #: Ends of a sentence, quotation marks and brackets after them included.
 SENTENCE_END = re.compile(r"[.!?:;…。！？][\"'”’»)\]]*\s*$")
-#: Phrases of notices and page furniture in the four languages of the corpus.
+#: Phrases of notices and page furniture in English, German, French and Spanish.
 BOILERPLATE = re.compile(
-    r"all rights reserved|terms of (?:use|service)|privacy policy|cookie policy|we use cookies|accept cookies"
-    r"|subscribe to our|sign up for|click here|read more|share this|enable javascript|back to top"
-    r"|alle rechte vorbehalten|datenschutzerklärung|tous droits réservés|politique de confidentialité"
-    r"|todos los derechos reservados|política de privacidad",
+    r"all rights reserved|terms of (?:use|service)|privacy policy|cookie policy|(?:we|site|page) uses? cookies|accept (?:all )?cookies"
+    r"|subscribe to our|sign up for|click here|read more|share (?:this|on)|(?:follow|like|find) us on|enable javascript|back to top"
+    r"|(?:©|\(c\)|copyright)\s*(?:©|\(c\)|\d{4})|powered by \w+$"
+    r"|alle rechte vorbehalten|datenschutzerklärung|(?:verwende[nt]|nutz(?:en|t)) cookies|folgen sie uns|mehr erfahren$|nach oben$"
+    r"|tous droits réservés|politique de confidentialité|utilis(?:ons|e) des cookies|suivez-nous|en savoir plus$|haut de page"
+    r"|todos los derechos reservados|política de (?:privacidad|cookies)|utiliza(?:mos)? cookies|síguenos|leer más$|volver arriba",
     re.IGNORECASE,
 )
+#: Words that menus are made of, in the same languages.
+MENU_WORDS = frozenset(
+    "home menu about contact contacts blog news products services shop store cart checkout login logout register search help faq support "
+    "careers jobs press sitemap privacy terms account next previous "
+    "startseite menü über kontakt produkte leistungen warenkorb anmelden suche hilfe karriere presse impressum datenschutz agb "
+    "accueil propos produits boutique panier connexion recherche aide carrières mentions légales "
+    "inicio menú nosotros contacto productos servicios tienda carrito buscar ayuda empleo prensa aviso legal".split()
+)
+WORD = re.compile(r"[^\W\d_]+")
 
 
 @dataclass(frozen=True)
@@ -44,6 +55,7 @@ class LineRules:
     shouted: float = 0.6  # share of capitals among letters, in lines of some length
     shouted_letters: int = 20
     unpunctuated_words: int = 3  # lines of so few words need an end of sentence
+    menu_share: float = 0.5  # menu words among the words of a line without an end of sentence
     notice_words: int = 40  # longer lines may mention a notice in passing
     stuttered: float = 0.5  # share of words that repeat the word before
     most_lost: float = 0.4  # share of the words a document may lose
@@ -59,9 +71,14 @@ class LineRules:
             return True
         if n_words > 3 and sum(map(eq, words, words[1:])) >= self.stuttered * n_words:
             return True
-        if n_words <= self.unpunctuated_words and not SENTENCE_END.search(line):
-            return True
-        return n_words <= self.notice_words and BOILERPLATE.search(line) is not None
+        if not SENTENCE_END.search(line):
+            if n_words <= self.unpunctuated_words:
+                return True
+            # Long lines can't be menus: counting their words would only take time.
+            names = WORD.findall(line.lower()) if n_words <= self.notice_words else []
+            if names and sum(map(MENU_WORDS.__contains__, names)) >= self.menu_share * len(names):
+                return True
+        return n_words <= self.notice_words and BOILERPLATE.search(line.strip()) is not None
 
 
 def repeated_words(words: list[bytes]) -> int:
@@ -77,7 +94,7 @@ def repeated_words(words: list[bytes]) -> int:
     return covered
 
 
-def _judge(text: str, rules: LineRules) -> tuple:
+def judge_text(text: str, rules: LineRules) -> tuple:
     words = text.encode().split()
     lines = text.split("\n")
     earlier: set[str] = set()
@@ -118,7 +135,7 @@ def clean_lines(docs: DataFrame, rules: LineRules | None = None) -> DataFrame:
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [_judge(text or "", rules) for text in batch.column(1).to_pylist()]
+            rows = [judge_text(text or "", rules) for text in batch.column(1).to_pylist()]
             columns = zip(*rows, strict=True) if rows else [()] * (len(_FIELDS) - 1)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), *(pa.array(c, f.type) for c, f in zip(columns, list(_FIELDS)[1:], strict=True))], schema=_FIELDS
