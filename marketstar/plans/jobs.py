@@ -85,28 +85,29 @@ def surrogate_keys(spark: SparkSession, source: str) -> DataFrame:
 
 
 def dim_feedback(spark: SparkSession, source: str) -> DataFrame:
-    """The feedback dimension as loaded."""
-    return _w(spark, source).dim_feedback
+    """The feedback dimension, built from its own extracts."""
+    return WH.build_dimension(spark, _ex(spark, source), "dim_feedback")
 
 
 def dim_seller(spark: SparkSession, source: str) -> DataFrame:
-    """The seller dimension as loaded."""
-    return _w(spark, source).dim_seller
+    """The seller dimension, built from its own extracts."""
+    return WH.build_dimension(spark, _ex(spark, source), "dim_seller")
 
 
 def dim_product(spark: SparkSession, source: str) -> DataFrame:
-    """The product dimension as loaded."""
-    return _w(spark, source).dim_product
+    """The product dimension, built from its own extracts."""
+    return WH.build_dimension(spark, _ex(spark, source), "dim_product")
 
 
 def dim_order_payment(spark: SparkSession, source: str) -> DataFrame:
-    """The order dimension (order x buyer address x payment) as loaded."""
-    return _w(spark, source).dim_order_payment
+    """The order dimension (order x buyer address x payment), built from its own extracts."""
+    return WH.build_dimension(spark, _ex(spark, source), "dim_order_payment")
 
 
 def feedback_keys(spark: SparkSession, source: str) -> DataFrame:
     """Feedback keys and date keys per order with feedback."""
-    return FT.feedback_keys(_ex(spark, source).feedback, _w(spark, source).dim_feedback)
+    ex = _ex(spark, source)
+    return FT.feedback_keys(ex.feedback, WH.build_dimension(spark, ex, "dim_feedback"))
 
 
 def milestone_keys(spark: SparkSession, source: str) -> DataFrame:

@@ -106,6 +106,11 @@ def build_dimensions(spark: SparkSession, ex: Extracts, only: list[str] | None =
     return _in_parallel({t: b for t, b in builders.items() if only is None or t in only})
 
 
+def build_dimension(spark: SparkSession, ex: Extracts, table: str) -> DataFrame:
+    """One dimension of a fresh load; only its own extracts are read."""
+    return _conformed(_dimension_builders(spark, ex)[table](), table)
+
+
 def build_warehouse(spark: SparkSession, ex: Extracts, pairing: str = "item") -> Warehouse:
     """Build every table of a fresh load without writing anything."""
     d = build_dimensions(spark, ex)
@@ -364,13 +369,18 @@ def ensure_warehouse(spark: SparkSession, source: str, store: str | None = None,
     """The warehouse loaded from ``source``, with what has been appended to it since.
 
     Input files are only loaded if they never were; a finished load is read as it
-    is, and nothing is published."""
+    is, and nothing is published.  A ``store`` that holds a warehouse of other
+    files is left alone: reading raises :class:`LookupError`.  Without ``store``,
+    each source folder has one of its own, which follows its files."""
     ws = WarehouseStore(spark, store or _store_for(spark, source))
     ex = Extracts(spark, source, fmt)
     run_id, newest = load_run_id(spark, ws, ex), ws.latest()
     if newest and newest.origin == run_id:
         return Warehouse.from_store(ws, newest)
-    return Warehouse.from_store(ws, ws.find_run(run_id) or _write_run(spark, ws, ex, run_id, "item"))
+    finished = ws.find_run(run_id)
+    if store and newest and not finished:
+        raise LookupError(f"the warehouse at {ws.root} was not loaded from {source}; load_warehouse or append_load would change it")
+    return Warehouse.from_store(ws, finished or _write_run(spark, ws, ex, run_id, "item"))
 
 
 def _store_for(spark: SparkSession, source: str) -> str:

@@ -8,6 +8,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from marketstar.plans import jobs
 from marketstar.plans import warehouse as WH
 from marketstar.sources.extracts import Extracts
 from marketstar.sources.schemas import LOAD_ORDER
@@ -192,6 +193,26 @@ def test_reading_after_an_append_keeps_it_and_its_audits(spark, scratch):
     assert all(r.violations == 0 for r in ws.read("audit_primary_keys").collect())
 
 
+def test_reading_another_source_leaves_a_store_alone(spark, scratch):
+    store = str(scratch / f"store-{uuid.uuid4().hex[:8]}")
+    WH.load_warehouse(spark, folder(scratch, with_sellers("s1"), spark), store)
+    newest = WarehouseStore(spark, store).latest()
+    with pytest.raises(LookupError, match="was not loaded from"):
+        WH.ensure_warehouse(spark, folder(scratch, with_sellers("s2"), spark), store)
+    assert WarehouseStore(spark, store).latest() == newest
+
+
+def test_dimensions_need_only_their_own_extracts(spark, scratch):
+    loaded = WH.ensure_warehouse(spark, folder(scratch, spark=spark))
+    # A made-up corrupted timestamp, which fails a whole load.
+    damaged = ROWS | {"order_feedback": [*ROWS["order_feedback"][:2], ("f2", "o5", 5, "N/A", None)]}
+    source = folder(scratch, damaged, spark)
+    for table in ("dim_feedback", "dim_seller", "dim_product", "dim_order_payment"):
+        built = getattr(jobs, table)(spark, source)
+        assert built.schema.simpleString() == loaded.table(table).schema.simpleString()
+        assert sorted(map(tuple, built.collect())) == sorted(map(tuple, loaded.table(table).collect())), table
+
+
 def test_a_commit_on_a_stale_base_is_refused_and_concurrent_appends_both_stay(spark, scratch):
     store = str(scratch / f"store-{uuid.uuid4().hex[:8]}")
     WH.load_warehouse(spark, folder(scratch, with_sellers("s1"), spark), store)
