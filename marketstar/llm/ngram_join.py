@@ -29,12 +29,12 @@ from pyspark.sql.types import BooleanType
 
 from marketstar.llm.components import connected_components
 from marketstar.llm.seen_again import SeenAgain, seen_again
-from marketstar.llm.text import Tables, utf8, written
+from marketstar.llm.text import Tables, slices, utf8, written
 
 #: Bits of the table that tells frequent tokens; tokens that share a bit share a class.
 CLASS_BITS = 1 << 24
 #: Bytes of text that are hashed at a time, and tokens gathered before they are counted.
-_SLICE, _GATHERED = 1 << 20, 1 << 21
+_SLICE, _GATHERED = 1 << 18, 1 << 21
 #: Bits of the sketch that bounds the difference of two sets.
 _SKETCH = 1024
 #: Sizes of 16 shingles and more use pairs; classes hold about four tokens of a prefix.
@@ -155,12 +155,16 @@ def _profiles(size: int):
         pending, held = [], 0
 
         def repeated() -> pa.RecordBatch:
-            tokens, counts = np.unique(np.concatenate(pending), return_counts=True)
-            tokens, counts = tokens[counts > 1], counts[counts > 1]
+            tokens = np.concatenate(pending)
+            pending.clear()
+            tokens.sort()
+            # Where equal neighbours begin and end; np.unique would take several times the memory.
+            edges = np.flatnonzero(np.diff(tokens[1:] == tokens[:-1], prepend=False, append=False))
+            tokens, counts = tokens[edges[::2]], edges[1::2] - edges[::2] + 1
             none = pa.nulls(len(tokens), pa.int64())
             return pa.RecordBatch.from_arrays([none, none, none, pa.array(tokens.view(np.int64)), pa.array(counts)], names)
 
-        for batch in batches:
+        for batch in slices(batches):
             ids, sizes = [], []
             for own in shingle_sets(utf8(batch.column(1)), size):
                 ids.append(xxhash.xxh3_64_intdigest(own.tobytes()) >> 1 if len(own) else None)
@@ -169,7 +173,7 @@ def _profiles(size: int):
                 held += len(own)
                 if held >= _GATHERED:
                     yield repeated()
-                    pending, held = [], 0
+                    held = 0
             none = pa.nulls(len(ids), pa.int64())
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.int64()), pa.array(sizes, pa.int64()), none, none], names)
         if pending:
@@ -226,7 +230,7 @@ def _shared_signatures(signer: _Signer, repeated: SeenAgain):
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()  # of the copies in a task, one will do
         names = [c.split()[0] for c in _SIGNED.split(", ")]
-        for batch in batches:
+        for batch in slices(batches):
             sets, found, sketches = [], [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
             for tokens, alone, signed in signer(batch):
                 set_id = xxhash.xxh3_64_intdigest(tokens.tobytes()) >> 1
@@ -307,7 +311,7 @@ def _sets(rows: DataFrame, members: DataFrame, size: int) -> DataFrame:
     wanted = _all_of(members.select("doc_id"))
 
     def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             batch = batch.filter(pa.array(wanted(_mixed(batch.column(0).to_numpy().view(np.uint64)))))
             sets = list(shingle_sets(utf8(batch.column(1)), size))
             ids = [xxhash.xxh3_64_intdigest(own.tobytes()) >> 1 for own in sets]

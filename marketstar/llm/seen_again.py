@@ -16,6 +16,8 @@ import pyarrow as pa
 from pyspark.broadcast import Broadcast
 from pyspark.sql import DataFrame
 
+from marketstar.llm.text import slices
+
 #: Bits of each filter, at most: 32 MB.
 FILTER_BITS = 1 << 28
 _LEAST_BITS = 1 << 12
@@ -46,7 +48,7 @@ def _set_bits(hashes_of: Callable[[pa.RecordBatch], Iterator[np.ndarray]], bits:
             return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in columns], ["part", "once", "again"])
 
         pending, size = [], 0
-        for batch in batches:
+        for batch in slices(batches):
             for hashes in hashes_of(batch):
                 if len(hashes):
                     pending.append(hashes)
