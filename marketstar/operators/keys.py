@@ -27,6 +27,7 @@ from marketstar.session import ensure_checkpoint_dir
 _ROW = "__row_id"
 _SALT = "__salt"
 _SEED = 42
+_SALTS = 256
 _PART = "__part"
 _OFFSET = "__offset"
 _INDEX_BITS = 33  # monotonically_increasing_id keeps the in-partition index in the low 33 bits
@@ -54,7 +55,9 @@ def surrogate_keys(
     # Identical rows share every sort key, so a range partition could not
     # split a large group of copies; a seeded random last key spreads them over
     # partitions.  Copies are interchangeable, so the keyed table is the same.
-    salted = df.withColumn(_SALT, F.rand(_SEED))
+    # One byte is enough for that; a whole random number is a third of what a
+    # narrow row weighs in the shuffle.
+    salted = df.withColumn(_SALT, F.floor(F.rand(_SEED) * _SALTS).cast("smallint"))
     ordered = salted.orderBy(*key_order(df, order_by), F.col(_SALT)).drop(_SALT)
     staged = ordered.withColumn(_ROW, F.monotonically_increasing_id()).checkpoint(eager=True)
 

@@ -102,14 +102,17 @@ def order_payment_rows(orders: DataFrame, users: DataFrame, payments: DataFrame)
     order are already distinct (every output row names exactly one row of each
     side, or the single NULL extension of a side without matches), so no
     de-duplication is needed after the joins.
+
+    Orders and payments are spread by order before their repeats are removed, so
+    that one shuffle of each serves the de-duplication and the join.
     """
     o = orders.select("order_id", F.col("order_status").alias("order_state"),
-                      F.col("user_name").alias("customer_id")).distinct()
+                      F.col("user_name").alias("customer_id")).repartition("order_id").distinct()
     u = users.select(F.col("user_name").alias("customer_id"), "customer_zip_code",
                      "customer_city", "customer_state").distinct()
     p = payments.select("order_id", "payment_sequential", "payment_type",
-                        "payment_installments", "payment_value").distinct()
-    return o.join(u, "customer_id", "left").join(p, "order_id", "left").select(
+                        "payment_installments", "payment_value").repartition("order_id").distinct()
+    return o.join(p, "order_id", "left").join(u, "customer_id", "left").select(
         "order_id", "order_state", "customer_id", "customer_zip_code", "customer_city",
         "customer_state", "payment_sequential", "payment_type", "payment_installments",
         "payment_value",

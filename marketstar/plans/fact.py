@@ -36,14 +36,15 @@ def feedback_keys(feedback: DataFrame, dim_feedback: DataFrame) -> DataFrame:
     ``feedback`` must be staged strictly, so bad timestamp text fails here.
     Forms are de-duplicated on (id, order, date keys) before the key lookup;
     distinct forms then give distinct rows, because different feedback ids
-    own disjoint key sets.
+    own disjoint key sets.  Forms are spread by id first: that one shuffle
+    serves the de-duplication and the lookup.
     """
     forms = feedback.select(
         "feedback_id",
         "order_id",
         date_key("feedback_form_sent_date").alias("feedback_form_sent_date"),
         date_key("feedback_answer_date").alias("feedback_answer_date"),
-    ).distinct()
+    ).repartition("feedback_id").distinct()
     keys = dim_feedback.select("feedback_id", "feedback_sk")
     return forms.join(keys, "feedback_id", "inner").select(
         "order_id", "feedback_sk", "feedback_form_sent_date", "feedback_answer_date"
