@@ -41,15 +41,22 @@ class OrderPairedCounts:
         """Per order: distinct items, product keys, seller keys, milestone tuples
         (and the late ones).  A struct is never NULL, so a NULL key or an
         item-less order's NULL row counts as one element, as it does in the
-        fact."""
+        fact.
+
+        The lines already lie together by order and an order has few of them, so
+        its sets are gathered in place; distinct counts would copy every line
+        once per set and shuffle the copies."""
         late = _filled("delivery_date") > _filled("estimated_date_delivery")
         milestones = F.struct(*MILESTONE_FIELDS)
+        # Adding 0 makes -0.0 equal to 0.0, as de-duplication has it.
+        items = F.struct("order_item_id", *[(F.col(c) + F.lit(0.0)).alias(c) for c in ("price", "shipping_cost")])
+        distinct = lambda value: F.size(F.collect_set(value)).cast("long")
         return self.lines.groupBy("order_id").agg(
-            F.count_distinct(F.struct(*LINE_FIELDS)).alias("n_items"),
-            F.count_distinct(F.struct("product_fk")).alias("n_products"),
-            F.count_distinct(F.struct("seller_fk")).alias("n_sellers"),
-            F.count_distinct(milestones).alias("n_milestones"),
-            F.count_distinct(F.when(late, milestones)).alias("n_late_milestones"),
+            distinct(items).alias("n_items"),
+            distinct(F.struct("product_fk")).alias("n_products"),
+            distinct(F.struct("seller_fk")).alias("n_sellers"),
+            distinct(milestones).alias("n_milestones"),
+            distinct(F.when(late, milestones)).alias("n_late_milestones"),
         )
 
     def fan_out(self) -> DataFrame:

@@ -7,6 +7,8 @@ import uuid
 import pytest
 
 from marketstar.plans import dimensions, fact
+from marketstar.plans.order_paired import OrderPairedCounts
+from marketstar.plans.warehouse import build_warehouse
 from marketstar.sources.extracts import Extracts
 
 from tests.micro import write_extracts
@@ -39,3 +41,16 @@ def test_order_rows(extracts):
 def test_feedback_forms(spark, extracts):
     keys = spark.createDataFrame([("f1", 1)], "feedback_id string, feedback_sk long")
     assert shuffles(fact.feedback_keys(extracts.feedback, keys)) == 2
+
+
+def test_sets_of_an_order(spark, extracts):
+    counts = OrderPairedCounts(build_warehouse(spark, extracts), extracts)
+    assert shuffles(counts.line_sets()) == shuffles(counts.lines)
+
+
+def test_negative_zero_is_no_item_of_its_own(spark, extracts):
+    counts = OrderPairedCounts(build_warehouse(spark, extracts), extracts)
+    line = {c: "1" for c in counts.lines.columns} | {"order_id": "'o'", "shipping_cost": "0D"}
+    rows = [spark.range(1).selectExpr(*(f"{v} AS {c}" for c, v in (line | {"price": p}).items())) for p in ("0D", "-0D", "double('-0.0')", "double('NaN')", "double('NaN')")]
+    counts.lines = rows[0].union(rows[1]).union(rows[2]).union(rows[3]).union(rows[4])
+    assert counts.line_sets().first().n_items == 2
