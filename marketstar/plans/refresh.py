@@ -32,14 +32,17 @@ def match_rows(old: DataFrame, new: DataFrame, key: str) -> tuple[DataFrame, Dat
     by one: of surplus old ones, those with the smallest keys stay.
     """
     columns = [c for c in old.columns if c != key]
-    had = old.groupBy(*columns).agg(F.count("*").alias("_had"))
-    wanted = new.select(*columns).groupBy(*columns).agg(F.count("*").alias("_wanted"))
-    same = lambda a, b: [a[c].eqNullSafe(b[c]) for c in columns]
-    numbered = old.withColumn("_copy", F.row_number().over(Window.partitionBy(*columns).orderBy(key)))
-    kept = numbered.join(wanted, same(numbered, wanted)).where(F.col("_copy") <= F.col("_wanted")).select(*(numbered[c] for c in old.columns))
-    missing = F.col("_wanted") - F.coalesce("_had", F.lit(0))
-    added = wanted.join(had, same(wanted, had), "left").where(missing > 0).select(*(wanted[c] for c in columns), F.explode(F.sequence(F.lit(1), missing)).alias("_copy"))
-    return kept, added.drop("_copy")
+    # Old and new copies of a row meet in one shuffle: the old ones first, by key.
+    both = old.withColumn("_old", F.lit(1)).unionByName(new.select(*columns).withColumn("_old", F.lit(0)), allowMissingColumns=True)
+    copies = Window.partitionBy(*columns)
+    met = both.withColumns({
+        "_copy": F.row_number().over(copies.orderBy(F.desc("_old"), key)),
+        "_had": F.sum("_old").over(copies),
+        "_wanted": F.sum(1 - F.col("_old")).over(copies),
+    })
+    kept = met.where((F.col("_old") == 1) & (F.col("_copy") <= F.col("_wanted"))).select(*old.columns)
+    added = met.where((F.col("_old") == 0) & (F.col("_copy") - F.col("_had") > F.col("_had"))).select(*columns)
+    return kept, added
 
 
 def refresh_load(spark: SparkSession, earlier: Extracts, later: Extracts, store: str | None = None) -> DataFrame:

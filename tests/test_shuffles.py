@@ -8,6 +8,7 @@ import pytest
 
 from marketstar.plans import dimensions, fact
 from marketstar.plans.order_paired import OrderPairedCounts
+from marketstar.plans.refresh import match_rows
 from marketstar.plans.warehouse import build_warehouse
 from marketstar.sources.extracts import Extracts
 
@@ -54,3 +55,9 @@ def test_negative_zero_is_no_item_of_its_own(spark, extracts):
     rows = [spark.range(1).selectExpr(*(f"{v} AS {c}" for c, v in (line | {"price": p}).items())) for p in ("0D", "-0D", "double('-0.0')", "double('NaN')", "double('NaN')")]
     counts.lines = rows[0].union(rows[1]).union(rows[2]).union(rows[3]).union(rows[4])
     assert counts.line_sets().first().n_items == 2
+
+
+def test_old_and_new_rows_meet_once(spark):
+    old = spark.createDataFrame([(1, "a")], "k long, x string")
+    kept, added = match_rows(old, old.select("x"), "k")
+    assert (shuffles(kept), shuffles(added)) == (1, 1)
