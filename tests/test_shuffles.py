@@ -6,7 +6,7 @@ import uuid
 
 import pytest
 
-from marketstar.plans import dimensions, fact
+from marketstar.plans import dimensions, fact, models
 from marketstar.plans.order_paired import OrderPairedCounts
 from marketstar.plans.refresh import match_rows
 from marketstar.plans.warehouse import build_warehouse
@@ -61,3 +61,8 @@ def test_old_and_new_rows_meet_once(spark):
     old = spark.createDataFrame([(1, "a")], "k long, x string")
     kept, added = match_rows(old, old.select("x"), "k")
     assert (shuffles(kept), shuffles(added)) == (1, 1)
+
+
+@pytest.mark.parametrize("learned", [models.low_score_risk])
+def test_models_read_the_extracts_once(spark, data_dir, learned):
+    assert not learned(Extracts(spark, str(data_dir))).inputFiles()
