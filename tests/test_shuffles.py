@@ -63,6 +63,6 @@ def test_old_and_new_rows_meet_once(spark):
     assert (shuffles(kept), shuffles(added)) == (1, 1)
 
 
-@pytest.mark.parametrize("learned", [models.low_score_risk])
+@pytest.mark.parametrize("learned", [models.low_score_risk, models.delivery_days_forecast])
 def test_models_read_the_extracts_once(spark, data_dir, learned):
     assert not learned(Extracts(spark, str(data_dir))).inputFiles()
