@@ -9,6 +9,7 @@ shrink to one partial row per task before any shuffle.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,13 +32,30 @@ def repeated_values(df: DataFrame, column: str) -> DataFrame:
     return counts.agg(F.count_if(F.col(column).isNotNull() & (F.col("__n") > 1)).cast("long").alias("repeated_keys"))
 
 
+def key_counts(df: DataFrame, key: str) -> DataFrame:
+    """One row about a whole-number key: ``present`` and ``absent`` values, ``different``
+    ones, and the ``first`` and ``last``.
+
+    Different values are counted exactly, as bits: surrogate keys are dense, so
+    32,768 of them travel as one bitmap instead of one row each."""
+    buckets = df.groupBy(F.bitmap_bucket_number(key)).agg(
+        F.count(key).alias("present"), F.count_if(F.col(key).isNull()).alias("absent"),
+        F.bitmap_construct_agg(F.bitmap_bit_position(key)).alias("bits"),
+        F.min(key).alias("first"), F.max(key).alias("last"),
+    )
+    total = lambda c: F.coalesce(F.sum(c), F.lit(0)).cast("long")
+    return buckets.agg(
+        total("present").alias("present"), total("absent").alias("absent"),
+        total(F.bitmap_count("bits")).alias("different"),
+        F.min("first").cast("long").alias("first"), F.max("last").cast("long").alias("last"),
+    )
+
+
 def primary_key_check(df: DataFrame, key: str, table: str) -> DataFrame:
     """Two rows for ``table``: rule ``duplicate`` (non-null key values minus
     distinct non-null values) and rule ``null`` (rows whose key is NULL)."""
-    stats = df.agg(
-        (F.count(key) - F.count_distinct(key)).cast("long").alias("duplicate"),
-        F.count_if(F.col(key).isNull()).cast("long").alias("null"),
-    )
+    stats = key_counts(df, key).select(
+        (F.col("present") - F.col("different")).alias("duplicate"), F.col("absent").alias("null"))
     return stats.select(
         F.lit(table).alias("table_name"), F.lit(key).alias("key_column"),
         F.explode(F.array(
@@ -54,12 +72,45 @@ def foreign_key_check(
     into ``missing`` (0 or NULL) and ``orphans`` (any other value).
 
     ``links`` holds (fact column, dimension table name, dimension, key column).
+    A dimension whose keys leave no gap holds every value between its first and
+    last key, so its fact columns are checked while the fact is read.  Columns of
+    other dimensions are looked up (see :func:`_look_up`).
+    """
+    spark = fact.sparkSession
+    names = spark.createDataFrame([(fk, table) for fk, table, _, _ in links], "fk_column string, dim_table string")
+    keys = {table: (dim, key) for _, table, dim, key in links}
+    counts = {table: key_counts(dim, key).first() for table, (dim, key) in keys.items()}
+    dense = {t: (c.first, c.last) for t, c in counts.items() if c.different and c.different == c.last - c.first + 1}
+
+    parts = []
+    between = [(fk, *dense[table]) for fk, table, _, _ in links if table in dense]
+    if between:
+        tests = []
+        for fk, first, last in between:
+            value = F.coalesce(F.col(fk).cast("long"), F.lit(0))
+            unmatched = F.col(fk).isNull() | ~value.between(first, last)
+            tests.append(F.struct(
+                F.lit(fk).alias("fk_column"), F.count_if(unmatched & (value == 0)).alias("missing"),
+                F.count_if(unmatched & (value != 0)).alias("orphans")))
+        parts.append(fact.agg(F.array(*tests).alias("found")).select(F.inline("found")))
+    others = [link for link in links if link[1] not in dense]
+    if others:
+        parts.append(_look_up(fact, others))
+    return names.join(reduce(DataFrame.unionByName, parts), "fk_column", "left").select(
+        "fk_column", "dim_table",
+        F.coalesce("missing", F.lit(0)).cast("long").alias("missing"),
+        F.coalesce("orphans", F.lit(0)).cast("long").alias("orphans"),
+    )
+
+
+def _look_up(fact: DataFrame, links: Sequence[tuple[str, str, DataFrame, str]]) -> DataFrame:
+    """``fk_column``, ``missing`` and ``orphans`` by a join with the dimensions' keys.
+
     The fact columns are unpivoted and counted per distinct value first
     (map-side combined), so the lookup joins distinct values, not fact rows;
     each dimension's keys enter the lookup once, however many columns refer
     to it.
     """
-    spark = fact.sparkSession
     stacked = fact.select(F.explode(F.array(*[
         F.struct(F.lit(fk).alias("fk_column"), F.lit(table).alias("dim_table"),
                  F.col(fk).cast("long").alias("value"))
@@ -77,16 +128,10 @@ def foreign_key_check(
     joined = counts.join(found, ["dim_table", "value"], "left")
     unmatched = F.col("found").isNull()
     zero = F.col("value").isNull() | (F.col("value") == 0)
-    per_column = joined.groupBy("fk_column").agg(
+    return joined.groupBy("fk_column").agg(
         F.coalesce(F.sum(F.when(unmatched & zero, F.col("n"))), F.lit(0)).cast("long").alias("missing"),
         F.coalesce(F.sum(F.when(unmatched & ~zero, F.col("n"))), F.lit(0)).cast("long").alias("orphans"),
     )
-    names = spark.createDataFrame([(fk, table) for fk, table, _, _ in links], "fk_column string, dim_table string")
-    return names.join(per_column, "fk_column", "left").select(
-        "fk_column", "dim_table",
-        F.coalesce("missing", F.lit(0)).cast("long").alias("missing"),
-        F.coalesce("orphans", F.lit(0)).cast("long").alias("orphans"),
-    )
 
 
 def natural_key_audit(df: DataFrame, natural_key: str, table: str) -> DataFrame:

@@ -94,7 +94,14 @@ def dim_product(products: DataFrame, start: int = 1) -> DataFrame:
     return surrogate_keys(products.select(*cols), "product_id_sk", start)
 
 
-def order_payment_rows(orders: DataFrame, users: DataFrame, payments: DataFrame) -> DataFrame:
+def distinct_rows(df: DataFrame, copies: str | None = None) -> DataFrame:
+    """Distinct rows; ``copies`` names a column for how often each occurs."""
+    return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias(copies)) if copies else df.distinct()
+
+
+def order_payment_rows(
+    orders: DataFrame, users: DataFrame, payments: DataFrame, copies: str | None = None
+) -> DataFrame:
     """Distinct (order, buyer address, payment) rows before keys and truncation.
 
     Each side is de-duplicated before the joins.  Distinct orders joined to the
@@ -105,26 +112,34 @@ def order_payment_rows(orders: DataFrame, users: DataFrame, payments: DataFrame)
 
     Orders and payments are spread by order before their repeats are removed, so
     that one shuffle of each serves the de-duplication and the join.
+
+    ``copies`` names a column for the number of joined rows, repeats included,
+    that each row stands for.
     """
-    o = orders.select("order_id", F.col("order_status").alias("order_state"),
-                      F.col("user_name").alias("customer_id")).repartition("order_id").distinct()
-    u = users.select(F.col("user_name").alias("customer_id"), "customer_zip_code",
-                     "customer_city", "customer_state").distinct()
-    p = payments.select("order_id", "payment_sequential", "payment_type",
-                        "payment_installments", "payment_value").repartition("order_id").distinct()
+    side = lambda name: copies and f"__{name}"
+    o = distinct_rows(orders.select("order_id", F.col("order_status").alias("order_state"),
+                                    F.col("user_name").alias("customer_id")).repartition("order_id"), side("orders"))
+    u = distinct_rows(users.select(F.col("user_name").alias("customer_id"), "customer_zip_code",
+                                   "customer_city", "customer_state"), side("users"))
+    p = distinct_rows(payments.select("order_id", "payment_sequential", "payment_type",
+                                      "payment_installments", "payment_value").repartition("order_id"), side("payments"))
+    counted = [(F.col("__orders") * F.coalesce("__users", F.lit(1)) * F.coalesce("__payments", F.lit(1))).alias(copies)] if copies else []
     return o.join(p, "order_id", "left").join(u, "customer_id", "left").select(
         "order_id", "order_state", "customer_id", "customer_zip_code", "customer_city",
         "customer_state", "payment_sequential", "payment_type", "payment_installments",
-        "payment_value",
+        "payment_value", *counted,
     )
 
 
-def dim_order_payment(orders: DataFrame, users: DataFrame, payments: DataFrame, start: int = 1) -> DataFrame:
+def dim_order_payment(
+    orders: DataFrame, users: DataFrame, payments: DataFrame, start: int = 1, copies: str | None = None
+) -> DataFrame:
     """Each order with its buyer's address rows and its payment rows.
 
     ``payment_value`` is truncated to an integer after de-duplication, so two
-    rows may then differ only in ``order_id_sk``.
+    rows may then differ only in ``order_id_sk``.  ``copies`` is as in
+    :func:`order_payment_rows`.
     """
-    rows = order_payment_rows(orders, users, payments)
+    rows = order_payment_rows(orders, users, payments, copies)
     rows = rows.withColumn("payment_value", truncate_to_int("payment_value"))
-    return surrogate_keys(rows, "order_id_sk", start)
+    return surrogate_keys(rows, "order_id_sk", start, [c for c in rows.columns if c != copies])

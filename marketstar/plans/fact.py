@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from marketstar.functions import date_key, time_key, truncate_to_int, zero_if_missing
 from marketstar.operators.keys import lookup_keys, surrogate_keys
+from marketstar.plans.dimensions import distinct_rows
 from marketstar.sources.schemas import DATE_KEY_COLUMNS, FACT_COLUMNS, MILESTONE_KEYS, TIME_KEY_COLUMNS
 
 LINE_FIELDS = ["order_item_id", "price", "shipping_cost"]
@@ -29,7 +30,7 @@ MILESTONE_FIELDS = DATE_KEY_COLUMNS + TIME_KEY_COLUMNS
 PAIRINGS = ("item", "order")
 
 
-def feedback_keys(feedback: DataFrame, dim_feedback: DataFrame) -> DataFrame:
+def feedback_keys(feedback: DataFrame, dim_feedback: DataFrame, copies: str | None = None) -> DataFrame:
     """Per order with feedback: each feedback key of its feedback id and the
     form-sent and answer date keys of the form; repeats removed.
 
@@ -37,17 +38,18 @@ def feedback_keys(feedback: DataFrame, dim_feedback: DataFrame) -> DataFrame:
     Forms are de-duplicated on (id, order, date keys) before the key lookup;
     distinct forms then give distinct rows, because different feedback ids
     own disjoint key sets.  Forms are spread by id first: that one shuffle
-    serves the de-duplication and the lookup.
+    serves the de-duplication and the lookup.  ``copies`` names a column for how
+    often each row occurs before repeats are removed.
     """
-    forms = feedback.select(
+    forms = distinct_rows(feedback.select(
         "feedback_id",
         "order_id",
         date_key("feedback_form_sent_date").alias("feedback_form_sent_date"),
         date_key("feedback_answer_date").alias("feedback_answer_date"),
-    ).repartition("feedback_id").distinct()
+    ).repartition("feedback_id"), copies)
     keys = dim_feedback.select("feedback_id", "feedback_sk")
     return forms.join(keys, "feedback_id", "inner").select(
-        "order_id", "feedback_sk", "feedback_form_sent_date", "feedback_answer_date"
+        "order_id", "feedback_sk", "feedback_form_sent_date", "feedback_answer_date", *([copies] if copies else [])
     )
 
 
@@ -99,11 +101,16 @@ def _order_keys(dim_order_payment: DataFrame) -> DataFrame:
 
 
 def item_paired_rows(
-    line_rows: DataFrame, fb_keys: DataFrame, dim_order_payment: DataFrame
+    line_rows: DataFrame, fb_keys: DataFrame, dim_order_payment: DataFrame, copies: str | None = None
 ) -> DataFrame:
-    """Distinct fact rows (with ``order_id``) before missing values become 0."""
-    line_level = line_rows.distinct()
-    return _fan_out(line_level, fb_keys, dim_order_payment)
+    """Distinct fact rows (with ``order_id``) before missing values become 0.
+
+    With ``copies``, which ``fb_keys`` must have too, a column of that name tells how
+    many rows there would be without de-duplication."""
+    if not copies:
+        return _fan_out(line_rows.distinct(), fb_keys, dim_order_payment)
+    rows = _fan_out(distinct_rows(line_rows, "__lines"), fb_keys, dim_order_payment)
+    return rows.withColumn(copies, F.col("__lines") * F.coalesce(copies, F.lit(1))).drop("__lines")
 
 
 def order_paired_rows(
@@ -149,9 +156,9 @@ def fill_fact(rows: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     return rows.select(*out, *keep)
 
 
-def finish_fact(rows: DataFrame, start: int = 1) -> DataFrame:
+def finish_fact(rows: DataFrame, start: int = 1, keep: tuple[str, ...] = ()) -> DataFrame:
     """Filled fact rows with ``factid`` numbering them from ``start``."""
-    return surrogate_keys(fill_fact(rows), "factid", start)
+    return surrogate_keys(fill_fact(rows, keep), "factid", start, FACT_COLUMNS)
 
 
 def fact_rows(
@@ -163,14 +170,20 @@ def fact_rows(
     dim_product: DataFrame,
     dim_order_payment: DataFrame,
     pairing: str = "item",
+    copies: str | None = None,
 ) -> DataFrame:
-    """Distinct pre-fill fact rows, with ``order_id``, for either pairing."""
+    """Distinct pre-fill fact rows, with ``order_id``, for either pairing.
+
+    ``copies`` (item pairing only) is as in :func:`item_paired_rows`."""
     if pairing not in PAIRINGS:
         raise ValueError(f"pairing must be one of {PAIRINGS}, not {pairing!r}")
+    if copies and pairing != "item":
+        raise ValueError("copies are counted for the item pairing only")
     line_rows = order_line_rows(orders, lines, dim_product, dim_seller)
-    fb = feedback_keys(feedback, dim_feedback)
-    build = item_paired_rows if pairing == "item" else order_paired_rows
-    return build(line_rows, fb, dim_order_payment)
+    fb = feedback_keys(feedback, dim_feedback, copies)
+    if pairing == "item":
+        return item_paired_rows(line_rows, fb, dim_order_payment, copies)
+    return order_paired_rows(line_rows, fb, dim_order_payment)
 
 
 def fact_orders(
@@ -183,8 +196,10 @@ def fact_orders(
     dim_order_payment: DataFrame,
     pairing: str = "item",
     start: int = 1,
+    copies: str | None = None,
 ) -> DataFrame:
-    """The order fact: 21 key and measure columns plus ``factid``."""
+    """The order fact: 21 key and measure columns plus ``factid`` (and ``copies``,
+    see :func:`fact_rows`)."""
     rows = fact_rows(orders, lines, feedback, dim_feedback, dim_seller, dim_product,
-                     dim_order_payment, pairing)
-    return finish_fact(rows, start)
+                     dim_order_payment, pairing, copies)
+    return finish_fact(rows, start, (copies,) if copies else ())

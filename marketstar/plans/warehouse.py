@@ -35,6 +35,8 @@ MODES = ("overwrite", "append")
 #: Part of every run's id.  Raise it when the tables' content changes for the same
 #: extracts, so that tables of an older build are not taken for finished.
 BUILD = 2
+#: Column of a table being built: rows before repeats are removed that a row stands for.
+COPIES = "__copies"
 KEYED_TABLES = ["dim_feedback", "dim_seller", "dim_product", "dim_order_payment", "fact_orders"]
 
 
@@ -84,7 +86,7 @@ def _dimension_builders(spark: SparkSession, ex: Extracts) -> dict:
         "dim_order_payment": lambda: dims.dim_order_payment(
             guard_text_length(ex.orders.select("order_id", "order_status", "user_name")),
             guard_text_length(ex.users),
-            guard_text_length(ex.payments),
+            guard_text_length(ex.payments), copies=COPIES,
         ),
     }
 
@@ -114,6 +116,7 @@ def build_dimension(spark: SparkSession, ex: Extracts, table: str) -> DataFrame:
 def build_warehouse(spark: SparkSession, ex: Extracts, pairing: str = "item") -> Warehouse:
     """Build every table of a fresh load without writing anything."""
     d = build_dimensions(spark, ex)
+    d["dim_order_payment"] = d["dim_order_payment"].drop(COPIES)
     fact = fact_orders(ex.orders, ex.lines, ex.feedback, d["dim_feedback"], d["dim_seller"],
                        d["dim_product"], d["dim_order_payment"], pairing)
     return Warehouse(fact_orders=fact, **d)
@@ -195,7 +198,7 @@ def _load(spark: SparkSession, ws: WarehouseStore, ex: Extracts, pairing: str =
 
 
 def _write_run(spark, ws: WarehouseStore, ex: Extracts, run_id: str, pairing: str):
-    written = ws.journal(run_id)
+    written, before = ws.journal(run_id), {}
     if any(t not in written for t in LOAD_ORDER):
         # Dimensions already written by an interrupted attempt are read back, so
         # the fact looks keys up in exactly the rows that will be published.
@@ -208,7 +211,9 @@ def _write_run(spark, ws: WarehouseStore, ex: Extracts, run_id: str, pairing: st
         if "fact_orders" not in written:
             tables["fact_orders"] = fact_orders(
                 ex.orders, ex.lines, ex.feedback, tables["dim_feedback"], tables["dim_seller"],
-                tables["dim_product"], tables["dim_order_payment"], pairing)
+                tables["dim_product"], tables["dim_order_payment"], pairing, copies=COPIES if pairing == "item" else None)
+        before = {t: df.agg(F.coalesce(F.sum(COPIES), F.lit(0)).cast("long").alias("rows_before"))
+                  for t, df in tables.items() if COPIES in df.columns}
 
         def write(t: str):
             path, n = ws.write_table(_conformed(tables[t], t), t)
@@ -224,7 +229,7 @@ def _write_run(spark, ws: WarehouseStore, ex: Extracts, run_id: str, pairing: st
         # The load's audits run on the tables as written and are published
         # with them, in the same commit.
         loaded = Warehouse(**{t: spark.read.parquet(written[t][0]) for t in LOAD_ORDER})
-        audits = load_audits(ex, loaded, {t: n for t, (_, n) in written.items()})
+        audits = load_audits(ex, loaded, {t: n for t, (_, n) in written.items()}, before)
 
         def write_audit(t: str):
             path, n = ws.write_table(audits[t], t)
@@ -242,17 +247,23 @@ def _write_run(spark, ws: WarehouseStore, ex: Extracts, run_id: str, pairing: st
 AUDIT_TABLES = ["audit_order_dim_duplicates", "audit_fact_duplicates", "audit_primary_keys", "audit_foreign_keys"]
 
 
-def load_audits(ex: Extracts, w: Warehouse, rows: dict[str, int] | None = None) -> dict[str, DataFrame]:
+def load_audits(
+    ex: Extracts, w: Warehouse, rows: dict[str, int] | None = None, before: dict[str, DataFrame] | None = None
+) -> dict[str, DataFrame]:
     """The audits every load publishes with the warehouse: repeats removed from
     the order dimension and the fact, and the primary and foreign key rules.
-    ``rows`` holds row counts of the written tables, when known."""
+    ``rows`` holds row counts of the written tables, when known, and ``before``
+    those before repeats were removed; they are counted again for tables that an
+    interrupted run has written."""
     # Imported here because the audits module builds on this module's Warehouse.
     from marketstar.plans import audits
 
-    rows = rows or {}
+    rows, before = rows or {}, before or {}
     return {
-        "audit_order_dim_duplicates": audits.order_dim_duplicate_audit(ex, rows.get("dim_order_payment")),
-        "audit_fact_duplicates": audits.fact_duplicate_audit(ex, w, "item", rows.get("fact_orders")),
+        "audit_order_dim_duplicates": audits.order_dim_duplicate_audit(
+            ex, rows.get("dim_order_payment"), before.get("dim_order_payment")),
+        "audit_fact_duplicates": audits.fact_duplicate_audit(
+            ex, w, "item", rows.get("fact_orders"), before.get("fact_orders")),
         "audit_primary_keys": audits.primary_key_check(w),
         "audit_foreign_keys": audits.foreign_key_check(w),
     }

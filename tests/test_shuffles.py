@@ -5,11 +5,14 @@ from __future__ import annotations
 import uuid
 
 import pytest
+from pyspark.sql import functions as F
 
-from marketstar.plans import dimensions, fact, models
+from marketstar.operators.audits import foreign_key_check
+from marketstar.plans import audits, dimensions, fact, models
+from marketstar.plans.fact import fact_orders
 from marketstar.plans.order_paired import OrderPairedCounts
 from marketstar.plans.refresh import match_rows
-from marketstar.plans.warehouse import build_warehouse
+from marketstar.plans.warehouse import COPIES, build_dimensions, build_warehouse
 from marketstar.sources.extracts import Extracts
 
 from tests.micro import write_extracts
@@ -57,6 +60,22 @@ def test_negative_zero_is_no_item_of_its_own(spark, extracts):
     assert counts.line_sets().first().n_items == 2
 
 
+def test_repeats_are_counted_while_tables_are_built(spark, extracts):
+    built = build_dimensions(spark, extracts)
+    orders, w = built["dim_order_payment"], build_warehouse(spark, extracts)
+    fact = fact_orders(extracts.orders, extracts.lines, extracts.feedback, w.dim_feedback, w.dim_seller, w.dim_product, w.dim_order_payment, copies=COPIES)
+    assert orders.agg(F.sum(COPIES)).first()[0] == audits.order_dim_duplicate_audit(extracts).first().rows_before
+    assert fact.agg(F.sum(COPIES)).first()[0] == audits.fact_duplicate_audit(extracts, w).first().rows_before
+
+
+def test_dense_keys_are_checked_without_a_join(spark):
+    fact = spark.createDataFrame([(0,), (1,), (3,), (9,), (None,)], "fk long")
+    keys = spark.createDataFrame([(1,), (2,), (3,)], "k long")
+    for dim, orphans in ((keys, 1), (keys.where("k <> 3"), 2), (keys.where("k <> 2"), 1), (keys.where("k = 2"), 3)):
+        assert tuple(foreign_key_check(fact, [("fk", "d", dim, "k")]).first()) == ("fk", "d", 2, orphans)
+    assert "explode" not in foreign_key_check(fact, [("fk", "d", keys, "k")])._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_old_and_new_rows_meet_once(spark):
     old = spark.createDataFrame([(1, "a")], "k long, x string")
     kept, added = match_rows(old, old.select("x"), "k")
