@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from marketstar.operators.audits import foreign_key_check
 from marketstar.plans import audits, dimensions, fact, models
-from marketstar.plans.fact import fact_orders
+from marketstar.plans.fact import fact_orders, order_paired_rows
 from marketstar.plans.order_paired import OrderPairedCounts
 from marketstar.plans.refresh import match_rows
 from marketstar.plans.warehouse import COPIES, build_dimensions, build_warehouse
@@ -76,6 +76,13 @@ def test_dense_keys_are_checked_without_a_join(spark):
     assert "explode" not in foreign_key_check(fact, [("fk", "d", keys, "k")])._jdf.queryExecution().optimizedPlan().toString()
 
 
+def test_order_pairs_build_the_lines_once(spark, extracts):
+    counts = OrderPairedCounts(build_warehouse(spark, extracts), extracts)
+    keys, orders = counts.feedback, counts.order_rows
+    # Each input once; feedback keys and order rows are then spread by order.
+    assert shuffles(order_paired_rows(counts.lines, keys, orders)) == sum(map(shuffles, (counts.lines, keys, orders))) + 2
+
+
 def test_old_and_new_rows_meet_once(spark):
     old = spark.createDataFrame([(1, "a")], "k long, x string")
     kept, added = match_rows(old, old.select("x"), "k")
