@@ -79,7 +79,8 @@ class StreamingFact:
 
     def _current(self, commit, name: str) -> DataFrame | None:
         df = self._table(commit, name)
-        if df is None or name not in VERSIONED:
+        # A table in one folder was written by one commit, so all its rows are current.
+        if df is None or name not in VERSIONED or len(commit.tables[name].paths) == 1:
             return df
         latest = df.groupBy("order_id").agg(F.max("batch").alias("batch"))
         return df.join(latest, ["order_id", "batch"], "left_semi")
@@ -136,6 +137,10 @@ class StreamingFact:
         feedback = staged("order_feedback").withColumns(
             {c: parse_timestamp_strict(c, c) for c in FEEDBACK_TIMESTAMPS})
         users, payments = staged("shop_users"), staged("order_payments")
+        if base is None:
+            # Every row is new, so every order is affected.
+            self._rebuild(run_id, base, counts, new, added, orders, lines, feedback, users, payments, None)
+            return
 
         affected = reduce(DataFrame.unionByName, [
             new["shop_orders"].select("order_id"),
@@ -183,7 +188,7 @@ class StreamingFact:
             dims[name] = fresh if old is None else old.unionByName(fresh)
 
         def for_affected(df: DataFrame) -> DataFrame:
-            return df.join(affected, "order_id", "left_semi")
+            return df if affected is None else df.join(affected, "order_id", "left_semi")
 
         op_rows = order_payment_rows(for_affected(orders), users, for_affected(payments)).withColumn(
             "payment_value", truncate_to_int("payment_value"))

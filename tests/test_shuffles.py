@@ -14,6 +14,7 @@ from marketstar.plans.order_paired import OrderPairedCounts
 from marketstar.plans.refresh import match_rows
 from marketstar.plans.warehouse import COPIES, build_dimensions, build_warehouse
 from marketstar.sources.extracts import Extracts
+from marketstar.streaming.fact import maintain_fact
 
 from tests.micro import write_extracts
 
@@ -83,6 +84,12 @@ def test_order_pairs_build_the_lines_once(spark, extracts):
     assert shuffles(order_paired_rows(counts.lines, keys, orders)) == sum(map(shuffles, (counts.lines, keys, orders))) + 2
 
 
+def test_fact_of_one_commit_is_read_as_it_is(spark, extracts, scratch):
+    root = scratch / uuid.uuid4().hex
+    fact = maintain_fact(spark, extracts.source, f"{root}/state", f"{root}/checkpoint").fact()
+    assert fact.count() and not shuffles(fact)
+
+
 def test_old_and_new_rows_meet_once(spark):
     old = spark.createDataFrame([(1, "a")], "k long, x string")
     kept, added = match_rows(old, old.select("x"), "k")
