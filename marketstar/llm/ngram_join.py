@@ -193,15 +193,30 @@ def _frequent_tokens(profiles: DataFrame, bits: int) -> Broadcast:
     return profiles.sparkSession.sparkContext.broadcast(np.packbits(table))
 
 
+def _all_of(column: DataFrame) -> SeenAgain:
+    """A filter that holds every value of a column of longs."""
+    # Each value goes in twice, and so has been seen again.
+    return seen_again(column, lambda batch: iter([np.repeat(_mixed(batch.column(0).to_numpy().view(np.uint64)), 2)]))
+
+
+def _those_in(wanted: SeenAgain, batch: pa.RecordBatch) -> pa.RecordBatch:
+    """The documents whose ids the filter holds, and a few others."""
+    return batch.filter(pa.array(wanted(_mixed(batch.column(0).to_numpy().view(np.uint64)))))
+
+
 class _Signer:
-    """Set and signatures of each text."""
+    """Set and signatures of each text that ``wanted`` names.
+
+    One document speaks for all copies of a set; otherwise every signature of a
+    copied text would look as if others had it too.
+    """
 
-    def __init__(self, shared: SeenAgain, frequent: Broadcast, bits: int, size: int, percent: int) -> None:
-        self.shared, self.frequent, self.bits, self.size, self.percent = shared, frequent, bits, size, percent
+    def __init__(self, wanted: SeenAgain, shared: SeenAgain, frequent: Broadcast, bits: int, size: int, percent: int) -> None:
+        self.wanted, self.shared, self.frequent, self.bits, self.size, self.percent = wanted, shared, frequent, bits, size, percent
 
     def __call__(self, batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, int, np.ndarray]]:
         """Tokens, number of those that no other document holds, and signatures."""
-        for own in shingle_sets(utf8(batch.column(1)), self.size):
+        for own in shingle_sets(utf8(_those_in(self.wanted, batch).column(1)), self.size):
             if len(own):
                 at = (own % _U(self.bits)).astype(np.int64)
                 frequent = (self.frequent.value[at >> 3] >> (7 - (at & 7)).astype(np.uint8) & 1).astype(bool)
@@ -289,37 +304,39 @@ def _own_sketches_fit(a: pd.Series, b: pd.Series, n: pd.Series, other: pd.Series
 def _verified(pairs: DataFrame, rows: DataFrame, firsts: DataFrame, size: int, percent: int, tables: Tables) -> DataFrame:
     """The pairs (``a``, ``b``) whose sets are similar.
 
-    Sketches, a sixteenth of the sets' size, go first; whole sets only follow for
-    pairs that these don't rule out.
+    Sketches, a sixteenth of the sets' size, go first; whole sets are only built
+    and sent for pairs that these don't rule out.
     """
-    involved = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
-    sets = tables.written(_sets(rows, firsts.join(involved, "set_id"), size))
-    of = lambda side, *columns: sets.select(F.col("set_id").alias(side), *(F.col(c).alias(f"{side}_{c}") for c in columns))
-    sketched = pairs.join(of("a", "n", "sketch"), "a").join(of("b", "n", "sketch"), "b")
-    near = tables.written(sketched.where(_own_sketches_fit("a_sketch", "b_sketch", "a_n", "b_n", F.lit(percent))).select("a", "b"))
-    return near.join(of("a", "tokens"), "a").join(of("b", "tokens"), "b").where(_similar("a_tokens", "b_tokens", F.lit(percent))).select("a", "b")
 
+    def with_sets(pairs: DataFrame, content: str) -> DataFrame:
+        involved = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
+        sets = tables.written(_sets(rows, firsts.join(involved, "set_id"), size, content))
+        for side in ("a", "b"):
+            pairs = pairs.join(sets.select(F.col("set_id").alias(side), F.col("n").alias(f"{side}_n"), F.col("content").alias(f"{side}_{content}")), side)
+        return pairs
 
-def _all_of(column: DataFrame) -> SeenAgain:
-    """A filter that holds every value of a column of longs."""
-    # Each value goes in twice, and so has been seen again.
-    return seen_again(column, lambda batch: iter([np.repeat(_mixed(batch.column(0).to_numpy().view(np.uint64)), 2)]))
+    sketched = with_sets(pairs, "sketch")
+    near = tables.written(sketched.where(_own_sketches_fit("a_sketch", "b_sketch", "a_n", "b_n", F.lit(percent))).select("a", "b"))
+    return with_sets(near, "tokens").where(_similar("a_tokens", "b_tokens", F.lit(percent))).select("a", "b")
 
 
-def _sets(rows: DataFrame, members: DataFrame, size: int) -> DataFrame:
-    """The whole sets of the documents ``members`` (``doc_id``), and of a few others."""
+def _sets(rows: DataFrame, members: DataFrame, size: int, content: str) -> DataFrame:
+    """The ``sketch`` or all ``tokens`` of the sets of the documents ``members``
+    (``doc_id``), and of a few others."""
     wanted = _all_of(members.select("doc_id"))
 
-    def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            batch = batch.filter(pa.array(wanted(_mixed(batch.column(0).to_numpy().view(np.uint64)))))
-            sets = list(shingle_sets(utf8(batch.column(1)), size))
+            sets = list(shingle_sets(utf8(_those_in(wanted, batch).column(1)), size))
             ids = [xxhash.xxh3_64_intdigest(own.tobytes()) >> 1 for own in sets]
-            sketches = (_sketch(own, 64 << (len(own) >> 4).bit_length()).tobytes() for own in sets)
-            columns = [pa.array(ids, pa.int64()), pa.array(map(len, sets), pa.int64()), pa.array(sketches, pa.binary()), pa.array((own.astype("<u8").tobytes() for own in sets), pa.binary())]
-            yield pa.RecordBatch.from_arrays(columns, ["set_id", "n", "sketch", "tokens"])
+            if content == "sketch":
+                found = (_sketch(own, 64 << (len(own) >> 4).bit_length()).tobytes() for own in sets)
+            else:
+                found = (own.astype("<u8").tobytes() for own in sets)
+            columns = [pa.array(ids, pa.int64()), pa.array(map(len, sets), pa.int64()), pa.array(found, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, ["set_id", "n", "content"])
 
-    return rows.where("doc_id is not null").mapInArrow(tokens, "set_id long, n long, sketch binary, tokens binary")
+    return rows.mapInArrow(build, "set_id long, n long, content binary")
 
 
 def _links(rows: DataFrame, profiles: DataFrame, size: int, percent: int, class_bits: int, tables: Tables) -> DataFrame:
@@ -327,17 +344,19 @@ def _links(rows: DataFrame, profiles: DataFrame, size: int, percent: int, class_
     shared_tokens = seen_again(
         profiles.where("token is not null").select("token"), lambda batch: iter([np.repeat(batch.column(0).to_numpy().view(np.uint64), 2)])
     )
-    signer = _Signer(shared_tokens, _frequent_tokens(profiles, class_bits), class_bits, size, percent)
+    firsts = profiles.where("set_id is not null and doc_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
+    rows = rows.where("doc_id is not null")
+    signer = _Signer(_all_of(firsts.select("doc_id")), shared_tokens, _frequent_tokens(profiles, class_bits), class_bits, size, percent)
     repeated = seen_again(rows, signer.signature_hashes)
     signed = tables.written(rows.mapInArrow(_shared_signatures(signer, repeated), _SIGNED))
     members = signed.where("signature is not null").drop("sketch")
-    lightest = F.min(F.struct((F.col("own") / F.col("n")).alias("share"), "set_id", "n")).alias("hub")
-    hubs = members.groupBy("signature").agg(lightest, F.min("set_id").alias("first"), F.max("set_id").alias("last")).where("first < last").select("signature", "hub")
+    # Small whole numbers take a fraction of what a ratio takes in the shuffle.
+    lightest = F.min(F.struct(F.floor(1000 * F.col("own") / F.col("n")).alias("share"), "set_id", "n")).alias("hub")
+    hubs = members.groupBy("signature").agg(lightest, F.count("*").alias("sets")).where("sets > 1").select("signature", "hub")
     others = tables.written(members.join(hubs, "signature").where(F.col("set_id") != F.col("hub.set_id")).select("signature", "set_id", "n", "hub").distinct())
 
     near = others.where(_sizes_fit(F.col("n"), F.col("hub.n"), percent))
     first = tables.written(near.select(F.least("hub.set_id", "set_id").alias("a"), F.greatest("hub.set_id", "set_id").alias("b")).distinct())
-    firsts = profiles.where("set_id is not null and doc_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
     links = tables.written(_verified(first, rows, firsts, size, percent, tables))
 
     # Hubs have met all others; what is left are sets of one signature in several components.

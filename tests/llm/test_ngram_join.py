@@ -5,8 +5,10 @@ from __future__ import annotations
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from marketstar.llm.ngram_join import link_documents
+from marketstar.llm.text import Tables
 
 
 def shingle_set(text):
@@ -76,3 +78,19 @@ def test_rows_without_id_and_repeated_rows(spark):
 
 def test_empty_table(spark):
     assert link_documents(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_whole_sets_are_built_for_likely_pairs_only(spark, monkeypatch):
+    passages = [" ".join(f"w{k}x{i}" for i in range(300)) for k in range(21)]
+    texts = [f"{a} {b}" for a, b in zip(passages, passages[1:])]  # each shares a third with the next
+    held, write = [], Tables.written
+
+    def spied(tables, frame):
+        table = write(tables, frame)
+        held.extend(table.agg(F.coalesce(F.sum(F.length(c)), F.lit(0))).first()[0] for c, kind in table.dtypes if kind == "binary")
+        return table
+
+    monkeypatch.setattr(Tables, "written", spied)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.component_id for r in link_documents(docs).collect()} == set(range(20))
+    assert 0 < sum(held) < 8 * sum(len(shingle_set(t)) for t in texts) / 4
