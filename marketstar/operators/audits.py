@@ -14,6 +14,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+#: Dimensions with at most this many keys are looked up where the fact is read.
+_FEW_KEYS = 100_000
+
 
 def duplicate_audit(df: DataFrame) -> DataFrame:
     """One row: ``rows_before``, ``duplicates`` (copies beyond the first of each
@@ -73,7 +76,8 @@ def foreign_key_check(
 
     ``links`` holds (fact column, dimension table name, dimension, key column).
     A dimension whose keys leave no gap holds every value between its first and
-    last key, so its fact columns are checked while the fact is read.  Columns of
+    last key, so its fact columns are checked while the fact is read, as are those
+    of dimensions with few keys, such as a calendar.  Columns of
     other dimensions are looked up (see :func:`_look_up`).
     """
     spark = fact.sparkSession
@@ -82,18 +86,24 @@ def foreign_key_check(
     counts = {table: key_counts(dim, key).first() for table, (dim, key) in keys.items()}
     dense = {t: (c.first, c.last) for t, c in counts.items() if c.different and c.different == c.last - c.first + 1}
 
-    parts = []
-    between = [(fk, *dense[table]) for fk, table, _, _ in links if table in dense]
-    if between:
+    parts, found = [], {}
+    for fk, table, dim, key in links:
+        if table in dense:
+            found[fk] = F.col(fk).isNull() | ~F.col(fk).cast("long").between(*dense[table])
+        elif counts[table].different <= _FEW_KEYS:
+            known = f"__{fk}"
+            keyed = dim.select(F.col(key).cast("long").alias(known)).distinct()
+            fact = fact.join(F.broadcast(keyed), F.col(fk).cast("long") == F.col(known), "left")
+            found[fk] = F.col(known).isNull()
+    if found:
         tests = []
-        for fk, first, last in between:
+        for fk, unmatched in found.items():
             value = F.coalesce(F.col(fk).cast("long"), F.lit(0))
-            unmatched = F.col(fk).isNull() | ~value.between(first, last)
             tests.append(F.struct(
                 F.lit(fk).alias("fk_column"), F.count_if(unmatched & (value == 0)).alias("missing"),
                 F.count_if(unmatched & (value != 0)).alias("orphans")))
         parts.append(fact.agg(F.array(*tests).alias("found")).select(F.inline("found")))
-    others = [link for link in links if link[1] not in dense]
+    others = [link for link in links if link[0] not in found]
     if others:
         parts.append(_look_up(fact, others))
     return names.join(reduce(DataFrame.unionByName, parts), "fk_column", "left").select(

@@ -18,8 +18,9 @@ it is bounded by the partition count, not by the data.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketstar.session import ensure_checkpoint_dir
@@ -30,6 +31,8 @@ _SEED = 42
 _SALTS = 256
 _PART = "__part"
 _OFFSET = "__offset"
+_VALUES = 400_000  # values of a whole-number first column in a partition of a large table
+_FEWEST_VALUES = 10_000
 _INDEX_BITS = 33  # monotonically_increasing_id keeps the in-partition index in the low 33 bits
 
 
@@ -38,33 +41,50 @@ def key_order(df: DataFrame, columns: Sequence[str] | None = None) -> list[Colum
     return [F.col(c).asc_nulls_first() for c in (columns or df.columns)]
 
 
+def _spread(df: DataFrame, order_by: Sequence[str] | None) -> DataFrame:
+    """``df`` sorted over all partitions."""
+    # Identical rows share every sort key, so a range partition could not
+    # split a large group of copies; a seeded random last key spreads them over
+    # partitions.  Copies are interchangeable, so the keyed table is the same.
+    # One byte is enough for that; a whole random number is a third of what a
+    # narrow row weighs in the shuffle.
+    salted = df.withColumn(_SALT, F.floor(F.rand(_SEED) * _SALTS).cast("smallint"))
+    return salted.orderBy(*key_order(df, order_by), F.col(_SALT)).drop(_SALT)
+
+
 def surrogate_keys(
     df: DataFrame,
     key: str = "sk",
     start: int = 1,
     order_by: Sequence[str] | None = None,
+    last: int | None = None,
 ) -> DataFrame:
     """Add ``key`` (bigint) numbering the rows ``start .. start+n-1``, first column.
 
     ``order_by`` defaults to every column of ``df`` in table order, which makes
     the result fully determined.  Appends pass ``start`` = existing maximum + 1.
+
+    With ``last``, the first ordering column holds whole numbers from 0 to
+    ``last``, each on few rows (a key of another table).  Its value then tells a
+    row's partition, which saves computing all rows once more to sample them.
     """
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
     cols = list(df.columns)
-    # Identical rows share every sort key, so a range partition could not
-    # split a large group of copies; a seeded random last key spreads them over
-    # partitions.  Copies are interchangeable, so the keyed table is the same.
-    # One byte is enough for that; a whole random number is a third of what a
-    # narrow row weighs in the shuffle.
-    salted = df.withColumn(_SALT, F.floor(F.rand(_SEED) * _SALTS).cast("smallint"))
-    ordered = salted.orderBy(*key_order(df, order_by), F.col(_SALT)).drop(_SALT)
+    if last is not None:
+        parallelism = spark.sparkContext.defaultParallelism
+        parts = min(max(parallelism, last // _VALUES), last // _FEWEST_VALUES + 1)
+        place = F.floor(F.col((order_by or cols)[0]) * parts / (last + 1)).cast("int")
+        ordered = df.repartitionById(parts, place).sortWithinPartitions(*key_order(df, order_by))
+    else:
+        ordered = _spread(df, order_by)
     staged = ordered.withColumn(_ROW, F.monotonically_increasing_id()).checkpoint(eager=True)
 
     part = F.shiftright(F.col(_ROW), _INDEX_BITS)
-    sizes = staged.groupBy(part.alias(_PART)).agg(F.count(F.lit(1)).alias("__n"))
-    before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(_PART, F.coalesce(F.sum("__n").over(before), F.lit(0)).alias(_OFFSET))
+    # Counted once here, and not again by every use of the keyed table.
+    sizes = staged.groupBy(part.alias(_PART)).agg(F.count(F.lit(1)).alias("__n")).orderBy(_PART).collect()
+    before = accumulate((r["__n"] for r in sizes), initial=0)
+    offsets = spark.createDataFrame([(r[_PART], n) for r, n in zip(sizes, before)], f"{_PART} long, {_OFFSET} long")
 
     index = F.col(_ROW).bitwiseAND(F.lit((1 << _INDEX_BITS) - 1))
     start_col = F.lit(int(start))

@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketstar.functions import day_period, season, truncate_to_int
+from marketstar.functions import day_period, full_id, season, short_id, truncate_to_int
 from marketstar.operators.keys import surrogate_keys
 from marketstar.sources.schemas import EXTRACTS
 
@@ -117,15 +117,16 @@ def order_payment_rows(
     that each row stands for.
     """
     side = lambda name: copies and f"__{name}"
-    o = distinct_rows(orders.select("order_id", F.col("order_status").alias("order_state"),
+    order = short_id("order_id").alias("order_id")
+    o = distinct_rows(orders.select(order, F.col("order_status").alias("order_state"),
                                     F.col("user_name").alias("customer_id")).repartition("order_id"), side("orders"))
     u = distinct_rows(users.select(F.col("user_name").alias("customer_id"), "customer_zip_code",
                                    "customer_city", "customer_state"), side("users"))
-    p = distinct_rows(payments.select("order_id", "payment_sequential", "payment_type",
+    p = distinct_rows(payments.select(order, "payment_sequential", "payment_type",
                                       "payment_installments", "payment_value").repartition("order_id"), side("payments"))
     counted = [(F.col("__orders") * F.coalesce("__users", F.lit(1)) * F.coalesce("__payments", F.lit(1))).alias(copies)] if copies else []
     return o.join(p, "order_id", "left").join(u, "customer_id", "left").select(
-        "order_id", "order_state", "customer_id", "customer_zip_code", "customer_city",
+        full_id("order_id").alias("order_id"), "order_state", "customer_id", "customer_zip_code", "customer_city",
         "customer_state", "payment_sequential", "payment_type", "payment_installments",
         "payment_value", *counted,
     )

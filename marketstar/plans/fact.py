@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketstar.functions import date_key, time_key, truncate_to_int, zero_if_missing
+from marketstar.functions import date_key, full_id, time_key, truncate_to_int, with_short_ids, zero_if_missing
 from marketstar.operators.keys import lookup_keys, surrogate_keys
 from marketstar.plans.dimensions import distinct_rows
 from marketstar.sources.schemas import DATE_KEY_COLUMNS, FACT_COLUMNS, MILESTONE_KEYS, TIME_KEY_COLUMNS
@@ -162,9 +162,10 @@ def fill_fact(rows: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     return rows.select(*out, *keep)
 
 
-def finish_fact(rows: DataFrame, start: int = 1, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Filled fact rows with ``factid`` numbering them from ``start``."""
-    return surrogate_keys(fill_fact(rows, keep), "factid", start, FACT_COLUMNS)
+def finish_fact(rows: DataFrame, last_order: int, start: int = 1, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Filled fact rows with ``factid`` numbering them from ``start``; ``last_order``
+    is the largest key of the order dimension."""
+    return surrogate_keys(fill_fact(rows, keep), "factid", start, FACT_COLUMNS, last_order)
 
 
 def fact_rows(
@@ -185,11 +186,16 @@ def fact_rows(
         raise ValueError(f"pairing must be one of {PAIRINGS}, not {pairing!r}")
     if copies and pairing != "item":
         raise ValueError("copies are counted for the item pairing only")
+    # Ids only bring rows together here.
+    orders, lines, feedback, dim_feedback, dim_seller, dim_product, dim_order_payment = map(
+        with_short_ids, (orders, lines, feedback, dim_feedback, dim_seller, dim_product, dim_order_payment))
     line_rows = order_line_rows(orders, lines, dim_product, dim_seller)
     fb = feedback_keys(feedback, dim_feedback, copies)
     if pairing == "item":
-        return item_paired_rows(line_rows, fb, dim_order_payment, copies)
-    return order_paired_rows(line_rows, fb, dim_order_payment)
+        rows = item_paired_rows(line_rows, fb, dim_order_payment, copies)
+    else:
+        rows = order_paired_rows(line_rows, fb, dim_order_payment)
+    return rows.withColumn("order_id", full_id("order_id"))
 
 
 def fact_orders(
@@ -208,4 +214,5 @@ def fact_orders(
     see :func:`fact_rows`)."""
     rows = fact_rows(orders, lines, feedback, dim_feedback, dim_seller, dim_product,
                      dim_order_payment, pairing, copies)
-    return finish_fact(rows, start, (copies,) if copies else ())
+    last_order = dim_order_payment.agg(F.max("order_id_sk")).first()[0] or 0
+    return finish_fact(rows, last_order, start, (copies,) if copies else ())
