@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketstar.functions import full_id, with_short_ids
 from marketstar.operators.ranking import top_k
 from marketstar.plans.fact import MILESTONE_FIELDS, feedback_keys, item_fields, order_line_rows
 from marketstar.plans.questions import share_of_total
@@ -33,9 +34,11 @@ class OrderPairedCounts:
 
     def __init__(self, w: Warehouse, ex: Extracts):
         self.w = w
-        self.lines = order_line_rows(ex.orders, ex.lines, w.dim_product, w.dim_seller)
-        self.feedback = feedback_keys(ex.feedback, w.dim_feedback)
-        self.order_rows = w.dim_order_payment
+        # Ids only bring rows together here.
+        short = with_short_ids
+        self.lines = order_line_rows(short(ex.orders), short(ex.lines), short(w.dim_product), short(w.dim_seller))
+        self.feedback = feedback_keys(short(ex.feedback), short(w.dim_feedback))
+        self.order_rows = short(w.dim_order_payment)
 
     def line_sets(self) -> DataFrame:
         """Per order: distinct items, product keys, seller keys, milestone tuples
@@ -72,7 +75,7 @@ class OrderPairedCounts:
         s = self.fan_out()
         rows = (F.col("n_items") * F.col("n_products") * F.col("n_sellers") * F.col("n_milestones")
                 * F.col("n_feedback") * F.col("n_order_rows"))
-        return s.select("order_id", rows.cast("long").alias("fact_rows"))
+        return s.select(full_id("order_id").alias("order_id"), rows.cast("long").alias("fact_rows"))
 
 
 def late_delivery_count_order_paired(w: Warehouse, ex: Extracts) -> DataFrame:
