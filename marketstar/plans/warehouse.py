@@ -28,7 +28,7 @@ from marketstar.operators.keys import surrogate_keys
 from marketstar.plans.fact import fact_orders, fact_rows, fill_fact
 from marketstar.session import default_store
 from marketstar.sources.extracts import Extracts
-from marketstar.sources.schemas import LOAD_ORDER, MAX_TEXT_LENGTH, PRIMARY_KEYS, WAREHOUSE
+from marketstar.sources.schemas import FACT_COLUMNS, LOAD_ORDER, MAX_TEXT_LENGTH, PRIMARY_KEYS, WAREHOUSE
 from marketstar.sources.store import StaleCommit, TableEntry, WarehouseStore, fingerprint_files
 
 MODES = ("overwrite", "append")
@@ -273,7 +273,8 @@ def _new_rows(built: DataFrame, existing: DataFrame, key: str) -> DataFrame:
     """Built rows with no equal row (NULL equal to NULL) among the existing
     rows, comparing every column but the surrogate key."""
     cols = [c for c in built.columns if c != key]
-    cond = [built[c].eqNullSafe(existing[c]) for c in cols]
+    # A column that is never NULL is compared plainly, which takes half the sort keys.
+    cond = [built[c].eqNullSafe(existing[c]) if built.schema[c].nullable else built[c] == existing[c] for c in cols]
     return built.join(existing.select(*cols), cond, "left_anti")
 
 
@@ -338,21 +339,25 @@ def _append(spark: SparkSession, ws: WarehouseStore, ex: Extracts, source: str,
         # Key maxima: recorded in the commit, or read from the key column of
         # stores written before maxima were recorded.
         maxima = {t: base.tables[t].max_key or _max_key(existing[t], PRIMARY_KEYS[t]) for t in KEYED_TABLES}
-        for t, build in builders.items():
+
+        def add(t: str):
             key = PRIMARY_KEYS[t]
-            if t not in written:
-                fresh = _new_rows(build(), existing[t], key)
-                keyed = surrogate_keys(fresh, key, maxima[t] + 1)
-                path, n = ws.write_table(_conformed(keyed, t), t)
-                ws.record(run_id, t, path, n)
-                written[t] = (path, n)
+            fresh = _new_rows(builders[t](), existing[t], key)
+            keyed = surrogate_keys(fresh, key, maxima[t] + 1)
+            path, n = ws.write_table(_conformed(keyed, t), t)
+            ws.record(run_id, t, path, n)
+            return path, n
+
+        written.update(_in_parallel({t: (lambda t=t: add(t)) for t in builders if t not in written}))
+        for t in builders:
             merged[t] = existing[t].unionByName(spark.read.parquet(written[t][0]))
         if "fact_orders" not in written:
             rows = fact_rows(ex.orders, ex.lines, ex.feedback, merged["dim_feedback"], merged["dim_seller"],
                              merged["dim_product"], merged["dim_order_payment"], pairing)
             unkeyed = fill_fact(rows)
             fresh = _new_rows(unkeyed, existing["fact_orders"], "factid")
-            keyed = surrogate_keys(fresh, "factid", maxima["fact_orders"] + 1)
+            last_order = maxima["dim_order_payment"] + written["dim_order_payment"][1]
+            keyed = surrogate_keys(fresh, "factid", maxima["fact_orders"] + 1, FACT_COLUMNS, last_order)
             path, n = ws.write_table(_conformed(keyed, "fact_orders"), "fact_orders")
             ws.record(run_id, "fact_orders", path, n)
             written["fact_orders"] = (path, n)
@@ -365,8 +370,8 @@ def _append(spark: SparkSession, ws: WarehouseStore, ex: Extracts, source: str,
             else:
                 entries[t] = TableEntry(prev.paths, prev.row_count, 0, prev.max_key)
         merged = Warehouse(**{t: spark.read.parquet(*entries[t].paths) for t in LOAD_ORDER})
-        for t, audit in load_audits(ex, merged, {t: entries[t].rows_added for t in LOAD_ORDER}).items():
-            path, n = ws.write_table(audit, t)
+        audits = load_audits(ex, merged, {t: entries[t].rows_added for t in LOAD_ORDER})
+        for t, (path, n) in _in_parallel({t: (lambda t=t: ws.write_table(audits[t], t)) for t in audits}).items():
             entries[t] = TableEntry([path], n, n)
         done = ws.commit(run_id, base.origin, "append", entries, base=base.seq)
     rows = [

@@ -12,7 +12,7 @@ from marketstar.plans import audits, dimensions, fact, models
 from marketstar.plans.fact import fact_orders, order_paired_rows
 from marketstar.plans.order_paired import OrderPairedCounts
 from marketstar.plans.refresh import match_rows
-from marketstar.plans.warehouse import COPIES, build_dimensions, build_warehouse
+from marketstar.plans.warehouse import COPIES, _new_rows, build_dimensions, build_warehouse
 from marketstar.sources.extracts import Extracts
 from marketstar.streaming.fact import maintain_fact
 
@@ -99,3 +99,16 @@ def test_old_and_new_rows_meet_once(spark):
 @pytest.mark.parametrize("learned", [models.low_score_risk, models.delivery_days_forecast])
 def test_models_read_the_extracts_once(spark, data_dir, learned):
     assert not learned(Extracts(spark, str(data_dir))).inputFiles()
+
+
+def test_counts_of_orders_and_repeats_join_short_ids(spark, extracts):
+    w = build_warehouse(spark, extracts)
+    for df in (OrderPairedCounts(w, extracts).lines, audits.fact_rows_before_dedup(extracts, w)):
+        assert "unhex" in df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_columns_without_nulls_are_compared_plainly(spark):
+    old = spark.createDataFrame([(0, 1), (1, 2), (None, 3)], "id long, k long")
+    new = _new_rows(spark.range(3), old, "k")
+    assert [r.id for r in new.collect()] == [2]
+    assert "coalesce" not in new._jdf.queryExecution().executedPlan().toString()
