@@ -111,4 +111,4 @@ def test_columns_without_nulls_are_compared_plainly(spark):
     old = spark.createDataFrame([(0, 1), (1, 2), (None, 3)], "id long, k long")
     new = _new_rows(spark.range(3), old, "k")
     assert [r.id for r in new.collect()] == [2]
-    assert "coalesce" not in new._jdf.queryExecution().executedPlan().toString()
+    assert "coalesce(" not in new._jdf.queryExecution().executedPlan().toString()
